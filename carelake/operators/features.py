@@ -93,3 +93,22 @@ def stratified_split(frame: DataFrame, test_size: float = 0.2, seed: int = 42, l
 def stratified_split_view(split: DataFrame) -> DataFrame:
     """claim_id, readmitted_30d, is_test."""
     return split.select("claim_id", LABEL, "is_test")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+
+READMISSION_TRAINING_FRAME_SQL = """
+SELECT c.claim_id, CAST(m.age AS INTEGER) AS age, CAST(m.chronic_conditions_count AS INTEGER) AS chronic_conditions_count,
+       CAST(m.risk_score_baseline AS DOUBLE) AS risk_score_baseline, c.length_of_stay, c.prior_ed_visits_6m,
+       CAST(c.medication_adherence AS DOUBLE) AS medication_adherence,
+       CAST(c.allowed_amount AS DOUBLE) AS allowed_amount, CAST(c.paid_amount AS DOUBLE) AS paid_amount,
+       c.followup_within_7d, c.admission_type, c.diagnosis_group, c.provider_specialty, m.plan_type, c.readmitted_30d
+FROM claims c JOIN members m ON c.member_id = m.member_id
+WHERE c.readmitted_30d IN (0, 1)
+  AND m.age IS NOT NULL AND m.chronic_conditions_count IS NOT NULL AND m.risk_score_baseline IS NOT NULL
+  AND c.length_of_stay IS NOT NULL AND c.prior_ed_visits_6m IS NOT NULL AND c.medication_adherence IS NOT NULL
+  AND c.allowed_amount IS NOT NULL AND c.paid_amount IS NOT NULL AND c.followup_within_7d IS NOT NULL
+  AND c.admission_type IS NOT NULL AND c.diagnosis_group IS NOT NULL AND c.provider_specialty IS NOT NULL
+  AND m.plan_type IS NOT NULL
+"""

@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.rounding import exact_ratio, money
-from carelake.operators.marts import COHORT_KEYS, PROVIDER_KEYS
+from carelake.operators.marts import (
+    COHORT_ANALYSIS_SQL,
+    COHORT_KEYS,
+    COST_DRIVERS_SQL,
+    MEMBER_ROLLUP_SQL,
+    PROVIDER_KEYS,
+    PROVIDER_PERFORMANCE_SQL,
+    UTILIZATION_MONTHLY_SQL,
+)
 
 
 def executive_kpis(utilization: DataFrame, rollup: DataFrame) -> DataFrame:
@@ -88,3 +96,55 @@ def highest_risk_cohorts(cohorts: DataFrame, k: int = 20) -> DataFrame:
         F.col("total_cost").desc(),
         *[F.col(c).asc() for c in COHORT_KEYS],
     ).limit(k)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+
+EXECUTIVE_KPIS_SQL = f"""
+WITH u AS ({UTILIZATION_MONTHLY_SQL}), r AS ({MEMBER_ROLLUP_SQL})
+SELECT (SELECT CAST(coalesce(sum(CAST(round(total_paid * 100) AS HUGEINT)), 0) AS DOUBLE) / 100 FROM u) AS total_paid,
+       (SELECT CAST(coalesce(sum(total_claims), 0) AS BIGINT) FROM u) AS total_claims,
+       (SELECT max(service_month) FROM u) AS latest_month,
+       (SELECT avg(readmission_rate) FROM r) AS avg_readmission_rate
+"""
+
+MONTHLY_TRENDS_SQL = f"""
+SELECT service_month, total_paid, readmission_rate FROM ({UTILIZATION_MONTHLY_SQL}) ORDER BY service_month
+"""
+
+TOP_COST_DRIVERS_SQL = f"""
+SELECT diagnosis_group, claim_count, avg_paid_per_claim, readmission_rate, total_paid
+FROM ({COST_DRIVERS_SQL}) ORDER BY total_paid DESC, diagnosis_group LIMIT 10
+"""
+
+PROVIDER_COST_VS_READMISSION_SQL = f"""
+SELECT provider_id, provider_name, provider_specialty, avg_paid_per_claim, readmission_rate, claim_count
+FROM ({PROVIDER_PERFORMANCE_SQL})
+"""
+
+BEST_PROVIDERS_SQL = f"""
+WITH p AS ({PROVIDER_PERFORMANCE_SQL}),
+exact AS (
+    SELECT provider_id, provider_name, provider_specialty,
+           sum(readmitted_30d) / count(readmitted_30d) AS rate_exact,
+           sum(paid_amount) / count(paid_amount) AS paid_exact
+    FROM claims GROUP BY provider_id, provider_name, provider_specialty
+)
+SELECT p.* FROM p JOIN exact USING (provider_id, provider_name, provider_specialty)
+ORDER BY p.readmission_rate ASC NULLS LAST, exact.rate_exact ASC NULLS LAST, exact.paid_exact DESC NULLS LAST,
+         p.provider_id, p.provider_name, p.provider_specialty
+LIMIT 20
+"""
+
+COHORT_MATRIX_SQL = f"""
+SELECT plan_type, chronic_band, avg(avg_readmission_rate) AS avg_readmission_rate,
+       CAST(sum(members) AS BIGINT) AS members
+FROM ({COHORT_ANALYSIS_SQL}) GROUP BY plan_type, chronic_band ORDER BY plan_type, chronic_band
+"""
+
+HIGHEST_RISK_COHORTS_SQL = f"""
+SELECT * FROM ({COHORT_ANALYSIS_SQL})
+ORDER BY avg_readmission_rate DESC NULLS LAST, total_cost DESC, plan_type, region, age_band, chronic_band
+LIMIT 20
+"""

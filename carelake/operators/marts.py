@@ -318,16 +318,18 @@ ORDER BY sum(readmitted_30d) / count(readmitted_30d) ASC NULLS LAST,
          provider_id, provider_name, provider_specialty
 """
 
+MEMBER_TOTALS_SQL = f"""
+SELECT member_id,
+       count(claim_id) AS total_claims,
+       CAST(coalesce(sum(paid_amount), 0) AS DOUBLE) AS total_paid,
+       {S.half_even('sum(length_of_stay)', 'count(length_of_stay)')} AS avg_length_of_stay,
+       {S.half_even('sum(readmitted_30d) * 100', 'count(readmitted_30d)')} AS readmission_rate,
+       {S.half_even('sum(prior_ed_visits_6m)', 'count(prior_ed_visits_6m)')} AS avg_prior_ed_visits
+FROM claims WHERE member_id IS NOT NULL GROUP BY member_id
+"""
+
 MEMBER_ROLLUP_SQL = f"""
-WITH per_member AS (
-    SELECT member_id,
-           count(claim_id) AS total_claims,
-           CAST(coalesce(sum(paid_amount), 0) AS DOUBLE) AS total_paid,
-           {S.half_even('sum(length_of_stay)', 'count(length_of_stay)')} AS avg_length_of_stay,
-           {S.half_even('sum(readmitted_30d) * 100', 'count(readmitted_30d)')} AS readmission_rate,
-           {S.half_even('sum(prior_ed_visits_6m)', 'count(prior_ed_visits_6m)')} AS avg_prior_ed_visits
-    FROM claims WHERE member_id IS NOT NULL GROUP BY member_id
-)
+WITH per_member AS ({MEMBER_TOTALS_SQL})
 SELECT p.*, m.region, m.plan_type, m.age, m.chronic_conditions_count,
        CAST(m.risk_score_baseline AS DOUBLE) AS risk_score_baseline,
        CASE WHEN m.age BETWEEN 17 AND 34 THEN '18-34' WHEN m.age BETWEEN 35 AND 49 THEN '35-49'

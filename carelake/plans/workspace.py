@@ -8,7 +8,11 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error when it is unset."""
+    """The shared folder for job outputs.
+
+    ``spark.checkpoint.dir`` when the cluster names one, else the context's
+    checkpoint directory, else a folder inside the session's SQL warehouse.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
@@ -16,7 +20,10 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = f"{warehouse.rstrip('/')}/_carelake_work"
     return root.rstrip("/")
 
 

@@ -100,3 +100,17 @@ def register_tables(members: DataFrame, claims: DataFrame) -> None:
     """Expose typed ``members`` and ``claims`` to Spark SQL as temporary views."""
     conform(members, MEMBERS_SCHEMA).createOrReplaceTempView("members")
     typed_claims(claims).createOrReplaceTempView("claims")
+
+
+# Reference SQL (DuckDB) over the raw claims, used by the tests.
+TYPED_CLAIMS_SQL = """
+SELECT claim_id, member_id,
+       CASE WHEN regexp_full_match(service_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(service_date, '%Y-%m-%d') AS DATE) END AS service_date,
+       CASE WHEN regexp_full_match(discharge_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(discharge_date, '%Y-%m-%d') AS DATE) END AS discharge_date,
+       provider_id, provider_name, provider_specialty, diagnosis_group, procedure_group, admission_type,
+       length_of_stay, prior_ed_visits_6m, medication_adherence, followup_within_7d, allowed_amount, paid_amount,
+       readmitted_30d
+FROM claims
+"""
