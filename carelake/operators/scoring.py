@@ -72,17 +72,21 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     ``request_error`` is malformed_body (not JSON, not one object for
     predict, no records list for predict_batch, unknown route), empty_batch
-    or batch_too_large.
+    or batch_too_large.  Each body is parsed once, by the parser of its route.
     """
-    body_is_object = F.rtrim(F.col("body")).endswith("}") & F.ltrim(F.col("body")).startswith("{")
-    single = F.from_json("body", _SINGLE, _JSON_OPTS)
-    batch = F.from_json("body", _BATCH, _JSON_OPTS)
-    single_ok = body_is_object & single[_CORRUPT].isNull() & single.isNotNull()
-    batch_ok = body_is_object & batch[_CORRUPT].isNull() & batch["records"].isNotNull()
+    route, body = F.col("route"), F.col("body")
+    body_is_object = F.rtrim(body).endswith("}") & F.ltrim(body).startswith("{")
+    parsed = requests.withColumns({
+        "_single": F.when(route == "predict", F.from_json(body, _SINGLE, _JSON_OPTS)),
+        "_batch": F.when(route == "predict_batch", F.from_json(body, _BATCH, _JSON_OPTS)),
+        "_object": body_is_object,
+    })
+    single, batch = F.col("_single"), F.col("_batch")
+    single_ok = F.col("_object") & single.isNotNull() & single[_CORRUPT].isNull()
+    batch_ok = F.col("_object") & batch.isNotNull() & batch[_CORRUPT].isNull() & batch["records"].isNotNull()
     single_record = F.array(F.struct(*[single[c].alias(c) for c in FEATURE_COLUMNS]))
-    records = (F.when((F.col("route") == "predict") & single_ok, single_record)
-               .when((F.col("route") == "predict_batch") & batch_ok, batch["records"]))
-    parsed = requests.withColumn("records", records)
+    records = F.when(single_ok, single_record).when(batch_ok, batch["records"])
+    parsed = parsed.withColumn("records", records).drop("_single", "_batch", "_object")
     n = F.size("records")
     error = (F.when(F.col("records").isNull(), "malformed_body")
              .when(n == 0, "empty_batch")
@@ -90,6 +94,18 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return parsed.withColumn("request_error", error)
 
 
+def explode_present(df: DataFrame, array_col: str, pos: str, value: str) -> DataFrame:
+    """One row per element of ``array_col`` (none for a null or empty array), with its position.
+
+    Written as an outer explode followed by dropping the padding rows: a
+    plain explode makes Spark add a ``size > 0`` filter below it, which would
+    evaluate the whole array expression (here: JSON parsing) a second time.
+    """
+    others = [c for c in df.columns if c != array_col]
+    out = df.select(*others, F.posexplode_outer(array_col).alias(pos, value))
+    return out.where(F.col(pos).isNotNull())
+
+
 def validate_requests(parsed: DataFrame) -> DataFrame:
     """Adds ``record_errors`` (per record) and ``accepted`` (shape right and every record valid)."""
     errors = F.transform("records", record_errors)
@@ -100,19 +116,22 @@ def validate_requests(parsed: DataFrame) -> DataFrame:
 
 def request_validation(validated: DataFrame) -> DataFrame:
     """One row per record of a well-shaped request: request_id, record_index, valid, errors."""
-    return validated.where(F.col("request_error").isNull()).select(
-        "request_id", F.posexplode("record_errors").alias("record_index", "errors")
-    ).select("request_id", F.col("record_index").cast("int"), (F.size("errors") == 0).alias("valid"), "errors")
+    # record_errors is null for badly shaped requests, so they give no rows.
+    return explode_present(validated, "record_errors", "record_index", "errors").select(
+        "request_id", F.col("record_index").cast("int"), (F.size("errors") == 0).alias("valid"), "errors")
 
 
 def rejection_reasons(validated: DataFrame) -> DataFrame:
     """Rejected requests: request_id, reason (request-level reason or invalid_records), fields."""
     bad_fields = F.array_sort(F.array_distinct(F.flatten("record_errors")))
-    return validated.where(~F.col("accepted")).select(
-        "request_id",
+    entry = F.struct(
         F.coalesce(F.col("request_error"), F.lit("invalid_records")).alias("reason"),
         F.coalesce(bad_fields, F.array().cast("array<string>")).alias("fields"),
     )
+    # A one-element array for rejected requests and none for accepted ones: no filter
+    # is pushed below the parse, so each body is parsed once.
+    rejected = validated.select("request_id", F.when(~F.col("accepted"), F.array(entry)).alias("_r"))
+    return explode_present(rejected, "_r", "_i", "r").select("request_id", "r.reason", "r.fields")
 
 
 def request_rejection_summary(validated: DataFrame) -> DataFrame:
@@ -121,22 +140,23 @@ def request_rejection_summary(validated: DataFrame) -> DataFrame:
     Request-level reasons count requests with no records; each field reason
     counts records whose errors include that field.
     """
-    request_level = validated.where(F.col("request_error").isNotNull()).groupBy(
-        F.col("request_error").alias("reason")
-    ).agg(F.count_distinct("request_id").alias("requests"), F.lit(0).cast("bigint").alias("records"))
-    per_request = (validated.where(F.col("request_error").isNull())
-                   .select("request_id", F.explode("record_errors").alias("errs"))
-                   .select("request_id", F.explode("errs").alias("reason"))
-                   .groupBy("reason", "request_id").agg(F.count(F.lit(1)).alias("_n")))
-    field_level = per_request.groupBy("reason").agg(
-        F.count(F.lit(1)).alias("requests"), F.sum("_n").cast("bigint").alias("records"))
-    return request_level.unionByName(field_level).orderBy("reason")
+    # Per request: its request-level reason (no records), or one entry per record error.
+    reasons = F.when(
+        F.col("request_error").isNotNull(),
+        F.array(F.struct(F.col("request_error").alias("reason"), F.lit(0).alias("n"))),
+    ).otherwise(F.transform(
+        F.flatten("record_errors"), lambda field: F.struct(field.alias("reason"), F.lit(1).alias("n"))))
+    per_request = (explode_present(validated.select("request_id", reasons.alias("_r")), "_r", "_i", "r")
+                   .groupBy("r.reason", "request_id").agg(F.sum("r.n").alias("_n")))
+    return (per_request.groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("requests"), F.sum("_n").cast("bigint").alias("records"))
+            .orderBy("reason"))
 
 
 def accepted_records(validated: DataFrame) -> DataFrame:
     """Records of accepted requests, typed for the model: request_id, record_index and 13 features."""
-    exploded = validated.where(F.col("accepted")).select(
-        "request_id", F.posexplode("records").alias("record_index", "r"))
+    accepted = validated.select("request_id", F.when(F.col("accepted"), F.col("records")).alias("_records"))
+    exploded = explode_present(accepted, "_records", "record_index", "r")
     cols = []
     for c in FEATURE_COLUMNS:
         if c in INTEGER_BOUNDS:
