@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +25,15 @@ FRAME_TYPES = {
     "plan_type": "string",
 }
 
-# Bits of the row hash that pick a split bucket; 2**20 buckets keep the one
-# boundary bucket per label small at any table size.
-_BUCKET_SHIFT = 44
+# The split ranks rows only inside one hash bucket per label.  About sqrt(n)
+# buckets keep both the per-bucket offsets and that boundary bucket near
+# sqrt(n) rows: ~1,000 rows at 1e6 rows, ~1e6 at 1e12.
+_MIN_BUCKET_BITS, _MAX_BUCKET_BITS = 8, 22
+
+
+def bucket_bits(n_rows: int) -> int:
+    wanted = math.ceil(math.log2(max(n_rows, 1)) / 2)
+    return max(_MIN_BUCKET_BITS, min(_MAX_BUCKET_BITS, wanted))
 
 
 def readmission_training_frame(claims: DataFrame, members: DataFrame, keep=()) -> DataFrame:
@@ -64,15 +72,21 @@ def test_quotas(frame: DataFrame, test_size: float = 0.2, label: str = LABEL) ->
     return ranked.select(label, "n_c", (F.col("q") + (F.col("_r") <= short).cast("bigint")).alias("quota"))
 
 
-def stratified_split(frame: DataFrame, test_size: float = 0.2, seed: int = 42, label: str = LABEL) -> DataFrame:
+def stratified_split(frame: DataFrame, test_size: float = 0.2, seed: int = 42, label: str = LABEL,
+                     n_rows: int | None = None) -> DataFrame:
     """Adds ``is_test``: exactly ceil(test_size*n) test rows, shared among labels by quota.
 
     Rows are ordered within a label by a hash of their content, so the same
     input and seed give the same split on any cluster.  The order is found
     without a per-label window over all rows: counts per (label, hash bucket)
     locate the one boundary bucket per label, and only that bucket is ranked.
+    ``n_rows`` (the frame's row count, counted when not given) sets the
+    number of buckets; it does not change which rows are chosen.
     """
-    hashed = frame.withColumn("_h", _row_hash(seed)).withColumn("_b", F.shiftright("_h", _BUCKET_SHIFT))
+    if n_rows is None:
+        n_rows = frame.count()
+    shift = 64 - bucket_bits(n_rows)
+    hashed = frame.withColumn("_h", _row_hash(seed)).withColumn("_b", F.shiftright("_h", shift))
     quotas = test_quotas(frame, test_size, label)
     per_bucket = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_bn"))
     w = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -13,6 +13,8 @@ n / (2 n_c) the total weight is n.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -71,11 +73,24 @@ def build_pipeline(train: DataFrame, reg_param: float, max_iter: int = 2000, tol
     return Pipeline(stages=[standardiser(train), indexer, encoder, assembler, lr])
 
 
+# Rows per partition of the optimiser's input.  Each L-BFGS step is one Spark job over
+# every partition, so small inputs are merged into few partitions (no shuffle) and
+# large ones keep at most one partition per core slot.
+ROWS_PER_PARTITION = 200_000
+
+
 def fit_readmission_model(train: DataFrame, max_iter: int = 2000, tol: float = 1e-10) -> PipelineModel:
-    """Fit the pipeline on training rows (13 features and the label)."""
+    """Fit the pipeline on training rows (13 features and the label).
+
+    ``tol`` is the optimiser's convergence tolerance; 1e-10 brings every
+    coefficient within about 1e-5 of the exact minimiser.
+    """
     weights, n = class_weights(train)
     if n == 0:
         raise ValueError("no training rows")
+    parts = max(1, min(train.sparkSession.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_PARTITION)))
+    if train.rdd.getNumPartitions() > parts:
+        train = train.coalesce(parts)
     weighted = with_weights(train.select(*FEATURE_COLUMNS, LABEL), weights)
     # Balanced weights sum to n, so the sum-of-losses objective maps to regParam = 1 / n.
     return build_pipeline(weighted, reg_param=1.0 / n, max_iter=max_iter, tol=tol).fit(weighted)

@@ -19,6 +19,11 @@ def model_path(spark: SparkSession, data_dir: str) -> str:
     return workspace(spark, data_dir, "models", "readmission_model")
 
 
+# Convergence tolerance of the scoring model; predictions settle long before the
+# coefficients' loss-invariant direction does (see coefficient_terms).
+SCORING_MODEL_TOL = 1e-6
+
+
 def train_readmission_model(claims: DataFrame, members: DataFrame, model_dir: str, metrics_path: str,
                             sample_request_path: str, seed: int = 42, test_size: float = 0.2) -> DataFrame:
     """Build the frame, split it, fit on training rows, evaluate on test rows, save everything.
@@ -27,11 +32,13 @@ def train_readmission_model(claims: DataFrame, members: DataFrame, model_dir: st
     precision, recall, F1 and the feature names.
     """
     frame = features.readmission_training_frame(claims, members).persist(StorageLevel.MEMORY_AND_DISK)
-    split = features.stratified_split(frame, test_size=test_size, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
+    n_rows = frame.count()
+    split = features.stratified_split(frame, test_size=test_size, seed=seed, n_rows=n_rows) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = split.where(~F.col("is_test"))
         test = split.where(F.col("is_test"))
-        model = M.fit_readmission_model(train)
+        model = M.fit_readmission_model(train, tol=SCORING_MODEL_TOL)
         M.save_model(model, model_dir)
         scored = M.score(model, test, keep=[LABEL]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
