@@ -148,3 +148,25 @@ SELECT * FROM ({COHORT_ANALYSIS_SQL})
 ORDER BY avg_readmission_rate DESC NULLS LAST, total_cost DESC, plan_type, region, age_band, chronic_band
 LIMIT 20
 """
+
+
+CHRONIC_BAND_COLUMNS = (("0-1", "band_0_1"), ("2-3", "band_2_3"), ("4+", "band_4_plus"), ("Unknown", "band_unknown"))
+
+
+def cohort_matrix_grid(cohorts: DataFrame) -> DataFrame:
+    """The heat-map grid: one row per plan, one column per chronic band (mean cohort readmission rate)."""
+    long = cohort_matrix(cohorts)
+    grid = long.groupBy("plan_type").pivot("chronic_band", [b for b, _ in CHRONIC_BAND_COLUMNS]) \
+               .agg(F.first("avg_readmission_rate"))
+    return grid.select("plan_type", *[F.col(b).alias(name) for b, name in CHRONIC_BAND_COLUMNS]).orderBy("plan_type")
+
+
+COHORT_MATRIX_GRID_SQL = f"""
+WITH m AS ({COHORT_MATRIX_SQL})
+SELECT plan_type,
+       max(CASE WHEN chronic_band = '0-1' THEN avg_readmission_rate END) AS band_0_1,
+       max(CASE WHEN chronic_band = '2-3' THEN avg_readmission_rate END) AS band_2_3,
+       max(CASE WHEN chronic_band = '4+' THEN avg_readmission_rate END) AS band_4_plus,
+       max(CASE WHEN chronic_band = 'Unknown' THEN avg_readmission_rate END) AS band_unknown
+FROM m GROUP BY plan_type ORDER BY plan_type
+"""

@@ -366,3 +366,115 @@ WHERE service_month IS NOT NULL AND diagnosis_group IS NOT NULL
 GROUP BY service_month, diagnosis_group
 ORDER BY service_month, diagnosis_group
 """
+
+
+# ---------------------------------------------------------------------------
+# Trend and tenure views.
+
+TENURE_BANDS = ("before enrolment", "0-5", "6-11", "12-23", "24-35", "36+")
+
+
+def readmission_by_provider_month(claims: DataFrame) -> DataFrame:
+    """Per (provider_id, service month): claims, paid total, mean paid and readmission %.
+
+    Grouped by provider id alone, so name and specialty variants of one
+    provider stay together; rows need a provider id and a valid service date.
+    """
+    return (
+        claims.select(service_month(claims).alias("service_month"), "provider_id", "claim_id",
+                      "paid_amount", "readmitted_30d")
+        .where(F.col("service_month").isNotNull() & F.col("provider_id").isNotNull())
+        .groupBy("provider_id", "service_month")
+        .agg(
+            F.count("claim_id").alias("claim_count"),
+            F.sum("paid_amount").alias("_paid"),
+            F.count("paid_amount").alias("_paid_n"),
+            F.sum("readmitted_30d").alias("_readm"),
+            F.count("readmitted_30d").alias("_readm_n"),
+        )
+        .select(
+            "provider_id", "service_month", "claim_count",
+            F.coalesce(F.col("_paid"), F.lit(0)).cast("double").alias("total_paid"),
+            ratio_half_even(F.col("_paid"), F.col("_paid_n")).alias("avg_paid_per_claim"),
+            ratio_half_even(F.col("_readm") * 100, F.col("_readm_n"), num_scale=0).alias("readmission_rate"),
+        )
+        .orderBy("provider_id", "service_month")
+    )
+
+
+def whole_months(later: Column, earlier: Column) -> Column:
+    """Whole calendar months from ``earlier`` to ``later`` (negative when later is earlier)."""
+    months = (F.year(later) * 12 + F.month(later)) - (F.year(earlier) * 12 + F.month(earlier))
+    return months - F.when(F.dayofmonth(later) < F.dayofmonth(earlier), 1).otherwise(0)
+
+
+def tenure_band(months: Column) -> Column:
+    return (F.when(months < 0, TENURE_BANDS[0]).when(months < 6, TENURE_BANDS[1]).when(months < 12, TENURE_BANDS[2])
+            .when(months < 24, TENURE_BANDS[3]).when(months < 36, TENURE_BANDS[4]).otherwise(TENURE_BANDS[5]))
+
+
+def member_enrollment_tenure(claims: DataFrame, members: DataFrame) -> DataFrame:
+    """Claims by whole months enrolled at service: claims, members, readmission %, mean paid.
+
+    Each claim is paired with every members row of the same id (as in the
+    training frame); pairs need a valid service date and an enrolment date.
+    Claims are aggregated per (member, service date) before the join, so a
+    member with many claims reaches the join as few rows.
+    """
+    per_day = (claims.select("member_id", as_date(F.col("service_date"), claims.schema["service_date"].dataType)
+                             .alias("_sd"), "claim_id", "paid_amount", "readmitted_30d")
+               .where(F.col("member_id").isNotNull() & F.col("_sd").isNotNull())
+               .groupBy("member_id", "_sd")
+               .agg(F.count("claim_id").alias("_claims"), F.sum("paid_amount").alias("_paid"),
+                    F.count("paid_amount").alias("_paid_n"), F.sum("readmitted_30d").alias("_readm"),
+                    F.count("readmitted_30d").alias("_readm_n")))
+    roster = members.where(F.col("member_id").isNotNull() & F.col("enrollment_date").isNotNull()) \
+                    .select("member_id", "enrollment_date")
+    joined = per_day.join(roster, "member_id")
+    banded = joined.withColumn("tenure_band", tenure_band(whole_months(F.col("_sd"), F.col("enrollment_date"))))
+    order = F.create_map(*[x for i, b in enumerate(TENURE_BANDS) for x in (F.lit(b), F.lit(i))])
+    sums = ("_claims", "_readm", "_readm_n", "_paid", "_paid_n")
+    per_member = banded.groupBy("tenure_band", "member_id").agg(*[F.sum(c).alias(c) for c in sums])
+    return (per_member.groupBy("tenure_band")
+            .agg(F.sum("_claims").cast("bigint").alias("claims"),
+                 F.count(F.lit(1)).alias("members"),
+                 *[F.sum(c).alias(c) for c in sums[1:]])
+            .select("tenure_band", "claims", "members",
+                    ratio_half_even(F.col("_readm") * 100, F.col("_readm_n"), num_scale=0).alias("readmission_rate"),
+                    ratio_half_even(F.col("_paid"), F.col("_paid_n")).alias("avg_paid_per_claim"))
+            .orderBy(order[F.col("tenure_band")]))
+
+
+READMISSION_BY_PROVIDER_MONTH_SQL = f"""
+SELECT provider_id, service_month,
+       count(claim_id) AS claim_count,
+       CAST(coalesce(sum(paid_amount), 0) AS DOUBLE) AS total_paid,
+       {S.half_even(f"sum({S.cents('paid_amount')})", 'count(paid_amount)', num_decimals=2)} AS avg_paid_per_claim,
+       {S.half_even('sum(readmitted_30d) * 100', 'count(readmitted_30d)')} AS readmission_rate
+FROM (SELECT {_MONTH} AS service_month, * FROM claims)
+WHERE service_month IS NOT NULL AND provider_id IS NOT NULL
+GROUP BY provider_id, service_month
+ORDER BY provider_id, service_month
+"""
+
+MEMBER_ENROLLMENT_TENURE_SQL = f"""
+WITH pairs AS (
+    SELECT c.*, m.enrollment_date, {S.iso_date('c.service_date')} AS sd
+    FROM claims c JOIN members m ON c.member_id = m.member_id
+    WHERE m.enrollment_date IS NOT NULL
+), banded AS (
+    SELECT *, (year(sd) * 12 + month(sd)) - (year(enrollment_date) * 12 + month(enrollment_date))
+              - CASE WHEN day(sd) < day(enrollment_date) THEN 1 ELSE 0 END AS months
+    FROM pairs WHERE sd IS NOT NULL
+)
+SELECT CASE WHEN months < 0 THEN 'before enrolment' WHEN months < 6 THEN '0-5' WHEN months < 12 THEN '6-11'
+            WHEN months < 24 THEN '12-23' WHEN months < 36 THEN '24-35' ELSE '36+' END AS tenure_band,
+       count(claim_id) AS claims,
+       count(DISTINCT member_id) AS members,
+       {S.half_even('sum(readmitted_30d) * 100', 'count(readmitted_30d)')} AS readmission_rate,
+       {S.half_even(f"sum({S.cents('paid_amount')})", 'count(paid_amount)', num_decimals=2)} AS avg_paid_per_claim
+FROM banded
+GROUP BY 1
+ORDER BY min(CASE WHEN months < 0 THEN 0 WHEN months < 6 THEN 1 WHEN months < 12 THEN 2 WHEN months < 24 THEN 3
+                  WHEN months < 36 THEN 4 ELSE 5 END)
+"""

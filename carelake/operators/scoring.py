@@ -166,3 +166,13 @@ def accepted_records(validated: DataFrame) -> DataFrame:
         else:
             cols.append(F.col("r")[c].alias(c))
     return exploded.select("request_id", F.col("record_index").cast("int"), *cols)
+
+
+def score_request_volume(validated: DataFrame) -> DataFrame:
+    """Per hour of arrival (UTC) and route: requests, records of well-shaped requests, rejected requests."""
+    return (validated.groupBy(F.date_trunc("hour", "received_at").alias("hour"), "route")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.sum(F.when(F.col("request_error").isNull(), F.size("records")).otherwise(0)).cast("bigint")
+                 .alias("records"),
+                 F.count_if(~F.col("accepted")).alias("rejected"))
+            .orderBy("hour", "route"))

@@ -86,3 +86,15 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         reconciliation.paid_total(reports.sql_monthly_trend(claims), "total_paid_amount", "sql_monthly_trend", 5),
     ]
     return reconciliation.mart_reconciliation(totals)
+
+
+def readmission_by_provider_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.readmission_by_provider_month(load_claims(spark, data_dir))
+
+
+def member_enrollment_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.member_enrollment_tenure(load_claims(spark, data_dir), load_members(spark, data_dir))
+
+
+def cohort_matrix_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.cohort_matrix_grid(cohort_analysis(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,9 +57,12 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_claims(claims: DataFrame, members: DataFrame, quarantine_path: str, clean_path: str) -> None:
     """Write failing rows (all columns plus check_name) to quarantine and passing rows to clean."""
-    flagged = quality.flag_claims(claims, members)
-    write_table(quality.claims_violation_rows(flagged), quarantine_path)
-    write_table(flagged.where(F.size("failed_checks") == 0).drop("failed_checks"), clean_path)
+    flagged = quality.flag_claims(claims, members).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(quality.claims_violation_rows(flagged), quarantine_path)
+        write_table(flagged.where(F.size("failed_checks") == 0).drop("failed_checks"), clean_path)
+    finally:
+        flagged.unpersist()
 
 
 def claims_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:

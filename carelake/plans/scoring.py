@@ -54,3 +54,7 @@ def batch_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         workspace(spark, data_dir, "scoring", "batch_predictions"),
         workspace(spark, data_dir, "scoring", "batch_quarantine"),
     )
+
+
+def score_request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.score_request_volume(validated_requests(load_score_requests(spark, data_dir)))

@@ -77,3 +77,20 @@ def test_paid_totals_agree_across_marts(spark, small_dir):
     monthly = marts.utilization_monthly(claims).agg(F.sum("total_paid")).first()[0]
     valid = claims.where(marts.service_month(claims).isNotNull()).agg(F.sum("paid_amount")).first()[0]
     assert round(monthly, 2) == float(valid)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,module", [("readmission_by_provider_month", marts), ("member_enrollment_tenure", marts),
+                                         ("cohort_matrix_grid", insights)])
+def test_added_views_match_reference(spark, data_root, folder, name, module):
+    d = f"{data_root}/{folder}"
+    got = getattr(dashboard, name)(spark, d).collect()
+    assert_same_rows(got, duck(d).sql(getattr(module, f"{name.upper()}_SQL")).fetchall(), ordered=True)
+
+
+def test_tenure_uses_whole_months(spark):
+    members = members_df(spark, [member_row("M1", enrolled=__import__("datetime").date(2023, 1, 31))])
+    claims = claims_df(spark, [claim_row("C1", "M1", service="2023-02-28"), claim_row("C2", "M1", service="2023-07-31"),
+                               claim_row("C3", "M1", service="2022-12-31")])
+    rows = {r["tenure_band"]: r["claims"] for r in marts.member_enrollment_tenure(claims, members).collect()}
+    assert rows == {"before enrolment": 1, "0-5": 1, "6-11": 1}

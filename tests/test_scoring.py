@@ -145,3 +145,14 @@ def test_batch_scoring_scores_accepted_requests_once(spark, small_dir, scratch):
     assert rejected.count() == validated.where("not accepted").count()
     again = batch_score_requests(requests, f"{scratch}/model", f"{scratch}/pred2", f"{scratch}/q2")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
+
+
+def test_request_volume_counts(spark, odd_dir):
+    requests = load_score_requests(spark, odd_dir)
+    rows = scoring.score_request_volume(validated_requests(requests)).collect()
+    distinct = {r["request_id"]: r for r in requests.collect()}
+    assert sum(r["requests"] for r in rows) == len(distinct)
+    expected_records, reasons = brute_force((r["request_id"], r["route"], r["body"]) for r in distinct.values())
+    assert sum(r["records"] for r in rows) == len(expected_records)
+    bad = set(reasons) | {rid for (rid, _), errs in expected_records.items() if errs}
+    assert sum(r["rejected"] for r in rows) == len(bad)
