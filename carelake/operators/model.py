@@ -14,6 +14,7 @@ n / (2 n_c) the total weight is n.
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -153,8 +154,14 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    """Load a saved pipeline; a missing model is an error that names the path."""
+def load_model(path: str | None = None) -> PipelineModel:
+    """Load a saved pipeline from ``path`` (or the MODEL_PATH environment variable).
+
+    A missing model is an error that names the path.
+    """
+    path = path or os.environ.get("MODEL_PATH")
+    if not path:
+        raise FileNotFoundError("no model path given and MODEL_PATH is not set")
     try:
         return PipelineModel.load(path)
     except Exception as exc:  # Spark raises several error types for a missing path

@@ -10,7 +10,7 @@ from carelake.functions.dates import iso_date, month_label
 from carelake.functions.levels import FEATURE_COLUMNS, LABEL
 from carelake.operators import features, metrics
 from carelake.operators import model as M
-from carelake.plans.workspace import exists, workspace
+from carelake.plans.workspace import workspace
 from carelake.sources.files import write_json_document, write_text_document
 from carelake.sources.tables import load_claims, load_members
 
@@ -90,9 +90,11 @@ def readmission_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def trained_model(spark: SparkSession, data_dir: str):
     """The saved model for this data folder, training it first if it was never saved."""
     path = model_path(spark, data_dir)
-    if not exists(spark, f"{path}/metadata"):
+    try:
+        return M.load_model(path)
+    except FileNotFoundError:
         readmission_model_training(spark, data_dir)
-    return M.load_model(path)
+        return M.load_model(path)
 
 
 def readmission_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:

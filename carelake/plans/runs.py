@@ -14,9 +14,6 @@ from carelake.sources.files import read_table, write_csv, write_table
 from carelake.sources.tables import conform, load_claims, load_members
 from carelake.sources.schemas import CLAIMS_SCHEMA, MEMBERS_SCHEMA
 
-MART_NAMES = ("utilization_monthly", "cost_drivers", "provider_performance", "member_rollup", "cohort_analysis")
-
-
 def build_dashboard_marts(claims: DataFrame, members: DataFrame, out_dir: str) -> DataFrame:
     """Build and write the five marts (Parquet table and header CSV each); one row per mart with its row count.
 

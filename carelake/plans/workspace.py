@@ -31,11 +31,3 @@ def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A stable folder for outputs derived from ``data_dir``."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return "/".join([shared_root(spark), "carelake", tag, *parts])
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from carelake.plans.workspace import exists
+from carelake.sources.files import read_if_present
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int | None = None,
@@ -25,15 +25,13 @@ def batch_path(root: str, batch_id: int) -> str:
 
 def earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id`` (a replayed batch never sees its own output)."""
-    if not exists(spark, root):
-        return None
-    return spark.read.parquet(root).where(f"batch_id < {int(batch_id)}").drop("batch_id")
+    df = read_if_present(spark, root)
+    return None if df is None else df.where(f"batch_id < {int(batch_id)}").drop("batch_id")
 
 
 def all_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    if not exists(spark, root):
-        return None
-    return spark.read.parquet(root).drop("batch_id")
+    df = read_if_present(spark, root)
+    return None if df is None else df.drop("batch_id")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:

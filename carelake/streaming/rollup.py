@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.marts import MEMBER_TOTALS_SQL, claims_per_member, rollup_measures
-from carelake.plans.workspace import exists
-from carelake.sources.files import read_table, write_table
+from carelake.sources.files import read_if_present, read_table, write_table
 from carelake.sources.schemas import CLAIMS_SCHEMA
 from carelake.streaming.common import batch_path, file_stream, run_until_caught_up
 
@@ -24,11 +23,10 @@ _PARTS = ("_claims", "_paid", "_los", "_los_n", "_readm", "_readm_n", "_ed", "_e
 
 def _latest_version(spark: SparkSession, state_dir: str, before: int) -> int | None:
     """The newest committed state version older than ``before``."""
-    if not exists(spark, state_dir):
+    versions = read_if_present(spark, f"{state_dir}/versions")
+    if versions is None:
         return None
-    versions = (spark.read.parquet(f"{state_dir}/versions").where(F.col("version") < before)
-                .agg(F.max("version")).first()[0] if exists(spark, f"{state_dir}/versions") else None)
-    return versions
+    return versions.where(F.col("version") < before).agg(F.max("version")).first()[0]
 
 
 def merge_member_partials(state: DataFrame | None, batch_parts: DataFrame) -> DataFrame:
