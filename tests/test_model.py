@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.functions.levels import CATEGORICAL_FEATURES, FEATURE_COLUMNS, NUMERIC_FEATURES
+from carelake.functions.levels import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from carelake.operators import features, metrics
 from carelake.operators import model as M
 from carelake.sources.tables import load_claims, load_members
