@@ -23,12 +23,6 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={int(batch_id)}"
 
 
-def earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (a replayed batch never sees its own output)."""
-    df = read_if_present(spark, root)
-    return None if df is None else df.where(f"batch_id < {int(batch_id)}").drop("batch_id")
-
-
 def all_batches(spark: SparkSession, root: str) -> DataFrame | None:
     df = read_if_present(spark, root)
     return None if df is None else df.drop("batch_id")

@@ -1,9 +1,10 @@
 """Running violation counts of the claims checks over a claims stream.
 
-Per batch: row counts of each row-level check, orphans against the fixed
-member roster, and claim ids not seen in an earlier batch.  The duplicate
-check is rows minus distinct ids, so a claim id repeated across batches
-counts as repeated.
+One checkpointed query counts, per micro-batch, the rows, each row-level
+check's failures and the orphans against the fixed member roster; a second
+finds first sightings of each claim id with Structured Streaming's keyed
+de-duplication state.  The duplicate check is rows minus distinct ids, so a
+claim id repeated across batches counts as repeated.
 """
 
 from __future__ import annotations
@@ -14,26 +15,21 @@ from pyspark.sql import functions as F
 from carelake.operators import quality
 from carelake.sources.files import read_table, write_table
 from carelake.sources.schemas import CLAIMS_SCHEMA
-from carelake.streaming.common import all_batches, earlier_batches, file_stream, run_until_caught_up, write_batch
+from carelake.streaming.common import all_batches, file_stream, run_until_caught_up, write_batch
 
-_COUNTS = ("_rows", "_new_ids", "_orphans", "_c6", "_c7", "_c8", "_c9", "_c10")
+_COUNTS = ("_rows", "_orphans", "_c6", "_c7", "_c8", "_c9", "_c10")
 
 
-def _apply_batch_cached(batch: DataFrame, batch_id: int, member_keys: DataFrame, state_dir: str, output_path: str) -> None:
-    spark = batch.sparkSession
-    ids = batch.where(F.col("claim_id").isNotNull()).select("claim_id").distinct()
-    seen = earlier_batches(spark, f"{state_dir}/ids", batch_id)
-    write_batch(ids if seen is None else ids.join(seen, "claim_id", "left_anti"), f"{state_dir}/ids", batch_id)
-    new_ids = spark.read.parquet(f"{state_dir}/ids/batch_id={batch_id}").agg(F.count(F.lit(1)).alias("_new_ids"))
-    per_member = batch.groupBy("member_id").agg(F.count(F.lit(1)).alias("_n"))
-    orphans = (per_member.join(member_keys, per_member["member_id"].eqNullSafe(member_keys["_mk"]), "left_anti")
-               .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_orphans")))
-    rows = batch.agg(F.count(F.lit(1)).alias("_rows"),
-                     *[F.count_if(pred()).alias(f"_c{o}") for o, pred in quality.CLAIM_ROW_CHECKS.items()])
-    delta = rows.withColumn("_k", F.lit(1)).join(new_ids.withColumn("_k", F.lit(1)), "_k") \
-                .join(orphans.withColumn("_k", F.lit(1)), "_k").drop("_k")
-    write_batch(delta, f"{state_dir}/deltas", batch_id)
-    t = all_batches(spark, f"{state_dir}/deltas").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _COUNTS])
+def _publish(spark: SparkSession, state_dir: str, output_path: str) -> None:
+    counts = all_batches(spark, f"{state_dir}/counts")
+    if counts is None:
+        return
+    ids = all_batches(spark, f"{state_dir}/ids")
+    t = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _COUNTS])
+    new_ids = (ids.agg(F.coalesce(F.sum("_new_ids"), F.lit(0)).alias("_new_ids")) if ids is not None
+               else counts.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("_new_ids")))
+    # Two single-row totals joined on a constant.
+    t = t.withColumn("_k", F.lit(1)).join(new_ids.withColumn("_k", F.lit(1)), "_k")
     rows_out = [F.struct(F.lit(quality.CHECK_NAMES[2]).alias("name"), (F.col("_rows") - F.col("_new_ids")).alias("v")),
                 F.struct(F.lit(quality.CHECK_NAMES[4]).alias("name"), F.col("_orphans").alias("v"))]
     rows_out += [F.struct(F.lit(quality.CHECK_NAMES[o]).alias("name"), F.col(f"_c{o}").alias("v"))
@@ -42,22 +38,31 @@ def _apply_batch_cached(batch: DataFrame, batch_id: int, member_keys: DataFrame,
                 output_path)
 
 
-def _apply_batch(batch: DataFrame, batch_id: int, member_keys: DataFrame, state_dir: str, output_path: str) -> None:
-    batch = batch.persist()
-    try:
-        _apply_batch_cached(batch, batch_id, member_keys, state_dir, output_path)
-    finally:
-        batch.unpersist()
-
-
-def streaming_quality_counts(spark: SparkSession, source: str, pattern: str | None, members: DataFrame, work_dir: str,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every claims file present in folder ``source`` (names matching ``pattern``); return the running counts of the claims checks."""
+def streaming_quality_counts(spark: SparkSession, source: str, pattern: str | None, members: DataFrame,
+                             work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every claims file present in folder ``source`` (names matching ``pattern``); return the counts."""
     state, output = f"{work_dir}/state", f"{work_dir}/quality_counts"
     keys = quality.member_keys(members)
-    stream = file_stream(spark, source, CLAIMS_SCHEMA, max_files_per_trigger, pattern)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: _apply_batch(df, bid, keys, state, output))
-    run_until_caught_up(writer, f"{work_dir}/checkpoint")
+    claims = file_stream(spark, source, CLAIMS_SCHEMA, max_files_per_trigger, pattern)
+
+    def apply_counts(batch: DataFrame, batch_id: int) -> None:
+        per_member = batch.groupBy("member_id").agg(F.count(F.lit(1)).alias("_n"))
+        orphans = (per_member.join(keys, per_member["member_id"].eqNullSafe(keys["_mk"]), "left_anti")
+                   .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_orphans")))
+        rows = batch.agg(F.count(F.lit(1)).alias("_rows"),
+                         *[F.count_if(pred()).alias(f"_c{o}") for o, pred in quality.CLAIM_ROW_CHECKS.items()])
+        # Two single-row aggregates of the batch joined on a constant.
+        delta = rows.withColumn("_k", F.lit(1)).join(orphans.withColumn("_k", F.lit(1)), "_k").drop("_k")
+        write_batch(delta, f"{state}/counts", batch_id)
+        _publish(batch.sparkSession, state, output)
+
+    def apply_first_seen(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.agg(F.count(F.lit(1)).alias("_new_ids")), f"{state}/ids", batch_id)
+        _publish(batch.sparkSession, state, output)
+
+    first_seen = claims.where(F.col("claim_id").isNotNull()).select("claim_id").dropDuplicates(["claim_id"])
+    run_until_caught_up(claims.writeStream.foreachBatch(apply_counts), f"{work_dir}/checkpoint_counts")
+    run_until_caught_up(first_seen.writeStream.foreachBatch(apply_first_seen), f"{work_dir}/checkpoint_ids")
     return read_table(spark, output)
 
 

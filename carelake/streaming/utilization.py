@@ -1,11 +1,16 @@
 """The monthly utilization mart kept current while claims stream in.
 
-Per batch: per-month sums and counts, and the (month, member) pairs not
-seen in any earlier batch.  The distinct-member count is the number of
-first sightings, so it stays exact across batches without re-reading old
-claims; the current mart is rebuilt from the small per-month deltas.
-Late claims simply update their month: there is no watermark and no row
-is dropped for lateness.
+Two checkpointed queries read the same claim files:
+
+- per-month sums and counts of every row, written per micro-batch;
+- first sightings of each (month, member) pair, found by Structured
+  Streaming's keyed de-duplication state, counted per month per batch.
+
+The distinct-member count is the number of first sightings, so it stays
+exact across batches without re-reading earlier claims, and each batch
+costs work in proportion to its own size.  The current mart is rebuilt from
+the small per-month deltas after every batch.  Late claims simply update
+their month: there is no watermark and no row is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -16,55 +21,52 @@ from pyspark.sql import functions as F
 from carelake.operators.marts import UTILIZATION_MONTHLY_SQL, monthly_from_partials, service_month
 from carelake.sources.files import read_table, write_table
 from carelake.sources.schemas import CLAIMS_SCHEMA
-from carelake.streaming.common import (
-    all_batches,
-    earlier_batches,
-    file_stream,
-    run_until_caught_up,
-    write_batch,
-)
-
-_SUMS = ("_claims", "_los_sum", "_los_n", "_readm_sum", "_readm_n", "_paid_sum", "_members")
-
-
-def _apply_batch_cached(batch: DataFrame, batch_id: int, state_dir: str, output_path: str) -> None:
-    spark = batch.sparkSession
-    rows = batch.select(service_month(batch).alias("service_month"), "claim_id", "member_id", "length_of_stay",
-                        "readmitted_30d", "paid_amount").where(F.col("service_month").isNotNull())
-    pairs = rows.where(F.col("member_id").isNotNull()).select("service_month", "member_id").distinct()
-    seen = earlier_batches(spark, f"{state_dir}/pairs", batch_id)
-    new_pairs = pairs if seen is None else pairs.join(seen, ["service_month", "member_id"], "left_anti")
-    write_batch(new_pairs, f"{state_dir}/pairs", batch_id)
-    first_seen = (spark.read.parquet(f"{state_dir}/pairs/batch_id={batch_id}")
-                  .groupBy("service_month").agg(F.count(F.lit(1)).alias("_members")))
-    sums = rows.groupBy("service_month").agg(
-        F.count("claim_id").alias("_claims"),
-        F.sum("length_of_stay").alias("_los_sum"), F.count("length_of_stay").alias("_los_n"),
-        F.sum("readmitted_30d").alias("_readm_sum"), F.count("readmitted_30d").alias("_readm_n"),
-        F.sum("paid_amount").cast("decimal(32,2)").alias("_paid_sum"),
-    )
-    delta = sums.join(first_seen, "service_month", "full_outer").fillna(0, subset=[c for c in _SUMS if c != "_paid_sum"])
-    write_batch(delta, f"{state_dir}/deltas", batch_id)
-    totals = all_batches(spark, f"{state_dir}/deltas").groupBy("service_month").agg(
-        *[F.sum(c).alias(c) for c in _SUMS])
-    write_table(monthly_from_partials(totals), output_path)
+from carelake.streaming.common import all_batches, file_stream, run_until_caught_up, write_batch
+
+_SUMS = ("_claims", "_los_sum", "_los_n", "_readm_sum", "_readm_n", "_paid_sum")
 
 
-def _apply_batch(batch: DataFrame, batch_id: int, state_dir: str, output_path: str) -> None:
-    batch = batch.persist()
-    try:
-        _apply_batch_cached(batch, batch_id, state_dir, output_path)
-    finally:
-        batch.unpersist()
+def _publish(spark: SparkSession, state_dir: str, output_path: str) -> None:
+    sums = all_batches(spark, f"{state_dir}/sums")
+    if sums is None:
+        return
+    totals = sums.groupBy("service_month").agg(*[F.sum(c).alias(c) for c in _SUMS])
+    members = all_batches(spark, f"{state_dir}/members")
+    if members is None:
+        totals = totals.withColumn("_members", F.lit(0).cast("bigint"))
+    else:
+        per_month = members.groupBy("service_month").agg(F.sum("_members").alias("_members"))
+        totals = totals.join(per_month, "service_month", "left").fillna(0, subset=["_members"])
+    write_table(monthly_from_partials(totals), output_path)
 
 
 def streaming_utilization_monthly(spark: SparkSession, source: str, pattern: str | None, work_dir: str,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every claims file present in folder ``source`` (names matching ``pattern``) and return the current monthly mart."""
+    """Process every claims file present in folder ``source`` (names matching ``pattern``); return the mart."""
     state, output = f"{work_dir}/state", f"{work_dir}/utilization_monthly"
-    stream = file_stream(spark, source, CLAIMS_SCHEMA, max_files_per_trigger, pattern)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: _apply_batch(df, bid, state, output))
-    run_until_caught_up(writer, f"{work_dir}/checkpoint")
+    claims = file_stream(spark, source, CLAIMS_SCHEMA, max_files_per_trigger, pattern)
+    rows = claims.select(service_month(claims).alias("service_month"), "claim_id", "member_id", "length_of_stay",
+                         "readmitted_30d", "paid_amount").where(F.col("service_month").isNotNull())
+
+    def apply_sums(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("service_month").agg(
+            F.count("claim_id").alias("_claims"),
+            F.sum("length_of_stay").alias("_los_sum"), F.count("length_of_stay").alias("_los_n"),
+            F.sum("readmitted_30d").alias("_readm_sum"), F.count("readmitted_30d").alias("_readm_n"),
+            F.sum("paid_amount").cast("decimal(32,2)").alias("_paid_sum"),
+        )
+        write_batch(sums, f"{state}/sums", batch_id)
+        _publish(batch.sparkSession, state, output)
+
+    def apply_first_seen(batch: DataFrame, batch_id: int) -> None:
+        new_pairs = batch.groupBy("service_month").agg(F.count(F.lit(1)).alias("_members"))
+        write_batch(new_pairs, f"{state}/members", batch_id)
+        _publish(batch.sparkSession, state, output)
+
+    first_seen = (rows.where(F.col("member_id").isNotNull()).select("service_month", "member_id")
+                  .dropDuplicates(["service_month", "member_id"]))
+    run_until_caught_up(rows.writeStream.foreachBatch(apply_sums), f"{work_dir}/checkpoint_sums")
+    run_until_caught_up(first_seen.writeStream.foreachBatch(apply_first_seen), f"{work_dir}/checkpoint_members")
     return read_table(spark, output).orderBy("service_month")
 
 
