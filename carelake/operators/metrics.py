@@ -34,14 +34,17 @@ def classification_metrics(scored: DataFrame, prob: str = "_p", label: str = "re
     )
 
 
-def grouped_roc_auc(scored: DataFrame, group_cols=(), prob: str = "_p", label: str = "readmitted_30d") -> DataFrame:
-    """Exact ROC-AUC per group (ties earn half); null when a group has one label only.
+def score_summary(scored: DataFrame, group_cols=(), prob: str = "_p", label: str = "readmitted_30d",
+                  threshold: float = 0.5) -> DataFrame:
+    """Per group: rows, positives, probability sum, confusion counts at ``threshold`` and exact ROC-AUC.
 
-    AUC = sum over positives of (negatives scored lower + half the negatives
-    scored equal) / (positives * negatives).  Rows are first collapsed to
-    distinct (group, score) counts.  The running count of negatives comes
-    from prefix sums in two levels, over score buckets and then within each
-    bucket, so no window ever spans a whole group.
+    Everything comes from one aggregation of the scored rows into distinct
+    (group, score) counts, so the scored rows are read once.  AUC = sum over
+    positives of (negatives scored lower + half the negatives scored equal)
+    / (positives * negatives), null when a group has one label only.  The
+    running count of negatives comes from prefix sums in two levels, over
+    score buckets and then within each bucket, so no window spans a whole
+    group.
     """
     g = list(group_cols)
     per_score = scored.groupBy(*g, F.col(prob).alias("_s")).agg(
@@ -54,7 +57,39 @@ def grouped_roc_auc(scored: DataFrame, group_cols=(), prob: str = "_p", label: s
     joined = per_score.join(buckets.select(*g, "_bk", "_below_bucket"), [*g, "_bk"])
     inside = Window.partitionBy(*g, "_bk").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     joined = joined.withColumn("_below", F.col("_below_bucket") + F.coalesce(F.sum("_neg").over(inside), F.lit(0)))
-    contrib = F.col("_pos") * (F.col("_below") + 0.5 * F.col("_neg"))
-    out = joined.groupBy(*g).agg(F.sum(contrib).alias("_num"), F.sum("_pos").alias("_p1"), F.sum("_neg").alias("_p0"))
-    auc = F.when((F.col("_p1") > 0) & (F.col("_p0") > 0), F.col("_num") / (F.col("_p1") * F.col("_p0")))
-    return out.select(*g, auc.alias("roc_auc"))
+    rows = F.col("_pos") + F.col("_neg")
+    flagged = F.col("_s") >= threshold
+    out = joined.groupBy(*g).agg(
+        F.sum(F.col("_pos") * (F.col("_below") + 0.5 * F.col("_neg"))).alias("_num"),
+        F.sum(rows).alias("rows"),
+        F.sum("_pos").alias("positives"),
+        F.sum("_neg").alias("negatives"),
+        F.sum(F.col("_s") * rows).alias("probability_sum"),
+        F.sum(F.when(flagged, F.col("_pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(flagged, F.col("_neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~flagged, F.col("_pos")).otherwise(0)).alias("fn"),
+        F.sum(F.when(~flagged, F.col("_neg")).otherwise(0)).alias("tn"),
+    )
+    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
+                 F.col("_num") / (F.col("positives") * F.col("negatives")))
+    return out.select(*g, auc.alias("roc_auc"), "rows", "positives", "negatives", "probability_sum",
+                      "tp", "fp", "fn", "tn")
+
+
+def threshold_scores(summary: DataFrame) -> list:
+    """Accuracy, precision, recall and F1 columns from a ``score_summary`` (0 on an empty denominator)."""
+    def ratio(a: Column, b: Column) -> Column:
+        return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
+
+    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+    return [
+        ratio(tp + tn, tp + fp + fn + tn).alias("accuracy"),
+        ratio(tp, tp + fp).alias("precision"),
+        ratio(tp, tp + fn).alias("recall"),
+        ratio(2 * tp, 2 * tp + fp + fn).alias("f1_score"),
+    ]
+
+
+def grouped_roc_auc(scored: DataFrame, group_cols=(), prob: str = "_p", label: str = "readmitted_30d") -> DataFrame:
+    """Exact ROC-AUC per group (ties earn half); null when a group has one label only."""
+    return score_summary(scored, group_cols, prob, label).select(*group_cols, "roc_auc")

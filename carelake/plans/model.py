@@ -48,12 +48,11 @@ def train_readmission_model(claims: DataFrame, members: DataFrame, model_dir: st
                 F.avg(F.col(LABEL).cast("double")).alias("target_prevalence"),
                 F.lit(1).alias("_k"),
             )
-            quality = metrics.classification_metrics(scored).withColumn("_k", F.lit(1))
-            auc = metrics.grouped_roc_auc(scored).withColumn("_k", F.lit(1))
-            # Three single-row aggregates joined on a constant: one row of metrics.
-            row = (counts.join(auc, "_k").join(quality, "_k").select(
+            summary = metrics.score_summary(scored).withColumn("_k", F.lit(1))
+            # Two single-row aggregates joined on a constant: one row of metrics.
+            row = (counts.join(summary, "_k").select(
                 "rows_used_for_training", "rows_used_for_testing", "target_prevalence", "roc_auc",
-                "accuracy", "precision", "recall", "f1_score",
+                *metrics.threshold_scores(summary),
                 F.array(*[F.lit(c) for c in FEATURE_COLUMNS]).alias("feature_columns"),
             )).collect()[0]
         finally:
@@ -130,14 +129,15 @@ def model_backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _scored_frame(spark, data_dir, keep=("service_date",))
     monthly = scored.withColumn("service_month", month_label(iso_date(F.col("service_date")))) \
                     .where(F.col("service_month").isNotNull())
-    agg = monthly.groupBy("service_month").agg(
-        F.count(F.lit(1)).alias("claims"),
-        F.avg(F.col(LABEL).cast("double")).alias("observed_rate"),
-        F.avg("_p").alias("mean_probability"),
-        F.count_if(F.col("_p") >= 0.5).alias("flagged"),
-    )
-    auc = metrics.grouped_roc_auc(monthly, ["service_month"])
-    return agg.join(auc, "service_month", "left").orderBy("service_month")
+    s = metrics.score_summary(monthly, ["service_month"])
+    return s.select(
+        "service_month",
+        F.col("rows").alias("claims"),
+        (F.col("positives") / F.col("rows")).alias("observed_rate"),
+        (F.col("probability_sum") / F.col("rows")).alias("mean_probability"),
+        (F.col("tp") + F.col("fp")).alias("flagged"),
+        "roc_auc",
+    ).orderBy("service_month")
 
 
 def risk_bucket_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

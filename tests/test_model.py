@@ -136,3 +136,16 @@ def test_grouped_auc_matches_pairwise_count(spark):
         assert got[g] == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
     single = spark.createDataFrame([(0.3, 1), (0.4, 1)], "_p double, readmitted_30d int")
     assert metrics.grouped_roc_auc(single).first()["roc_auc"] is None
+
+
+def test_score_summary_matches_direct_counts(spark):
+    rng = np.random.default_rng(11)
+    rows = [(int(g), float(np.round(rng.random(), 3)), int(rng.random() < 0.4)) for g in (0, 1, 2) for _ in range(300)]
+    df = spark.createDataFrame(rows, "g int, _p double, readmitted_30d int")
+    got = {r["g"]: r for r in metrics.score_summary(df, ["g"]).collect()}
+    for g in (0, 1, 2):
+        mine = [(p, y) for gg, p, y in rows if gg == g]
+        r = got[g]
+        assert r["rows"] == len(mine) and r["positives"] == sum(y for _, y in mine)
+        assert r["tp"] + r["fp"] == sum(1 for p, _ in mine if p >= 0.5)
+        assert r["probability_sum"] == pytest.approx(sum(p for p, _ in mine))
