@@ -27,7 +27,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the folder layout (stream state, deltas, models).  It is part of every path,
+# so a release that changes the layout never resumes from state in the old one.
+LAYOUT_VERSION = "v2"
+
+
 def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A stable folder for outputs derived from ``data_dir``."""
+    """A stable folder for outputs derived from ``data_dir``.
+
+    ``<shared root>/<namespace>/<layout version>/<data folder digest>/...``; the
+    namespace is the session setting ``carelake.workspace`` (default
+    ``carelake``), so separate runs can keep separate outputs.
+    """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return "/".join([shared_root(spark), "carelake", tag, *parts])
+    namespace = spark.conf.get("carelake.workspace", "carelake") or "carelake"
+    return "/".join([shared_root(spark), namespace, LAYOUT_VERSION, tag, *parts])
