@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import marts
+from carelake.operators import marts, synthetic
 from carelake.plans.model import train_readmission_model
 from carelake.operators.quality import DATA_QUALITY_REPORT_SQL
 from carelake.plans.quality import QualityGateError, run_quality_report
@@ -110,3 +110,17 @@ UNION ALL SELECT 2, 'train', 'done' FROM gate WHERE ok
 UNION ALL SELECT 3, 'marts', 'done' FROM gate WHERE ok
 ORDER BY stage_order
 """
+
+
+def generate_and_run(spark: SparkSession, out_dir: str, members: int = 3000, claims: int = 18000,
+                     seed: int = 42) -> DataFrame:
+    """Generate members and claims, write them, then validate, train and build the marts from them.
+
+    One seed drives generation and the split.  Returns the stage rows of the run.
+    """
+    out = out_dir.rstrip("/")
+    roster = synthetic.generate_members(spark, members, seed)
+    write_table(roster.drop("member_index"), f"{out}/raw/members")
+    write_table(synthetic.generate_claims(roster, claims, seed), f"{out}/raw/claims")
+    return run_claims_analytics(read_table(spark, f"{out}/raw/members"), read_table(spark, f"{out}/raw/claims"),
+                                out, seed=seed)
