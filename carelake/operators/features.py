@@ -72,6 +72,10 @@ def test_quotas(frame: DataFrame, test_size: float = 0.2, label: str = LABEL) ->
     return ranked.select(label, "n_c", (F.col("q") + (F.col("_r") <= short).cast("bigint")).alias("quota"))
 
 
+# Copies of one row are regenerated in chunks of this many rows, each chunk in its own task.
+_COPY_CHUNK = 1_000_000
+
+
 def stratified_split(frame: DataFrame, test_size: float = 0.2, seed: int = 42, label: str = LABEL,
                      n_rows: int | None = None) -> DataFrame:
     """Adds ``is_test``: exactly ceil(test_size*n) test rows, shared among labels by quota.
@@ -79,12 +83,16 @@ def stratified_split(frame: DataFrame, test_size: float = 0.2, seed: int = 42, l
     Rows are ordered within a label by a hash of their content, so the same
     input and seed give the same split on any cluster.  The order is found
     without a per-label window over all rows: counts per (label, hash bucket)
-    locate the one boundary bucket per label, and only that bucket is ranked.
-    ``n_rows`` (the frame's row count, counted when not given) sets the
-    number of buckets; it does not change which rows are chosen.
+    locate the one boundary bucket per label.  Inside that bucket, identical
+    rows are first collapsed with their count, the distinct rows are ranked,
+    and each distinct row's copies are regenerated in chunks spread over
+    tasks, so even a group of copies holding a large share of the table never
+    lands in one task.  ``n_rows`` (the frame's row count, counted when not
+    given) sets the number of buckets; it does not change the split.
     """
     if n_rows is None:
         n_rows = frame.count()
+    cols = frame.columns
     shift = 64 - bucket_bits(n_rows)
     hashed = frame.withColumn("_h", _row_hash(seed)).withColumn("_b", F.shiftright("_h", shift))
     quotas = test_quotas(frame, test_size, label)
@@ -96,12 +104,22 @@ def stratified_split(frame: DataFrame, test_size: float = 0.2, seed: int = 42, l
               .select(label, F.col("_b").alias("_bb"), (F.col("quota") - F.col("_before")).alias("_need")))
     # One row per label value at most: a bounded broadcast.
     j = hashed.join(F.broadcast(bounds), label, "left")
-    inside = j.where(F.col("_b") == F.col("_bb"))
-    ordered = Window.partitionBy(label).orderBy("_h", *frame.columns)
-    inside = inside.withColumn("is_test", F.row_number().over(ordered) <= F.col("_need"))
-    outside = j.where(F.col("_bb").isNull() | (F.col("_b") != F.col("_bb"))).withColumn(
-        "is_test", F.coalesce(F.col("_b") < F.col("_bb"), F.lit(False)))
-    return inside.unionByName(outside).drop("_b", "_bb", "_need")
+    outside = j.where(F.col("_bb").isNull() | (F.col("_b") != F.col("_bb"))).select(
+        *cols, F.coalesce(F.col("_b") < F.col("_bb"), F.lit(False)).alias("is_test"))
+
+    others = [c for c in cols if c != label]
+    distinct = (j.where(F.col("_b") == F.col("_bb"))
+                .groupBy(label, "_h", *others).agg(F.count(F.lit(1)).alias("_cnt"), F.first("_need").alias("_need")))
+    earlier = Window.partitionBy(label).orderBy("_h", *others).rowsBetween(Window.unboundedPreceding, -1)
+    distinct = distinct.withColumn("_before", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
+    distinct = distinct.withColumn("_k", F.least(F.greatest(F.col("_need") - F.col("_before"), F.lit(0)), F.col("_cnt")))
+    chunks = distinct.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_cnt") - 1) / _COPY_CHUNK))))
+    chunks = chunks.repartition("_h", "_chunk")
+    first = F.col("_chunk") * _COPY_CHUNK
+    last = F.least(first + _COPY_CHUNK, F.col("_cnt")) - 1
+    copies = chunks.withColumn("_i", F.explode(F.sequence(first, last)))
+    inside = copies.select(*cols, (F.col("_i") < F.col("_k")).alias("is_test"))
+    return outside.unionByName(inside)
 
 
 def stratified_split_view(split: DataFrame) -> DataFrame:

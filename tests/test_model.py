@@ -149,3 +149,32 @@ def test_score_summary_matches_direct_counts(spark):
         assert r["rows"] == len(mine) and r["positives"] == sum(y for _, y in mine)
         assert r["tp"] + r["fp"] == sum(1 for p, _ in mine if p >= 0.5)
         assert r["probability_sum"] == pytest.approx(sum(p for p, _ in mine))
+
+
+def test_split_with_a_hot_group_of_copies(spark):
+    # Made-up frame where one repeated row is a third of all rows.
+    base = synthetic_frame(spark, 2000, 500)
+    one = base.where("claim_id = 'C0000007'")
+    copies = one.withColumn("_x", F.explode(F.sequence(F.lit(1), F.lit(1000)))).drop("_x")
+    frame = base.unionByName(copies)
+    n = frame.count()
+    split = features.stratified_split(frame, test_size=0.2, seed=3)
+    assert split.count() == n
+    t = split.where("is_test").groupBy("readmitted_30d").count().collect()
+    quotas = {r["readmitted_30d"]: r["quota"] for r in features.test_quotas(frame).collect()}
+    assert {r[0]: r[1] for r in t} == {k: v for k, v in quotas.items() if v}
+    a = sorted(map(tuple, split.collect()), key=repr)
+    b = sorted(map(tuple, features.stratified_split(frame.repartition(7), test_size=0.2, seed=3).collect()), key=repr)
+    assert a == b
+
+
+def test_split_boundary_inside_a_group_of_copies(spark, monkeypatch):
+    # Made-up frame: 1,000 copies of one label-0 row and ten distinct label-1 rows.
+    monkeypatch.setattr(features, "_COPY_CHUNK", 64)
+    base = synthetic_frame(spark, 2000, 1000)
+    copies = (base.where("claim_id = 'C0001500'")
+              .withColumn("_x", F.explode(F.sequence(F.lit(1), F.lit(1000)))).drop("_x"))
+    frame = copies.unionByName(base.where("readmitted_30d = 1").limit(10))
+    split = features.stratified_split(frame, test_size=0.2, seed=1)
+    counts = {(r[0], r[1]): r[2] for r in split.groupBy("readmitted_30d", "is_test").count().collect()}
+    assert counts == {(0, True): 200, (0, False): 800, (1, True): 2, (1, False): 8}
