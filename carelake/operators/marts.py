@@ -194,7 +194,11 @@ def member_rollup(claims: DataFrame, members: DataFrame) -> DataFrame:
         "chronic_conditions_count",
         F.col("risk_score_baseline").cast("double").alias("risk_score_baseline"),
     )
-    joined = per_member.join(attrs, "member_id", "left")
+    # Left join written as inner join plus the unmatched members: AQE may split a hot
+    # member_id on either side of an inner join, but only the left side of a left join.
+    matched = per_member.join(attrs, "member_id", "inner")
+    unmatched = per_member.join(attrs.select("member_id"), "member_id", "left_anti")
+    joined = matched.unionByName(unmatched, allowMissingColumns=True)
     return joined.select(
         "member_id",
         "total_claims",
