@@ -1,6 +1,6 @@
-"""Text builders for exact rounding in DuckDB reference SQL.
+"""Text builders for exact rounding in the DuckDB SQL used by the tests.
 
-DuckDB divides decimals as doubles, so the reference SQL that checks the
+DuckDB divides decimals as doubles, so the SQL that checks the
 marts rounds with integer arithmetic instead: ``num / den`` where ``num`` is
 an integer count of ``10**-num_decimals`` units and ``den`` a row count.
 """

@@ -128,7 +128,7 @@ def stratified_split_view(split: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# DuckDB SQL stating the same results over the raw tables, used by the tests.
 
 READMISSION_TRAINING_FRAME_SQL = """
 SELECT c.claim_id, CAST(m.age AS INTEGER) AS age, CAST(m.chronic_conditions_count AS INTEGER) AS chronic_conditions_count,

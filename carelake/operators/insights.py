@@ -99,7 +99,7 @@ def highest_risk_cohorts(cohorts: DataFrame, k: int = 20) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# DuckDB SQL stating the same results over the raw tables, used by the tests.
 
 EXECUTIVE_KPIS_SQL = f"""
 WITH u AS ({UTILIZATION_MONTHLY_SQL}), r AS ({MEMBER_ROLLUP_SQL})

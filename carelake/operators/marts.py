@@ -270,7 +270,7 @@ def monthly_cost_by_diagnosis(claims: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# DuckDB SQL stating the same results over the raw tables, used by the tests.
 
 _MONTH = f"strftime({S.iso_date('service_date')}, '%Y-%m')"
 

@@ -315,7 +315,7 @@ def provider_identity_conflicts(claims: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# DuckDB SQL stating the same results over the raw tables, used by the tests.
 
 _SD, _DD = S.iso_date("service_date"), S.iso_date("discharge_date")
 _ADM = "('Emergency', 'Urgent', 'Elective')"

@@ -12,7 +12,7 @@ from carelake.operators.marts import (
     MEMBER_ROLLUP_SQL,
     UTILIZATION_MONTHLY_SQL,
 )
-from carelake.operators.reports import SQL_MONTHLY_TREND_REFERENCE
+from carelake.operators.reports import SQL_MONTHLY_TREND_DUCKDB
 
 
 def paid_total(df: DataFrame, column: str, source: str, order: int) -> DataFrame:
@@ -36,7 +36,7 @@ def mart_reconciliation(totals: list[DataFrame]) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# DuckDB SQL stating the same results over the raw tables, used by the tests.
 
 
 def _cents_sum(query: str, column: str) -> str:
@@ -50,7 +50,7 @@ WITH t AS (
     UNION ALL SELECT 2, 'cost_drivers', {_cents_sum(COST_DRIVERS_SQL, 'total_paid')}
     UNION ALL SELECT 3, 'member_rollup', {_cents_sum(MEMBER_ROLLUP_SQL, 'total_paid')}
     UNION ALL SELECT 4, 'cohort_analysis', {_cents_sum(COHORT_ANALYSIS_SQL, 'total_cost')}
-    UNION ALL SELECT 5, 'sql_monthly_trend', {_cents_sum(SQL_MONTHLY_TREND_REFERENCE, 'total_paid_amount')}
+    UNION ALL SELECT 5, 'sql_monthly_trend', {_cents_sum(SQL_MONTHLY_TREND_DUCKDB, 'total_paid_amount')}
 )
 SELECT source, CAST(cents AS DOUBLE) / 100 AS total_paid,
        CAST(cents - (SELECT cents FROM t WHERE o = 0) AS DOUBLE) / 100 AS difference

@@ -139,11 +139,11 @@ def sql_followup_impact(claims: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# DuckDB SQL stating the same results over the raw tables, used by the tests.
 
 _PAID_C = f"sum({S.cents('paid_amount')})"
 
-SQL_MONTHLY_TREND_REFERENCE = f"""
+SQL_MONTHLY_TREND_DUCKDB = f"""
 SELECT CAST(date_trunc('month', {S.iso_date('service_date')}) AS DATE) AS service_month,
        count(*) AS total_claims,
        count(DISTINCT member_id) AS unique_members,
@@ -155,7 +155,7 @@ GROUP BY 1
 ORDER BY 1 ASC NULLS LAST
 """
 
-SQL_COST_DRIVERS_REFERENCE = f"""
+SQL_COST_DRIVERS_DUCKDB = f"""
 SELECT diagnosis_group,
        count(*) AS claim_count,
        CAST(sum(paid_amount) AS DOUBLE) AS total_paid_amount,
@@ -166,7 +166,7 @@ GROUP BY diagnosis_group
 ORDER BY total_paid_amount DESC NULLS FIRST, diagnosis_group ASC NULLS FIRST
 """
 
-SQL_PROVIDER_SCORECARD_REFERENCE = f"""
+SQL_PROVIDER_SCORECARD_DUCKDB = f"""
 SELECT provider_id, provider_name, provider_specialty,
        count(*) AS claim_count,
        {S.half_up(_PAID_C, 'count(paid_amount)', num_decimals=2)} AS avg_paid_amount,
@@ -180,7 +180,7 @@ ORDER BY readmission_rate_pct ASC NULLS LAST, avg_paid_amount DESC NULLS FIRST,
          provider_id ASC NULLS FIRST, provider_name ASC NULLS FIRST, provider_specialty ASC NULLS FIRST
 """
 
-SQL_COHORTS_REFERENCE = f"""
+SQL_COHORTS_DUCKDB = f"""
 WITH member_level AS (
     SELECT m.member_id, m.plan_type, m.region,
            CASE WHEN m.chronic_conditions_count <= 1 THEN '0-1'
@@ -204,7 +204,7 @@ ORDER BY cohort_total_paid DESC NULLS FIRST,
          plan_type ASC NULLS FIRST, region ASC NULLS FIRST, chronic_band ASC NULLS FIRST
 """
 
-SQL_FOLLOWUP_IMPACT_REFERENCE = f"""
+SQL_FOLLOWUP_IMPACT_DUCKDB = f"""
 SELECT followup_within_7d,
        count(*) AS claims,
        {S.half_up('sum(readmitted_30d) * 100', 'count(readmitted_30d)')} AS readmission_rate_pct,

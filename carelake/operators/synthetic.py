@@ -2,7 +2,7 @@
 
 Every value is a column expression over ``spark.range`` row numbers and
 keyed hash draws, so any number of executors produce the same rows for the
-same seed.  Distributions follow the source generator: normal ages, Poisson
+same seed.  Distributions: normal ages, Poisson
 chronic counts, stays and ED visits, categorical levels with fixed shares,
 costs driven by stay, visits and diagnosis, and a logistic readmission label.
 """

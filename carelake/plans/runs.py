@@ -90,7 +90,7 @@ def claims_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
         return err.stages
 
 
-# Reference SQL (DuckDB): each mart's row count.
+# DuckDB SQL for the same result: each mart's row count.
 DASHBOARD_MARTS_BUILD_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS mart, count(*) AS row_count FROM ({sql})"
     for name, sql in (
@@ -102,7 +102,7 @@ DASHBOARD_MARTS_BUILD_SQL = " UNION ALL ".join(
     )
 )
 
-# Reference SQL (DuckDB): the stages a run goes through, from the quality checks' outcome.
+# DuckDB SQL for the same result: the stages a run goes through, from the quality checks' outcome.
 CLAIMS_ANALYTICS_RUN_SQL = f"""
 WITH q AS ({DATA_QUALITY_REPORT_SQL}), gate AS (SELECT bool_and(passed) AS ok FROM q)
 SELECT 1 AS stage_order, 'validate' AS stage, CASE WHEN ok THEN 'PASS' ELSE 'FAIL' END AS status FROM gate

@@ -102,7 +102,7 @@ def register_tables(members: DataFrame, claims: DataFrame) -> None:
     typed_claims(claims).createOrReplaceTempView("claims")
 
 
-# Reference SQL (DuckDB) over the raw claims, used by the tests.
+# DuckDB SQL stating the same result over the raw claims, used by the tests.
 TYPED_CLAIMS_SQL = """
 SELECT claim_id, member_id,
        CASE WHEN regexp_full_match(service_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')

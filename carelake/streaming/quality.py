@@ -66,7 +66,7 @@ def streaming_quality_counts(spark: SparkSession, source: str, pattern: str | No
     return read_table(spark, output)
 
 
-# Reference SQL (DuckDB): the running counts equal the batch checks over the whole table.
+# DuckDB SQL for the same result: the running counts equal the batch checks over the whole table.
 STREAMING_QUALITY_COUNTS_SQL = f"""
 SELECT name, violations FROM ({quality.DATA_QUALITY_REPORT_SQL})
 WHERE check_order IN (2, 4, 6, 7, 8, 9, 10) ORDER BY check_order

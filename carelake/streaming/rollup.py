@@ -67,5 +67,5 @@ def incremental_member_rollup_merge(spark: SparkSession, source: str, pattern: s
     return read_table(spark, output)
 
 
-# Reference SQL (DuckDB): after all batches, the per-member measures over the whole table.
+# DuckDB SQL for the same result: after all batches, the per-member measures over the whole table.
 INCREMENTAL_MEMBER_ROLLUP_MERGE_SQL = MEMBER_TOTALS_SQL

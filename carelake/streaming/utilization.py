@@ -70,5 +70,5 @@ def streaming_utilization_monthly(spark: SparkSession, source: str, pattern: str
     return read_table(spark, output).orderBy("service_month")
 
 
-# Reference SQL (DuckDB): the streamed mart must equal the batch mart over the whole table.
+# DuckDB SQL for the same result: the streamed mart must equal the batch mart over the whole table.
 STREAMING_UTILIZATION_MONTHLY_SQL = UTILIZATION_MONTHLY_SQL

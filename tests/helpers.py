@@ -59,6 +59,7 @@ CLAIM_COLS = ("claim_id string, member_id string, service_date string, discharge
               "followup_within_7d int, allowed_amount decimal(12,2), paid_amount decimal(12,2), readmitted_30d int")
 
 
+# Builders of made-up rows for hand-built test cases.
 def member_row(member_id="M000001", age=45, gender="F", region="West", plan="Gold", chronic=1, risk="0.2",
                enrolled=dt.date(2022, 1, 1)):
     return (member_id, age, gender, region, plan, chronic, None if risk is None else decimal.Decimal(risk), enrolled)

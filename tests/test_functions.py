@@ -26,6 +26,7 @@ def test_chronic_band_edges(spark):
 
 
 def test_mart_and_sql_rounding_differ_on_a_half(spark):
+    # Made-up totals chosen to land exactly on a half cent.
     # Mean of two amounts totalling 29068.25: halves to even in marts, away from zero in SQL.
     df = spark.createDataFrame([(Decimal("29068.25"), 2)], "s decimal(22,2), n bigint")
     even, up = df.select(ratio_half_even(F.col("s"), F.col("n")), ratio_half_up(F.col("s"), F.col("n"))).first()

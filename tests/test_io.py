@@ -12,7 +12,7 @@ from carelake.sources.tables import load_claims, load_members, read_claims, type
 from tests.helpers import assert_same_rows, duck
 
 
-def test_typed_claims_match_reference(spark, odd_dir):
+def test_typed_claims_match_duckdb(spark, odd_dir):
     from carelake.sources.tables import TYPED_CLAIMS_SQL
     got = typed_claims(load_claims(spark, odd_dir)).collect()
     assert_same_rows(got, duck(odd_dir).sql(TYPED_CLAIMS_SQL).fetchall())

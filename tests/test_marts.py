@@ -1,4 +1,4 @@
-"""Marts, dashboard views and reconciliation against reference SQL and hand-built cases."""
+"""Marts, dashboard views and reconciliation against DuckDB SQL and hand-built cases."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ ORDERED = {"utilization_monthly", "cost_drivers", "procedure_cost_drivers", "pro
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
-def test_mart_matches_reference(spark, data_root, folder, name, build, sql):
+def test_mart_matches_duckdb(spark, data_root, folder, name, build, sql):
     d = f"{data_root}/{folder}"
     got = build(load_claims(spark, d), load_members(spark, d)).collect()
     assert_same_rows(got, duck(d).sql(sql).fetchall(), ordered=name in ORDERED)
@@ -31,13 +31,13 @@ def test_mart_matches_reference(spark, data_root, folder, name, build, sql):
 
 @pytest.mark.parametrize("name", ["executive_kpis", "monthly_trends", "top_cost_drivers", "best_providers",
                                   "provider_cost_vs_readmission", "cohort_matrix", "highest_risk_cohorts"])
-def test_dashboard_view_matches_reference(spark, odd_dir, name):
+def test_dashboard_view_matches_duckdb(spark, odd_dir, name):
     got = getattr(dashboard, name)(spark, odd_dir).collect()
     sql = getattr(insights, f"{name.upper()}_SQL")
     assert_same_rows(got, duck(odd_dir).sql(sql).fetchall(), ordered=name != "provider_cost_vs_readmission")
 
 
-def test_reconciliation_matches_reference(spark, odd_dir):
+def test_reconciliation_matches_duckdb(spark, odd_dir):
     got = dashboard.mart_reconciliation(spark, odd_dir).collect()
     assert_same_rows(got, duck(odd_dir).sql(reconciliation.MART_RECONCILIATION_SQL).fetchall(), ordered=True)
     assert got[0]["source"] == "claims" and got[0]["difference"] == 0.0
@@ -53,6 +53,7 @@ def test_provider_needs_thirty_claims(spark):
 
 
 def test_orphans_and_members_without_claims(spark):
+    # Made-up rows: an orphan claim and a member without claims.
     members = members_df(spark, [member_row("M1"), member_row("M2")])
     claims = claims_df(spark, [claim_row("C1", "M1"), claim_row("C2", "ORPHAN")])
     rollup = marts.member_rollup(claims, members)
@@ -65,6 +66,7 @@ def test_orphans_and_members_without_claims(spark):
 
 
 def test_cohort_rate_is_mean_of_member_rates(spark):
+    # Made-up rows: one member readmitted on 1 of 1 claims, another on 0 of 3.
     members = members_df(spark, [member_row("M1"), member_row("M2")])
     claims = claims_df(spark, [claim_row("C1", "M1", readmitted=1)]
                        + [claim_row(f"C{i}", "M2", readmitted=0) for i in range(2, 5)])
@@ -82,13 +84,14 @@ def test_paid_totals_agree_across_marts(spark, small_dir):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,module", [("readmission_by_provider_month", marts), ("member_enrollment_tenure", marts),
                                          ("cohort_matrix_grid", insights)])
-def test_added_views_match_reference(spark, data_root, folder, name, module):
+def test_added_views_match_duckdb(spark, data_root, folder, name, module):
     d = f"{data_root}/{folder}"
     got = getattr(dashboard, name)(spark, d).collect()
     assert_same_rows(got, duck(d).sql(getattr(module, f"{name.upper()}_SQL")).fetchall(), ordered=True)
 
 
 def test_tenure_uses_whole_months(spark):
+    # Made-up member and claims around month ends.
     members = members_df(spark, [member_row("M1", enrolled=__import__("datetime").date(2023, 1, 31))])
     claims = claims_df(spark, [claim_row("C1", "M1", service="2023-02-28"), claim_row("C2", "M1", service="2023-07-31"),
                                claim_row("C3", "M1", service="2022-12-31")])

@@ -12,7 +12,7 @@ from tests.helpers import assert_same_rows, duck
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_training_frame_matches_reference(spark, data_root, folder):
+def test_training_frame_matches_duckdb(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     frame = features.readmission_training_frame(load_claims(spark, d), load_members(spark, d))
     assert_same_rows(frame.collect(), duck(d).sql(features.READMISSION_TRAINING_FRAME_SQL).fetchall())
@@ -125,6 +125,7 @@ def test_threshold_metrics(spark):
 
 
 def test_grouped_auc_matches_pairwise_count(spark):
+    # Made-up scores with ties, in two groups.
     rng = np.random.default_rng(7)
     rows = [(int(g), float(np.round(rng.random(), 2)), int(rng.random() < 0.3)) for g in (0, 1) for _ in range(400)]
     df = spark.createDataFrame(rows, "g int, _p double, readmitted_30d int")
@@ -139,6 +140,7 @@ def test_grouped_auc_matches_pairwise_count(spark):
 
 
 def test_score_summary_matches_direct_counts(spark):
+    # Made-up scores in three groups.
     rng = np.random.default_rng(11)
     rows = [(int(g), float(np.round(rng.random(), 3)), int(rng.random() < 0.4)) for g in (0, 1, 2) for _ in range(300)]
     df = spark.createDataFrame(rows, "g int, _p double, readmitted_30d int")

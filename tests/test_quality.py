@@ -1,4 +1,4 @@
-"""Quality checks: the two source scenarios, each defect on its own, and reference SQL."""
+"""Quality checks: a clean pair of tables, an unknown member, each defect on its own, and DuckDB SQL."""
 
 import json
 import os
@@ -12,6 +12,7 @@ from tests.helpers import assert_same_rows, claim_row, claims_df, duck, member_r
 
 
 def clean_tables(spark):
+    # Made-up pair of tables that pass every check.
     members = members_df(spark, [member_row("M000001", 45, "F", "West", "Gold", 1, "0.2"),
                                  member_row("M000002", 67, "M", "South", "Silver", 3, "0.6")])
     claims = claims_df(spark, [
@@ -106,7 +107,7 @@ def test_two_nulls_in_one_row(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_checks_match_reference(spark, data_root, folder):
+def test_checks_match_duckdb(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     m, c = load_members(spark, d), load_claims(spark, d)
     con = duck(d)

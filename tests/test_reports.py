@@ -5,19 +5,19 @@ from carelake.sources.tables import load_claims, load_members
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
-    ("sql_monthly_trend", lambda c, m: reports.sql_monthly_trend(c), reports.SQL_MONTHLY_TREND_REFERENCE, 1e-6),
-    ("sql_cost_drivers", lambda c, m: reports.sql_cost_drivers(c), reports.SQL_COST_DRIVERS_REFERENCE, 1e-6),
+    ("sql_monthly_trend", lambda c, m: reports.sql_monthly_trend(c), reports.SQL_MONTHLY_TREND_DUCKDB, 1e-6),
+    ("sql_cost_drivers", lambda c, m: reports.sql_cost_drivers(c), reports.SQL_COST_DRIVERS_DUCKDB, 1e-6),
     ("sql_provider_scorecard", lambda c, m: reports.sql_provider_scorecard(c),
-     reports.SQL_PROVIDER_SCORECARD_REFERENCE, 1e-6),
-    # The reference averages unrounded member rates as doubles, so exact halves may land a cent apart.
-    ("sql_cohorts", lambda c, m: reports.sql_cohorts(m, c), reports.SQL_COHORTS_REFERENCE, 0.0100001),
-    ("sql_followup_impact", lambda c, m: reports.sql_followup_impact(c), reports.SQL_FOLLOWUP_IMPACT_REFERENCE, 1e-6),
+     reports.SQL_PROVIDER_SCORECARD_DUCKDB, 1e-6),
+    # The DuckDB SQL averages unrounded member rates as doubles, so exact halves may land a cent apart.
+    ("sql_cohorts", lambda c, m: reports.sql_cohorts(m, c), reports.SQL_COHORTS_DUCKDB, 0.0100001),
+    ("sql_followup_impact", lambda c, m: reports.sql_followup_impact(c), reports.SQL_FOLLOWUP_IMPACT_DUCKDB, 1e-6),
 ]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,build,sql,tol", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference(spark, data_root, folder, name, build, sql, tol):
+def test_report_matches_duckdb(spark, data_root, folder, name, build, sql, tol):
     d = f"{data_root}/{folder}"
     got = build(load_claims(spark, d), load_members(spark, d)).collect()
     assert_same_rows(got, duck(d).sql(sql).fetchall(), tol=tol, ordered=True)
