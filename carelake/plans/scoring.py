@@ -26,14 +26,22 @@ def score_validated(model, validated: DataFrame) -> DataFrame:
 
 
 def batch_score_requests(requests: DataFrame, model_dir: str, predictions_path: str,
-                         quarantine_path: str) -> DataFrame:
+                         quarantine_path: str, on_invalid: str = "quarantine") -> DataFrame:
     """Validate logged requests, quarantine rejected ones, score the rest, write predictions.
 
     The model is loaded once; a missing model is an error naming its path.
+    With ``on_invalid="fail"`` any rejected request stops the job after the
+    quarantine table is written and before any prediction is written.
     """
+    if on_invalid not in ("quarantine", "fail"):
+        raise ValueError("on_invalid must be 'quarantine' or 'fail'")
     model = M.load_model(model_dir)
     validated = validated_requests(requests)
     write_table(scoring.rejection_reasons(validated), quarantine_path)
+    if on_invalid == "fail":
+        rejected = read_table(requests.sparkSession, quarantine_path).count()
+        if rejected:
+            raise ValueError(f"{rejected} requests were rejected; see {quarantine_path}")
     write_table(score_validated(model, validated), predictions_path)
     return read_table(requests.sparkSession, predictions_path)
 

@@ -156,3 +156,15 @@ def test_request_volume_counts(spark, odd_dir):
     assert sum(r["records"] for r in rows) == len(expected_records)
     bad = set(reasons) | {rid for (rid, _), errs in expected_records.items() if errs}
     assert sum(r["rejected"] for r in rows) == len(bad)
+
+
+def test_fail_mode_stops_before_predictions(spark, small_dir, scratch):
+    frame = readmission_training_frame(load_claims(spark, small_dir), load_members(spark, small_dir))
+    M.save_model(M.fit_readmission_model(frame), f"{scratch}/model")
+    requests = load_score_requests(spark, small_dir)
+    with pytest.raises(ValueError, match="rejected"):
+        batch_score_requests(requests, f"{scratch}/model", f"{scratch}/pred", f"{scratch}/q", on_invalid="fail")
+    assert not __import__("os").path.exists(f"{scratch}/pred")
+    accepted_only = validated_requests(requests).where("accepted").select("request_id", "received_at", "route", "body")
+    out = batch_score_requests(accepted_only, f"{scratch}/model", f"{scratch}/pred", f"{scratch}/q2", on_invalid="fail")
+    assert out.count() == scoring.accepted_records(validated_requests(requests)).count()
