@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Score buckets for the prefix sums behind ROC-AUC; scores are probabilities in [0, 1].
-_AUC_BUCKETS = 4096
+# Only non-empty buckets exist, so a fine grid costs nothing on small inputs and keeps
+# each within-bucket window small on large ones (at most 2**20 bucket rows per group).
+_AUC_BUCKETS = 1 << 20
 
 
 def classification_metrics(scored: DataFrame, prob: str = "_p", label: str = "readmitted_30d",
