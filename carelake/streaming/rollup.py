@@ -3,9 +3,11 @@
 The stored state holds per-member sums and counts (exact, so means stay
 exact after any number of merges).  Each batch is aggregated per member and
 merged into the previous state version with a full outer join on
-member_id, writing version ``batch_id``; the published rollup table is then
-replaced with the rounded measures.  A replayed batch rebuilds the same
-version from the same earlier version.
+member_id; the published rollup table is then replaced with the rounded
+measures.  Versions alternate between two slots (version k goes to slot
+k mod 2), so storage stays at two copies of the state; a replayed batch
+reads the previous committed version from the other slot, which it never
+writes, and so rebuilds the same version.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ def _latest_version(spark: SparkSession, state_dir: str, before: int) -> int | N
     return versions.where(F.col("version") < before).agg(F.max("version")).first()[0]
 
 
+def _slot(state_dir: str, version: int) -> str:
+    return f"{state_dir}/data/slot={int(version) % 2}"
+
+
 def merge_member_partials(state: DataFrame | None, batch_parts: DataFrame) -> DataFrame:
     """Upsert per-member partial sums: members in both add up, others pass through."""
     if state is None:
@@ -49,8 +55,8 @@ def _apply_batch(batch: DataFrame, batch_id: int, state_dir: str, output_path: s
         "member_id", F.col("_claims").cast("bigint").alias("_claims"), F.col("_paid").cast("decimal(32,2)").alias("_paid"),
         *[F.col(c).cast("bigint").alias(c) for c in _PARTS[2:]])
     previous = _latest_version(spark, state_dir, batch_id)
-    state = None if previous is None else spark.read.parquet(batch_path(f"{state_dir}/data", previous))
-    version_path = batch_path(f"{state_dir}/data", batch_id)
+    state = None if previous is None else spark.read.parquet(_slot(state_dir, previous))
+    version_path = _slot(state_dir, batch_id)
     merge_member_partials(state, parts).write.mode("overwrite").parquet(version_path)
     spark.createDataFrame([(int(batch_id),)], "version bigint").write.mode("overwrite").parquet(
         batch_path(f"{state_dir}/versions", batch_id))

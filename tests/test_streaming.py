@@ -76,3 +76,16 @@ def test_scoring_stream_equals_batch(spark, small_dir, scratch):
     got = streaming_risk_scoring(spark, land, None, f"{scratch}/model", f"{scratch}/work", max_files_per_trigger=1)
     batch = batch_score_requests(requests, f"{scratch}/model", f"{scratch}/p", f"{scratch}/q")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_rollup_merge_across_restart(spark, small_dir, scratch):
+    claims = load_claims(spark, small_dir)
+    first, second = claims.randomSplit([0.6, 0.4], seed=5)
+    land = f"{scratch}/landing"
+    os.makedirs(land)
+    land_in_parts(first, land, 2)
+    incremental_member_rollup_merge(spark, land, None, f"{scratch}/work", max_files_per_trigger=1)
+    land_in_parts(second, land, 3, start=2)
+    got = incremental_member_rollup_merge(spark, land, None, f"{scratch}/work", max_files_per_trigger=1)
+    expected = marts.rollup_measures(marts.claims_per_member(first.unionByName(second)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
