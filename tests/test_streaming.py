@@ -89,3 +89,16 @@ def test_rollup_merge_across_restart(spark, small_dir, scratch):
     got = incremental_member_rollup_merge(spark, land, None, f"{scratch}/work", max_files_per_trigger=1)
     expected = marts.rollup_measures(marts.claims_per_member(first.unionByName(second)))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_scoring_stream_with_a_dedupe_horizon(spark, small_dir, scratch):
+    frame = readmission_training_frame(load_claims(spark, small_dir), load_members(spark, small_dir))
+    M.save_model(M.fit_readmission_model(frame), f"{scratch}/model")
+    requests = load_score_requests(spark, small_dir)
+    land = f"{scratch}/landing"
+    os.makedirs(land)
+    land_in_parts(requests.unionByName(requests.limit(10)), land, 2)  # ten requests delivered twice
+    got = streaming_risk_scoring(spark, land, None, f"{scratch}/model", f"{scratch}/work", max_files_per_trigger=1,
+                                 dedupe_horizon="7 days")
+    batch = batch_score_requests(requests, f"{scratch}/model", f"{scratch}/p", f"{scratch}/q")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
