@@ -34,21 +34,6 @@ def ratio_half_up(numerator: Column, denominator: Column, scale: int = 2, num_sc
     return F.round(_quotient(numerator, denominator, num_scale), scale).cast("double")
 
 
-def mean_half_even(col: Column, scale: int = 2, times: int = 1) -> Column:
-    """Aggregate: mean of the non-null values (times ``times``), rounded half-even."""
-    return ratio_half_even(F.sum(col.cast("decimal(20,4)")) * times, F.count(col), scale, num_scale=4)
-
-
-def mean_half_up(col: Column, scale: int = 2, times: int = 1) -> Column:
-    """Aggregate: mean of the non-null values (times ``times``), rounded half away from zero."""
-    return ratio_half_up(F.sum(col.cast("decimal(20,4)")) * times, F.count(col), scale, num_scale=4)
-
-
-def mean_exact(col: Column, times: int = 1) -> Column:
-    """Aggregate: unrounded mean of the non-null values (times ``times``) as a decimal."""
-    return exact_ratio(F.sum(col.cast("decimal(20,4)")) * times, F.count(col), num_scale=4)
-
-
 def money(col: Column) -> Column:
     """A two-place amount held as a double, back as an exact decimal."""
     return col.cast("decimal(20,2)")
