@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 def _quotient(numerator: Column, denominator: Column, num_scale: int) -> Column:
     # decimal(22+s, s) / decimal(20, 0) keeps at least 16 fractional digits,
-    # enough to tell an exact half from its neighbours for any row count.
+    # enough to tell an exact half from its neighbours for row counts up to ~10**13.
     num = numerator.cast(f"decimal({22 + num_scale},{num_scale})")
     den = denominator.cast("decimal(20,0)")
     return F.try_divide(num, den)
