@@ -108,3 +108,11 @@ def test_model_path_from_environment(spark, scratch, monkeypatch):
     monkeypatch.setenv("MODEL_PATH", f"{scratch}/absent_model")
     with pytest.raises(FileNotFoundError, match="absent_model"):
         M.load_model()
+
+
+def test_job_runner_writes_a_result(spark, small_dir, scratch):
+    from carelake.__main__ import main
+    main(["dashboard.cost_drivers", small_dir, f"{scratch}/out", "--format", "csv"])
+    back = spark.read.option("header", True).csv(f"{scratch}/out")
+    assert back.columns[0] == "diagnosis_group"
+    assert back.count() == marts.cost_drivers(load_claims(spark, small_dir)).count()
