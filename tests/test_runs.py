@@ -32,7 +32,7 @@ def test_run_completes_on_clean_tables(spark, scratch):
     assert len(sample) == 13
 
 
-def test_default_generated_run_meets_published_figures(spark, scratch):
+def test_default_generated_run_meets_target_figures(spark, scratch):
     from pyspark.sql import functions as F
     from carelake.plans.runs import generate_and_run
     stages = generate_and_run(spark, scratch, members=3000, claims=18000, seed=42)
