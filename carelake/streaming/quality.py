@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import quality
-from carelake.sources.files import read_table, write_table
+from carelake.sources.files import read_if_present, write_table
 from carelake.sources.schemas import CLAIMS_SCHEMA
 from carelake.streaming.common import all_batches, file_stream, run_until_caught_up, write_batch
 
@@ -63,7 +63,12 @@ def streaming_quality_counts(spark: SparkSession, source: str, pattern: str | No
     first_seen = claims.where(F.col("claim_id").isNotNull()).select("claim_id").dropDuplicates(["claim_id"])
     run_until_caught_up(claims.writeStream.foreachBatch(apply_counts), f"{work_dir}/checkpoint_counts")
     run_until_caught_up(first_seen.writeStream.foreachBatch(apply_first_seen), f"{work_dir}/checkpoint_ids")
-    return read_table(spark, output)
+    _publish(spark, state, output)  # also after a restart that found no new files
+    current = read_if_present(spark, output)
+    if current is None:
+        names = [quality.CHECK_NAMES[o] for o in quality.CLAIMS_CHECK_ORDERS]
+        return spark.createDataFrame([(n, 0) for n in names], "name string, violations bigint")
+    return current
 
 
 # DuckDB SQL for the same result: the running counts equal the batch checks over the whole table.

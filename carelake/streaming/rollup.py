@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.marts import MEMBER_TOTALS_SQL, claims_per_member, rollup_measures
-from carelake.sources.files import read_if_present, read_table, write_table
+from carelake.sources.files import read_if_present, write_table
 from carelake.sources.schemas import CLAIMS_SCHEMA
 from carelake.streaming.common import batch_path, file_stream, run_until_caught_up
 
@@ -70,7 +70,11 @@ def incremental_member_rollup_merge(spark: SparkSession, source: str, pattern: s
     stream = file_stream(spark, source, CLAIMS_SCHEMA, max_files_per_trigger, pattern)
     writer = stream.writeStream.foreachBatch(lambda df, bid: _apply_batch(df, bid, state, output))
     run_until_caught_up(writer, f"{work_dir}/checkpoint")
-    return read_table(spark, output)
+    current = read_if_present(spark, output)
+    if current is None:
+        return spark.createDataFrame([], "member_id string, total_claims bigint, total_paid double, "
+                                         "avg_length_of_stay double, readmission_rate double, avg_prior_ed_visits double")
+    return current
 
 
 # DuckDB SQL for the same result: after all batches, the per-member measures over the whole table.

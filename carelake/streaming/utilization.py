@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.marts import UTILIZATION_MONTHLY_SQL, monthly_from_partials, service_month
-from carelake.sources.files import read_table, write_table
+from carelake.sources.files import read_if_present, write_table
 from carelake.sources.schemas import CLAIMS_SCHEMA
 from carelake.streaming.common import all_batches, file_stream, run_until_caught_up, write_batch
 
@@ -67,7 +67,12 @@ def streaming_utilization_monthly(spark: SparkSession, source: str, pattern: str
                   .dropDuplicates(["service_month", "member_id"]))
     run_until_caught_up(rows.writeStream.foreachBatch(apply_sums), f"{work_dir}/checkpoint_sums")
     run_until_caught_up(first_seen.writeStream.foreachBatch(apply_first_seen), f"{work_dir}/checkpoint_members")
-    return read_table(spark, output).orderBy("service_month")
+    _publish(spark, state, output)  # also after a restart that found no new files
+    current = read_if_present(spark, output)
+    if current is None:
+        return spark.createDataFrame([], "service_month string, total_claims bigint, unique_members bigint, "
+                                         "avg_length_of_stay double, readmission_rate double, total_paid double")
+    return current.orderBy("service_month")
 
 
 # DuckDB SQL for the same result: the streamed mart must equal the batch mart over the whole table.

@@ -102,3 +102,13 @@ def test_scoring_stream_with_a_dedupe_horizon(spark, small_dir, scratch):
                                  dedupe_horizon="7 days")
     batch = batch_score_requests(requests, f"{scratch}/model", f"{scratch}/p", f"{scratch}/q")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_empty_landing_folder_gives_empty_results(spark, odd_dir, scratch):
+    land = f"{scratch}/landing"
+    os.makedirs(land)
+    members = load_members(spark, odd_dir)
+    assert streaming_utilization_monthly(spark, land, None, f"{scratch}/u").count() == 0
+    assert incremental_member_rollup_merge(spark, land, None, f"{scratch}/r").count() == 0
+    counts = streaming_quality_counts(spark, land, None, members, f"{scratch}/q").collect()
+    assert len(counts) == 7 and all(r["violations"] == 0 for r in counts)
