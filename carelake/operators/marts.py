@@ -77,30 +77,37 @@ def monthly_from_partials(parts: DataFrame) -> DataFrame:
     ).orderBy("service_month")
 
 
-def _group_costs(claims: DataFrame, key: str) -> DataFrame:
+def _cost_aggs() -> list[Column]:
+    return [
+        F.count("claim_id").alias("_claims"),
+        F.sum("allowed_amount").alias("_allowed"),
+        F.sum("paid_amount").alias("_paid"),
+        F.count("paid_amount").alias("_paid_n"),
+        F.sum("readmitted_30d").alias("_readm"),
+        F.count("readmitted_30d").alias("_readm_n"),
+    ]
+
+
+def costs_from_partials(parts: DataFrame, key: str) -> DataFrame:
+    """Finish a cost-driver mart from per-group sums and counts."""
     return (
-        claims.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
-            F.count("claim_id").alias("claim_count"),
-            F.sum("allowed_amount").alias("_allowed"),
-            F.sum("paid_amount").alias("_paid"),
-            F.count("paid_amount").alias("_paid_n"),
-            F.sum("readmitted_30d").alias("_readm_sum"),
-            F.count("readmitted_30d").alias("_readm_n"),
-        )
+        parts.where(F.col(key).isNotNull())
         .select(
             key,
-            "claim_count",
+            F.col("_claims").cast("bigint").alias("claim_count"),
             F.coalesce(F.col("_allowed"), F.lit(0)).cast("double").alias("total_allowed"),
             F.coalesce(F.col("_paid"), F.lit(0)).cast("double").alias("total_paid"),
             ratio_half_even(F.col("_paid"), F.col("_paid_n")).alias("avg_paid_per_claim"),
-            ratio_half_even(F.col("_readm_sum") * 100, F.col("_readm_n"), num_scale=0).alias("readmission_rate"),
+            ratio_half_even(F.col("_readm") * 100, F.col("_readm_n"), num_scale=0).alias("readmission_rate"),
         )
         .orderBy(F.col("total_paid").desc(), F.col(key).asc())
     )
 
 
+def _group_costs(claims: DataFrame, key: str) -> DataFrame:
+    return costs_from_partials(claims.where(F.col(key).isNotNull()).groupBy(key).agg(*_cost_aggs()), key)
+
+
 def cost_drivers(claims: DataFrame) -> DataFrame:
     """Per diagnosis group: claims, allowed and paid totals, mean paid, readmission %."""
     return _group_costs(claims, "diagnosis_group")
@@ -111,34 +118,28 @@ def procedure_cost_drivers(claims: DataFrame) -> DataFrame:
     return _group_costs(claims, "procedure_group")
 
 
-def provider_performance(claims: DataFrame, min_claims: int = 30, keep_order_keys: bool = False) -> DataFrame:
-    """Per (provider id, name, specialty) with at least ``min_claims`` claims.
+def _provider_aggs() -> list[Column]:
+    return [
+        F.count("claim_id").alias("_claims"),
+        F.sum("paid_amount").alias("_paid"),
+        F.count("paid_amount").alias("_paid_n"),
+        F.sum("length_of_stay").alias("_los"),
+        F.count("length_of_stay").alias("_los_n"),
+        F.sum("readmitted_30d").alias("_readm"),
+        F.count("readmitted_30d").alias("_readm_n"),
+        F.sum("followup_within_7d").alias("_fu"),
+        F.count("followup_within_7d").alias("_fu_n"),
+    ]
 
-    Sorted by the unrounded readmission rate ascending, then the unrounded
-    mean paid descending.  ``keep_order_keys`` keeps those two unrounded
-    values as ``_rate_exact`` and ``_paid_exact`` for top-k views.
-    """
+
+def providers_from_partials(parts: DataFrame, min_claims: int = 30, keep_order_keys: bool = False) -> DataFrame:
+    """Finish the provider mart from per-(id, name, specialty) sums and counts."""
     keys = list(PROVIDER_KEYS)
-    agg = (
-        claims.where(F.col("provider_id").isNotNull() & F.col("provider_name").isNotNull()
-                     & F.col("provider_specialty").isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.count("claim_id").alias("claim_count"),
-            F.sum("paid_amount").alias("_paid"),
-            F.count("paid_amount").alias("_paid_n"),
-            F.sum("length_of_stay").alias("_los"),
-            F.count("length_of_stay").alias("_los_n"),
-            F.sum("readmitted_30d").alias("_readm"),
-            F.count("readmitted_30d").alias("_readm_n"),
-            F.sum("followup_within_7d").alias("_fu"),
-            F.count("followup_within_7d").alias("_fu_n"),
-        )
-        .where(F.col("claim_count") >= min_claims)
-    )
-    out = agg.select(
+    complete = F.col("provider_id").isNotNull() & F.col("provider_name").isNotNull() \
+        & F.col("provider_specialty").isNotNull()
+    out = parts.where(complete & (F.col("_claims") >= min_claims)).select(
         *keys,
-        "claim_count",
+        F.col("_claims").cast("bigint").alias("claim_count"),
         ratio_half_even(F.col("_paid"), F.col("_paid_n")).alias("avg_paid_per_claim"),
         ratio_half_even(F.col("_los"), F.col("_los_n"), num_scale=0).alias("avg_length_of_stay"),
         ratio_half_even(F.col("_readm") * 100, F.col("_readm_n"), num_scale=0).alias("readmission_rate"),
@@ -153,6 +154,19 @@ def provider_performance(claims: DataFrame, min_claims: int = 30, keep_order_key
     return out if keep_order_keys else out.drop("_rate_exact", "_paid_exact")
 
 
+def provider_performance(claims: DataFrame, min_claims: int = 30, keep_order_keys: bool = False) -> DataFrame:
+    """Per (provider id, name, specialty) with at least ``min_claims`` claims.
+
+    Sorted by the unrounded readmission rate ascending, then the unrounded
+    mean paid descending.  ``keep_order_keys`` keeps those two unrounded
+    values as ``_rate_exact`` and ``_paid_exact`` for top-k views.
+    """
+    complete = F.col("provider_id").isNotNull() & F.col("provider_name").isNotNull() \
+        & F.col("provider_specialty").isNotNull()
+    parts = claims.where(complete).groupBy(*PROVIDER_KEYS).agg(*_provider_aggs())
+    return providers_from_partials(parts, min_claims, keep_order_keys)
+
+
 def claims_per_member(claims: DataFrame) -> DataFrame:
     """Per non-null member_id: sums and counts of the rollup measures."""
     return (
@@ -185,7 +199,11 @@ def rollup_measures(parts: DataFrame) -> DataFrame:
 
 def member_rollup(claims: DataFrame, members: DataFrame) -> DataFrame:
     """Per claiming member: claim measures joined to every members row with that id, plus bands."""
-    per_member = rollup_measures(claims_per_member(claims))
+    return rollup_with_members(rollup_measures(claims_per_member(claims)), members)
+
+
+def rollup_with_members(per_member: DataFrame, members: DataFrame) -> DataFrame:
+    """Attach member attributes and bands to per-member claim measures."""
     attrs = members.where(F.col("member_id").isNotNull()).select(
         "member_id",
         "region",
@@ -245,6 +263,46 @@ def cohort_analysis(rollup: DataFrame) -> DataFrame:
     )
 
 
+CLAIM_MART_SETS = ("monthly", "diagnosis", "provider", "member")
+
+
+def claim_mart_partials(claims: DataFrame) -> DataFrame:
+    """Partial sums and counts for the four claim marts from one scan and one shuffle.
+
+    GROUPING SETS over (service month, member), (diagnosis group), (provider
+    id, name, specialty) and (member) computes every mart's per-group sums in
+    a single aggregation; ``_set`` names the grouping of each row.  Rows are
+    expanded per set before the map-side partial aggregation, so the shuffle
+    carries no more than four separate aggregations would, and the table is
+    read once instead of four times.
+    """
+    base = claims.select(
+        service_month(claims).alias("service_month"), "member_id", "diagnosis_group", *PROVIDER_KEYS,
+        "claim_id", "length_of_stay", "readmitted_30d", "paid_amount", "allowed_amount",
+        "followup_within_7d", "prior_ed_visits_6m",
+    )
+    return claims.sparkSession.sql(CLAIM_MART_PARTIALS_SPARK_SQL, base=base)
+
+
+def marts_from_partials(parts: DataFrame, members: DataFrame, min_claims: int = 30) -> dict[str, DataFrame]:
+    """The monthly, cost-driver, provider and member-rollup marts from ``claim_mart_partials``."""
+    def of(name: str) -> DataFrame:
+        return parts.where(F.col("_set") == name)
+
+    monthly = of("monthly").where(F.col("service_month").isNotNull()).groupBy("service_month").agg(
+        F.sum("_claims").alias("_claims"), F.count("member_id").alias("_members"),
+        F.sum("_los").alias("_los_sum"), F.sum("_los_n").alias("_los_n"),
+        F.sum("_readm").alias("_readm_sum"), F.sum("_readm_n").alias("_readm_n"),
+        F.sum("_paid").alias("_paid_sum"))
+    per_member = of("member").where(F.col("member_id").isNotNull())
+    return {
+        "utilization_monthly": monthly_from_partials(monthly),
+        "cost_drivers": costs_from_partials(of("diagnosis"), "diagnosis_group"),
+        "provider_performance": providers_from_partials(of("provider"), min_claims),
+        "member_rollup": rollup_with_members(rollup_measures(per_member), members),
+    }
+
+
 def monthly_cost_by_diagnosis(claims: DataFrame) -> DataFrame:
     """Per (service month, diagnosis group): claims, paid total, readmission %."""
     return (
@@ -269,6 +327,25 @@ def monthly_cost_by_diagnosis(claims: DataFrame) -> DataFrame:
     )
 
 
+CLAIM_MART_PARTIALS_SPARK_SQL = """
+SELECT CASE WHEN grouping(service_month) = 0 THEN 'monthly'
+            WHEN grouping(diagnosis_group) = 0 THEN 'diagnosis'
+            WHEN grouping(provider_id) = 0 THEN 'provider'
+            ELSE 'member' END AS _set,
+       service_month, member_id, diagnosis_group, provider_id, provider_name, provider_specialty,
+       count(claim_id) AS _claims,
+       sum(length_of_stay) AS _los, count(length_of_stay) AS _los_n,
+       sum(readmitted_30d) AS _readm, count(readmitted_30d) AS _readm_n,
+       sum(paid_amount) AS _paid, count(paid_amount) AS _paid_n,
+       sum(allowed_amount) AS _allowed,
+       sum(followup_within_7d) AS _fu, count(followup_within_7d) AS _fu_n,
+       sum(prior_ed_visits_6m) AS _ed, count(prior_ed_visits_6m) AS _ed_n
+FROM {base}
+GROUP BY GROUPING SETS ((service_month, member_id), (diagnosis_group),
+                        (provider_id, provider_name, provider_specialty), (member_id))
+"""
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating the same results over the raw tables, used by the tests.
 

@@ -10,20 +10,23 @@ from carelake.plans.model import train_readmission_model
 from carelake.operators.quality import DATA_QUALITY_REPORT_SQL
 from carelake.plans.quality import QualityGateError, run_quality_report
 from carelake.plans.workspace import workspace
-from carelake.sources.files import read_table, write_csv, write_table
+from carelake.sources.files import MART_NAMES, read_table, write_csv, write_table
 from carelake.sources.tables import conform, load_claims, load_members
 from carelake.sources.schemas import CLAIMS_SCHEMA, MEMBERS_SCHEMA
 
 def build_dashboard_marts(claims: DataFrame, members: DataFrame, out_dir: str) -> DataFrame:
     """Build and write the five marts (Parquet table and header CSV each); one row per mart with its row count.
 
-    The member rollup is written first and read back for the cohort mart,
-    so its join and aggregation run once.
+    Claims are read once: one grouping-sets aggregation produces the partial
+    sums of the four claim marts, written as a working table; each mart is
+    finished from it, and the cohort mart from the written member rollup.
     """
     spark = claims.sparkSession
     claims = conform(claims, CLAIMS_SCHEMA)
     members = conform(members, MEMBERS_SCHEMA)
     out = out_dir.rstrip("/")
+    write_table(marts.claim_mart_partials(claims), f"{out}/_claim_partials")
+    built = marts.marts_from_partials(read_table(spark, f"{out}/_claim_partials"), members)
 
     def write(name: str, df: DataFrame) -> DataFrame:
         # Computed once, kept for both writes; the CSV keeps the mart's row order.
@@ -37,14 +40,9 @@ def build_dashboard_marts(claims: DataFrame, members: DataFrame, out_dir: str) -
 
     counts = []
     written = {}
-    for name, build in (
-        ("utilization_monthly", lambda: marts.utilization_monthly(claims)),
-        ("cost_drivers", lambda: marts.cost_drivers(claims)),
-        ("provider_performance", lambda: marts.provider_performance(claims)),
-        ("member_rollup", lambda: marts.member_rollup(claims, members)),
-        ("cohort_analysis", lambda: marts.cohort_analysis(written["member_rollup"])),
-    ):
-        written[name] = write(name, build())
+    for name in MART_NAMES:
+        df = marts.cohort_analysis(written["member_rollup"]) if name == "cohort_analysis" else built[name]
+        written[name] = write(name, df)
         counts.append((name, written[name].count()))
     return spark.createDataFrame(counts, "mart string, row_count bigint")
 

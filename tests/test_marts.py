@@ -97,3 +97,20 @@ def test_tenure_uses_whole_months(spark):
                                claim_row("C3", "M1", service="2022-12-31")])
     rows = {r["tenure_band"]: r["claims"] for r in marts.member_enrollment_tenure(claims, members).collect()}
     assert rows == {"before enrolment": 1, "0-5": 1, "6-11": 1}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_grouping_set_partials_give_the_same_marts(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    claims, members = load_claims(spark, d), load_members(spark, d)
+    built = marts.marts_from_partials(marts.claim_mart_partials(claims), members)
+    direct = {
+        "utilization_monthly": marts.utilization_monthly(claims),
+        "cost_drivers": marts.cost_drivers(claims),
+        "provider_performance": marts.provider_performance(claims),
+        "member_rollup": marts.member_rollup(claims, members),
+    }
+    for name, df in direct.items():
+        ordered = name != "member_rollup"
+        assert_same_rows(built[name].collect(), df.collect(), ordered=ordered)
+        assert built[name].columns == df.columns
