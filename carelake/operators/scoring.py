@@ -75,7 +75,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     or batch_too_large.  Each body is parsed once, by the parser of its route.
     """
     route, body = F.col("route"), F.col("body")
-    body_is_object = F.rtrim(body).endswith("}") & F.ltrim(body).startswith("{")
+    # JSON allows white space around the document; anything else around the object is an error.
+    stripped = F.btrim(body, F.lit(" \t\r\n"))
+    body_is_object = stripped.startswith("{") & stripped.endswith("}")
     parsed = requests.withColumns({
         "_single": F.when(route == "predict", F.from_json(body, _SINGLE, _JSON_OPTS)),
         "_batch": F.when(route == "predict_batch", F.from_json(body, _BATCH, _JSON_OPTS)),
@@ -83,7 +85,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     })
     single, batch = F.col("_single"), F.col("_batch")
     single_ok = F.col("_object") & single.isNotNull() & single[_CORRUPT].isNull()
-    batch_ok = F.col("_object") & batch.isNotNull() & batch[_CORRUPT].isNull() & batch["records"].isNotNull()
+    # Every element of the records list must be an object; other values fail the parse, null is checked here.
+    batch_ok = (F.col("_object") & batch.isNotNull() & batch[_CORRUPT].isNull() & batch["records"].isNotNull()
+                & F.forall(batch["records"], lambda r: r.isNotNull()))
     single_record = F.array(F.struct(*[single[c].alias(c) for c in FEATURE_COLUMNS]))
     records = F.when(single_ok, single_record).when(batch_ok, batch["records"])
     parsed = parsed.withColumn("records", records).drop("_single", "_batch", "_object")

@@ -112,6 +112,8 @@ def test_edge_bodies(spark):
         ("predict_batch", json.dumps({"records": [GOOD] * 501})),
         ("predict_batch", json.dumps({"records": [GOOD, with_(followup_within_7d=2)]})),
         ("predict", json.dumps([GOOD])),
+        ("predict", "\n\t" + json.dumps(GOOD) + "\n"),
+        ("predict_batch", json.dumps({"records": [GOOD, None]})),
     ]
     df = spark.createDataFrame([(i, None, route, b) for i, (route, b) in enumerate(bodies)],
                                "request_id bigint, received_at timestamp, route string, body string")
@@ -121,9 +123,10 @@ def test_edge_bodies(spark):
     assert got[(0, 0)] == [] and got[(1, 0)] == [] and got[(2, 0)] == [] and got[(5, 0)] == [] and got[(6, 0)] == []
     assert got[(3, 0)] == ["age"] and got[(4, 0)] == ["plan_type"] and got[(7, 0)] == ["admission_type"]
     assert got[(11, 1)] == ["followup_within_7d"]
-    assert reasons == {8: "malformed_body", 9: "empty_batch", 10: "batch_too_large", 12: "malformed_body"}
+    assert reasons == {8: "malformed_body", 9: "empty_batch", 10: "batch_too_large", 12: "malformed_body",
+                       14: "malformed_body"}
     accepted = {r["request_id"] for r in validated_requests(df).where("accepted").collect()}
-    assert accepted == {0, 1, 2, 5, 6}
+    assert accepted == {0, 1, 2, 5, 6, 13}
 
 
 def test_batch_scoring_scores_accepted_requests_once(spark, small_dir, scratch):
