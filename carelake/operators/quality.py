@@ -292,9 +292,14 @@ def members_violation_rows(members: DataFrame) -> DataFrame:
 
 
 def duplicate_claim_ids(claims: DataFrame) -> DataFrame:
-    """Claim ids on two or more rows: copies, and versions (distinct whole rows, null = null)."""
-    versions = claims.where(F.col("claim_id").isNotNull()).groupBy(*CLAIMS_SCHEMA.fieldNames()).agg(
-        F.count(F.lit(1)).alias("_n"))
+    """Claim ids on two or more rows: copies, and versions (distinct whole rows, null = null).
+
+    Repeated ids are found from the ids alone; only their rows are then
+    grouped by all columns, so the full rows of unique claims never shuffle.
+    """
+    repeated = duplicated_ids(claims, "claim_id").select("claim_id")
+    rows = claims.join(repeated, "claim_id", "left_semi")
+    versions = rows.groupBy(*CLAIMS_SCHEMA.fieldNames()).agg(F.count(F.lit(1)).alias("_n"))
     return (versions.groupBy("claim_id")
             .agg(F.sum("_n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("copies") >= 2)
