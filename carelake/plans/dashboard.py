@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.operators import approx, insights, marts, reconciliation, reports
 from carelake.sources.tables import load_claims, load_members
@@ -74,15 +75,23 @@ def approx_paid_percentiles_by_diagnosis(spark: SparkSession, data_dir: str) ->
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid totals of raw claims, the marts and the SQL trend, side by side.
+
+    The raw total and the claim marts come from one grouping-sets pass over
+    the claims (every row falls in exactly one diagnosis group, null
+    included); the SQL trend reads the typed claims as the report does.
+    """
     claims = load_claims(spark, data_dir)
     members = load_members(spark, data_dir)
-    rollup = marts.member_rollup(claims, members)
+    parts = marts.claim_mart_partials(claims)
+    built = marts.marts_from_partials(parts, members)
+    all_rows = parts.where(F.col("_set") == "diagnosis")
     totals = [
-        reconciliation.paid_total(claims, "paid_amount", "claims", 0),
-        reconciliation.paid_total(marts.utilization_monthly(claims), "total_paid", "utilization_monthly", 1),
-        reconciliation.paid_total(marts.cost_drivers(claims), "total_paid", "cost_drivers", 2),
-        reconciliation.paid_total(rollup, "total_paid", "member_rollup", 3),
-        reconciliation.paid_total(marts.cohort_analysis(rollup), "total_cost", "cohort_analysis", 4),
+        reconciliation.paid_total(all_rows, "_paid", "claims", 0),
+        reconciliation.paid_total(built["utilization_monthly"], "total_paid", "utilization_monthly", 1),
+        reconciliation.paid_total(built["cost_drivers"], "total_paid", "cost_drivers", 2),
+        reconciliation.paid_total(built["member_rollup"], "total_paid", "member_rollup", 3),
+        reconciliation.paid_total(marts.cohort_analysis(built["member_rollup"]), "total_cost", "cohort_analysis", 4),
         reconciliation.paid_total(reports.sql_monthly_trend(claims), "total_paid_amount", "sql_monthly_trend", 5),
     ]
     return reconciliation.mart_reconciliation(totals)
