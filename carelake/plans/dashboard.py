@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import approx, insights, marts, reconciliation, reports
+from carelake.plans.workspace import workspace
+from carelake.sources.files import read_table, write_table
 from carelake.sources.tables import load_claims, load_members
 
 
@@ -79,11 +81,16 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The raw total and the claim marts come from one grouping-sets pass over
     the claims (every row falls in exactly one diagnosis group, null
-    included); the SQL trend reads the typed claims as the report does.
+    included), kept as a working table; the SQL trend reads the typed claims
+    as the report does.
     """
     claims = load_claims(spark, data_dir)
     members = load_members(spark, data_dir)
-    parts = marts.claim_mart_partials(claims)
+    # Written once: each total below prunes the partials differently, which would
+    # otherwise plan one grouping-sets aggregation (and claims scan) per total.
+    partials_path = workspace(spark, data_dir, "reconciliation", "claim_partials")
+    write_table(marts.claim_mart_partials(claims), partials_path)
+    parts = read_table(spark, partials_path)
     built = marts.marts_from_partials(parts, members)
     all_rows = parts.where(F.col("_set") == "diagnosis")
     totals = [
