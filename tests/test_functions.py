@@ -51,3 +51,28 @@ def test_risk_bucket_edges(spark):
     df = spark.createDataFrame([(i, p) for i, p in enumerate(probs)], "i int, p double")
     rows = df.orderBy("i").select(F.bround("p", 4), risk_bucket(F.col("p"))).collect()
     assert [tuple(r) for r in rows] == [(0.3, "low"), (0.3, "medium"), (0.6, "medium"), (0.6, "high")]
+
+
+def test_rounding_matches_decimal_arithmetic(spark):
+    # Made-up sums and row counts; a third are built to land exactly on a half cent.
+    import decimal
+    import random
+    rng = random.Random(20)
+    rows = []
+    for i in range(3000):
+        den = rng.choice([1, 2, 3, 4, 7, 8, 16, 40, 200, 999, 12345])
+        num = rng.randint(-10**7, 10**7)
+        if i % 3 == 0:
+            num = den * rng.randint(-5000, 5000) + den // 2 if den % 2 == 0 else num  # lands on a half cent
+        rows.append((i, decimal.Decimal(num) / 100, den))
+    df = spark.createDataFrame(rows, "i int, s decimal(22,2), n bigint")
+    got = {r[0]: (r[1], r[2]) for r in df.select("i", ratio_half_even(F.col("s"), F.col("n")),
+                                                  ratio_half_up(F.col("s"), F.col("n"))).collect()}
+    q = decimal.Decimal("0.01")
+    for i, s, n in rows:
+        with decimal.localcontext() as ctx:
+            ctx.prec = 60
+            exact = decimal.Decimal(s) / decimal.Decimal(n)
+            even = float(exact.quantize(q, rounding=decimal.ROUND_HALF_EVEN))
+            up = float(exact.quantize(q, rounding=decimal.ROUND_HALF_UP))
+        assert got[i] == (even, up), (s, n)
