@@ -145,3 +145,23 @@ def test_report_passes_on_clean_tables(spark, scratch):
     members, claims = clean_tables(spark)
     rows = run_quality_report(members, claims, os.path.join(scratch, "r.json"), fail_on_error=True).collect()
     assert len(rows) == 10 and all(r["passed"] for r in rows)
+
+
+def test_schema_constraints_count_characters_and_strict_dates(spark):
+    members, claims = clean_tables(spark)
+    # Made-up rows: a 120-character non-ASCII name (fits), 121 characters with a trailing space (too long),
+    # and date text that is not a valid yyyy-MM-dd date.
+    extra = claims_df(spark, [
+        claim_row("C1", name="é" * 120),
+        claim_row("C2", name="P" * 120 + " "),
+        claim_row("C3", service="2024-1-5", discharge="2024-02-30"),
+        claim_row("C4", service=None, discharge="13/01/2024"),
+    ])
+    rows = {(r["table_name"], r["column_name"]): r for r in
+            quality.schema_constraints(members, claims.unionByName(extra)).collect()}
+    assert len(rows) == 14
+    assert rows[("claims", "provider_name")]["violations"] == 1
+    assert rows[("claims", "service_date")]["violations"] == 1  # the null is not counted here
+    assert rows[("claims", "discharge_date")]["violations"] == 2
+    assert rows[("claims", "discharge_date")]["max_length"] is None
+    assert not rows[("claims", "provider_name")]["passed"] and rows[("members", "region")]["passed"]
