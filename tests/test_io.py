@@ -8,7 +8,7 @@ from carelake.operators import marts
 from carelake.plans.loading import embedded_database_url, export_to_warehouse, load_typed_tables
 from carelake.plans.runs import build_dashboard_marts
 from carelake.sources.jdbc import read_back
-from carelake.sources.tables import load_claims, load_members, read_claims, typed_claims
+from carelake.sources.tables import load_claims, load_members, read_claims, read_members, typed_claims
 from tests.helpers import assert_same_rows, duck
 
 
@@ -116,3 +116,18 @@ def test_job_runner_writes_a_result(spark, small_dir, scratch):
     back = spark.read.option("header", True).csv(f"{scratch}/out")
     assert back.columns[0] == "diagnosis_group"
     assert back.count() == marts.cost_drivers(load_claims(spark, small_dir)).count()
+
+
+def test_csv_missing_tokens_become_nulls(spark, scratch):
+    # Made-up CSV export with the usual missing-value spellings and an unreadable number.
+    path = f"{scratch}/members.csv"
+    with open(path, "w") as f:
+        f.write("member_id,age,gender,region,plan_type,chronic_conditions_count,risk_score_baseline,enrollment_date\n")
+        f.write("M1,45,F,West,Gold,1,0.2,2022-01-01\n")
+        f.write("M2,NA,N/A,NULL,,abc,0.3,not a date\n")
+    rows = {r["member_id"]: r for r in read_members(spark, path, fmt="csv").collect()}
+    assert rows["M1"]["age"] == 45 and str(rows["M1"]["enrollment_date"]) == "2022-01-01"
+    m2 = rows["M2"]
+    assert (m2["age"], m2["gender"], m2["region"], m2["plan_type"]) == (None, None, None, None)
+    assert m2["chronic_conditions_count"] is None and m2["enrollment_date"] is None
+    assert float(m2["risk_score_baseline"]) == 0.3
