@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import licenses, privacy, secrets, spans, urls
+from carelake.llm import licenses, packing, privacy, secrets, spans, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +55,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by known format, and all spans with the random-looking strings."""
     return _span_report(secrets.scan(_table(spark, data_dir, "documents").select("doc_id", "text")), ("assign", "access", "hex"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's pieces in sequences of 1024 tokens; the tokenizer lies in the folder TOKENIZER_DIR."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = packing.tokenised(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.packed(digests, ["doc_id", "piece"])

@@ -111,28 +111,33 @@ def _lengths(texts: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def split_words(texts: pa.Array, kind: WordClass) -> Words:
-    """Words of each text; a null text has none."""
-    lengths = _lengths(texts)
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts one after another, and where each text begins (and the last one ends)."""
+    edges = np.concatenate([[0], np.cumsum(_lengths(texts))])
     texts = texts.cast(pa.large_string()).fill_null("")
-    edges = np.concatenate([[0], np.cumsum(lengths)])
-    total = int(edges[-1])
-    if not total:
-        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+    if not edges[-1]:
+        return np.empty(0, np.uint8), edges
     skipped = int(np.frombuffer(texts.buffers()[1], np.int64, 1, texts.offset * 8)[0])
-    data = np.frombuffer(texts.buffers()[2], np.uint8, total, skipped)
+    return np.frombuffer(texts.buffers()[2], np.uint8, int(edges[-1]), skipped), edges
+
+
+def run_hashes(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash of each run of byte values, the runs lying one after another."""
+    if not len(sizes):
+        return np.empty(0, np.uint64)
+    offsets = np.cumsum(sizes) - sizes
+    place = np.arange(len(values)) - np.repeat(offsets, sizes)
+    weights = _draws(1 << 40, int(sizes.max())) | np.uint64(1)
+    return mix(np.add.reduceat(values * weights[place], offsets) + sizes.astype(np.uint64))
+
+
+def split_words(texts: pa.Array, kind: WordClass) -> Words:
+    """Words of each text; a null text has none."""
+    data, edges = text_bytes(texts)
     member = kind.member[data]
-    breaks = np.zeros(total + 1, bool)
+    breaks = np.zeros(len(data) + 1, bool)
     breaks[edges] = True
-    before = np.concatenate([[False], member[:-1]]) & ~breaks[:-1]
-    after = np.concatenate([member[1:], [False]]) & ~breaks[1:]
+    before = np.concatenate([[False], member])[:-1] & ~breaks[:-1]
+    after = np.concatenate([member, [False]])[1:] & ~breaks[1:]
     starts, ends = np.flatnonzero(member & ~before), np.flatnonzero(member & ~after) + 1
-    first = np.searchsorted(starts, edges)
-    if not len(starts):
-        return Words(np.empty(0, np.uint64), first)
-    sizes = ends - starts
-    offsets = np.cumsum(sizes) - sizes
-    place = np.arange(int(sizes.sum())) - np.repeat(offsets, sizes)
-    weights = _draws(1 << 40, int(sizes.max())) | np.uint64(1)
-    sums = np.add.reduceat(kind.value[data[member]] * weights[place], offsets)
-    return Words(mix(sums + sizes.astype(np.uint64)), first)
+    return Words(run_hashes(kind.value[data[member]], ends - starts), np.searchsorted(starts, edges))
