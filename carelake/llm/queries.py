@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import licenses, packing, privacy, secrets, spans, urls
+from carelake.llm import contamination, licenses, packing, privacy, quality, secrets, spans, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.tokenised(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.packed(digests, ["doc_id", "piece"])
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the documents is never trained on."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.train(documents, _table(spark, data_dir, "labels"))
+    score = quality.scored(documents, model)
+    return score.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and items that every document shares with the benchmark."""
+    found = contamination.scan(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), contamination.contaminated().alias("contaminated"),
+    )
