@@ -10,8 +10,8 @@ from carelake.llm.working import shuffle_partitions
 
 
 def bucket_bits(spark: SparkSession) -> int:
-    """Enough buckets that each shuffle partition gets several; their size falls as partitions are added."""
-    return (4 * shuffle_partitions(spark)).bit_length()
+    """About one or two buckets for each shuffle partition; their size falls as partitions are added."""
+    return max(1, shuffle_partitions(spark).bit_length())
 
 
 def cuts(sorted_hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
