@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import contamination, licenses, packing, privacy, quality, secrets, spans, substrings, urls
+from carelake.llm import contamination, licenses, packing, privacy, quality, secrets, similarity, spans, substrings, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +86,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the 13-word windows that a document with a smaller id holds."""
     cleaned = substrings.without_repeats(_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word sequences agree to nine tenths."""
+    return similarity.near_duplicates(_table(spark, data_dir, "documents"), words=3, percent=90)
