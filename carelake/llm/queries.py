@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import contamination, licenses, packing, privacy, quality, secrets, similarity, spans, substrings, urls
+from carelake.llm import contamination, licenses, packing, privacy, quality, secrets, similarity, spans, substrings, urls, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -91,3 +91,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word sequences agree to nine tenths."""
     return similarity.near_duplicates(_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all embeddings at a cosine of 0.9 or more; one vector of each group is kept."""
+    found = vectors.linked_vectors(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -11,6 +11,7 @@ other pairs are compared.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from carelake.llm.working import stored
 #: Words in an n-gram and the least similarity, in percent.
 WORDS, PERCENT = 5, 80
 
-#: Fragments of the global order.
-FRAGMENTS = 8
+#: Fragments of the global order in which overlaps are counted, and 64-bit words of finer ones in which only odd counts are marked.
+FRAGMENTS, FINE = 8, 16
 #: Cells of the table that tells how common n-grams are, and of the one that tells candidate sets, as powers of two.
 _CELLS, _WANTED = 22, 24
 #: N-grams in fewer texts than this count as rare.
@@ -220,13 +221,22 @@ def _compared(documents: DataFrame, pairs: DataFrame, words: int, percent: int,
     return summed.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
-def _still_open(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups in lists whose members the first comparison left apart."""
+def _still_open(lists: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups in lists whose members the first comparison left apart.
+
+    Where one set has an odd and the other an even number of n-grams in a fine
+    fragment, they differ there by one at least; pairs that differ too often to
+    reach the similarity are left out.
+    """
     placed = lists.join(groups, F.col("key") == F.col("node"), "left").select("list", "key", "size", F.coalesce("component", "key").alias("group"))
     apart = placed.groupBy("list").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("list")
-    open_lists = stored(placed.join(apart, "list"))
-    other = open_lists.select("list", F.col("key").alias("b"), F.col("size").alias("size_b"), F.col("group").alias("group_b"))
-    close = 100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")
+    odd = [F.col("odd")[i].alias(f"n{i}") for i in range(FINE)]
+    open_lists = stored(placed.join(apart, "list").join(sets.dropDuplicates(["_set"]).select(F.col("_set").alias("key"), *odd), "key"))
+    other = open_lists.select(
+        "list", F.col("key").alias("b"), F.col("size").alias("size_b"), F.col("group").alias("group_b"), *[F.col(f"n{i}").alias(f"m{i}") for i in range(FINE)]
+    )
+    apart_by = reduce(lambda x, y: x + y, [F.bit_count(F.col(f"n{i}").bitwiseXOR(F.col(f"m{i}"))) for i in range(FINE)])
+    close = (100 + percent) * apart_by <= (100 - percent) * (F.col("size") + F.col("size_b"))
     return open_lists.join(other, "list").where((F.col("key") < F.col("b")) & (F.col("group") != F.col("group_b")) & close).select(F.col("key").alias("a"), "b").distinct()
 
 
@@ -243,17 +253,22 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, hashes, first in gram_sets(batch.column(1), words):
-                yield pa.record_batch([batch.column(0).slice(a, b - a), pa.array(np.diff(first)), pa.array(_set_keys(hashes, first))], ["_key", "n_shingles", "_set"])
+                cell = np.repeat(np.arange(b - a), np.diff(first)) * (64 * FINE) + (hashes % np.uint64(64 * FINE)).astype(np.int64)
+                odd = np.packbits((np.bincount(cell, minlength=(b - a) * 64 * FINE) & 1).astype(bool)).view(np.int64)
+                odd = pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * FINE), pa.array(odd))
+                yield pa.record_batch(
+                    [batch.column(0).slice(a, b - a), pa.array(np.diff(first)), pa.array(_set_keys(hashes, first)), odd], ["_key", "n_shingles", "_set", "odd"]
+                )
 
     kind = source.schema["_key"].dataType.simpleString()
-    described = stored(source.mapInArrow(describe, f"_key {kind}, n_shingles long, _set long"))
+    described = stored(source.mapInArrow(describe, f"_key {kind}, n_shingles long, _set long, odd array<long>"))
     common = documents.sparkSession.sparkContext.broadcast(commonness(documents, words, text))
     sent = _candidates(documents, words, percent, text, common)
     found = stored(sent.groupBy("bucket").applyInArrow(_pair_up(percent), "list long, a long, b long, pair boolean"))
     links = stored(_compared(documents, found.where("pair").select("a", "b").distinct(), words, percent, text))
     groups = connected(links)
     lists = found.where("not pair").select("list", F.col("a").alias("key"), F.col("b").alias("size"))
-    rest = stored(_still_open(lists, groups, percent))
+    rest = stored(_still_open(lists, groups, described.select("_set", "odd"), percent))
     if not rest.isEmpty():
         groups = connected(links.union(_compared(documents, rest, words, percent, text)))
     placed = described.join(groups, F.col("_set") == F.col("node"), "left").withColumn("_group", F.coalesce("component", "_set"))
