@@ -16,7 +16,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.buckets import binary_parts, bucket_bits, cuts, distinct_runs, joined
@@ -221,23 +221,31 @@ def _compared(documents: DataFrame, pairs: DataFrame, words: int, percent: int,
     return summed.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
-def _still_open(lists: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups in lists whose members the first comparison left apart.
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set keys that may be similar enough.
 
     Where one set has an odd and the other an even number of n-grams in a fine
     fragment, they differ there by one at least; pairs that differ too often to
     reach the similarity are left out.
     """
+    one = sets.select(F.col("_set").alias("a"), F.col("n_shingles").alias("size_a"), F.col("odd").alias("odd_a"))
+    other = sets.select(F.col("_set").alias("b"), F.col("n_shingles").alias("size_b"), F.col("odd").alias("odd_b"))
+    return pairs.join(one, "a").join(other, "b").where(_near_enough("size_a", "odd_a", "size_b", "odd_b", percent)).select("a", "b")
+
+
+def _near_enough(size: str, odd: str, other_size: str, other_odd: str, percent: int) -> Column:
+    apart = reduce(lambda x, y: x + y, [F.bit_count(F.col(odd)[i].bitwiseXOR(F.col(other_odd)[i])) for i in range(FINE)])
+    return (100 + percent) * apart <= (100 - percent) * (F.col(size) + F.col(other_size))
+
+
+def _still_open(lists: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Possible pairs of different groups in lists whose members the first comparison left apart."""
     placed = lists.join(groups, F.col("key") == F.col("node"), "left").select("list", "key", "size", F.coalesce("component", "key").alias("group"))
     apart = placed.groupBy("list").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("list")
-    odd = [F.col("odd")[i].alias(f"n{i}") for i in range(FINE)]
-    open_lists = stored(placed.join(apart, "list").join(sets.dropDuplicates(["_set"]).select(F.col("_set").alias("key"), *odd), "key"))
-    other = open_lists.select(
-        "list", F.col("key").alias("b"), F.col("size").alias("size_b"), F.col("group").alias("group_b"), *[F.col(f"n{i}").alias(f"m{i}") for i in range(FINE)]
-    )
-    apart_by = reduce(lambda x, y: x + y, [F.bit_count(F.col(f"n{i}").bitwiseXOR(F.col(f"m{i}"))) for i in range(FINE)])
-    close = (100 + percent) * apart_by <= (100 - percent) * (F.col("size") + F.col("size_b"))
-    return open_lists.join(other, "list").where((F.col("key") < F.col("b")) & (F.col("group") != F.col("group_b")) & close).select(F.col("key").alias("a"), "b").distinct()
+    open_lists = stored(placed.join(apart, "list").join(sets.select(F.col("_set").alias("key"), "odd"), "key"))
+    other = open_lists.select("list", *[F.col(c).alias(f"{c}_b") for c in ("key", "size", "group", "odd")])
+    close = _near_enough("size", "odd", "size_b", "odd_b", percent)
+    return open_lists.join(other, (open_lists["list"] == other["list"]) & (F.col("key") < F.col("key_b")) & (F.col("group") != F.col("group_b")) & close).select(F.col("key").alias("a"), F.col("key_b").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -265,10 +273,12 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     common = documents.sparkSession.sparkContext.broadcast(commonness(documents, words, text))
     sent = _candidates(documents, words, percent, text, common)
     found = stored(sent.groupBy("bucket").applyInArrow(_pair_up(percent), "list long, a long, b long, pair boolean"))
-    links = stored(_compared(documents, found.where("pair").select("a", "b").distinct(), words, percent, text))
+    sets = stored(described.where("_set <> 0").dropDuplicates(["_set"]).select("_set", "n_shingles", "odd"))
+    pairs = stored(_possible(found.where("pair").select("a", "b").distinct(), sets, percent))
+    links = stored(_compared(documents, pairs, words, percent, text))
     groups = connected(links)
     lists = found.where("not pair").select("list", F.col("a").alias("key"), F.col("b").alias("size"))
-    rest = stored(_still_open(lists, groups, described.select("_set", "odd"), percent))
+    rest = stored(_still_open(lists, groups, sets, percent))
     if not rest.isEmpty():
         groups = connected(links.union(_compared(documents, rest, words, percent, text)))
     placed = described.join(groups, F.col("_set") == F.col("node"), "left").withColumn("_group", F.coalesce("component", "_set"))
