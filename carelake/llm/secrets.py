@@ -58,13 +58,15 @@ def _tail(z: Column) -> Column:
     return F.least(F.lit(1.0), F.exp(-0.717 * a - 0.416 * a * a))
 
 
+def _places(value: Column, alphabet: Column) -> Column:
+    return F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.position(c, alphabet) - 1)
+
+
 def decoded(value: Column) -> Column:
     """Each character's place in the alphabet of the narrowest of `ENCODINGS` that holds the string."""
     coded = F.lit(None).cast("struct<size: int, codes: array<int>>")
     for _, fits, alphabet in reversed(ENCODINGS):
-        codes = F.transform(
-            F.filter(F.split(value, ""), lambda c: c != ""), lambda c, alphabet=alphabet: F.position(c, F.lit(alphabet)) - 1
-        )
+        codes = _places(value, F.lit(alphabet))
         coded = F.when(value.rlike(fits), F.struct(F.lit(len(alphabet)).alias("size"), codes.alias("codes"))).otherwise(coded)
     return coded
 
