@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,15 +24,8 @@ FRAME_TYPES = {
     "plan_type": "string",
 }
 
-# The split ranks rows only inside one hash bucket per label.  About sqrt(n)
-# buckets keep both the per-bucket offsets and that boundary bucket near
-# sqrt(n) rows: ~1,000 rows at 1e6 rows, ~1e6 at 1e12.
-_MIN_BUCKET_BITS, _MAX_BUCKET_BITS = 8, 22
-
-
-def bucket_bits(n_rows: int) -> int:
-    wanted = math.ceil(math.log2(max(n_rows, 1)) / 2)
-    return max(_MIN_BUCKET_BITS, min(_MAX_BUCKET_BITS, wanted))
+# The split ranks rows only inside one hash bucket per label, of this many (as a power of two).
+_BUCKET_BITS = 14
 
 
 def readmission_training_frame(claims: DataFrame, members: DataFrame, keep=()) -> DataFrame:
@@ -60,13 +52,18 @@ def _row_hash(seed: int) -> F.Column:
 
 def test_quotas(frame: DataFrame, test_size: float = 0.2, label: str = LABEL) -> DataFrame:
     """Per label: rows n_c and test quota (floor of t*n_c/n plus largest-remainder top-up)."""
-    counts = frame.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
+    return quotas_from_counts(frame.groupBy(label).agg(F.count(F.lit(1)).alias("n_c")), test_size, label)
+
+
+def quotas_from_counts(counts: DataFrame, test_size: float = 0.2, label: str = LABEL) -> DataFrame:
+    """The quotas for labels that have ``n_c`` rows each."""
     everything = Window.partitionBy()
     # ``counts`` has one row per label value, so these windows see a handful of rows.
     with_n = counts.withColumn("n", F.sum("n_c").over(everything)).withColumn(
         "t", F.ceil(F.col("n").cast("decimal(20,0)") * F.lit(test_size).cast("decimal(10,6)")).cast("bigint"))
-    base = with_n.withColumn("q", F.floor(F.col("t") * F.col("n_c") / F.col("n")).cast("bigint")) \
-                 .withColumn("rem", F.pmod(F.col("t") * F.col("n_c"), F.col("n")))
+    # The product passes 64 bits from a few billion rows on.
+    with_n = with_n.withColumn("_product", F.expr("cast(t as decimal(19,0)) * cast(n_c as decimal(19,0))"))
+    base = with_n.withColumn("q", F.expr("_product div n")).withColumn("rem", F.expr("_product % n"))
     short = F.col("t") - F.sum("q").over(everything)
     ranked = base.withColumn("_r", F.row_number().over(Window.orderBy(F.col("rem").desc(), F.col(label).asc())))
     return ranked.select(label, "n_c", (F.col("q") + (F.col("_r") <= short).cast("bigint")).alias("quota"))
@@ -76,8 +73,7 @@ def test_quotas(frame: DataFrame, test_size: float = 0.2, label: str = LABEL) ->
 _COPY_CHUNK = 1_000_000
 
 
-def stratified_split(frame: DataFrame, test_size: float = 0.2, seed: int = 42, label: str = LABEL,
-                     n_rows: int | None = None) -> DataFrame:
+def stratified_split(frame: DataFrame, test_size: float = 0.2, seed: int = 42, label: str = LABEL) -> DataFrame:
     """Adds ``is_test``: exactly ceil(test_size*n) test rows, shared among labels by quota.
 
     Rows are ordered within a label by a hash of their content, so the same
@@ -87,14 +83,10 @@ def stratified_split(frame: DataFrame, test_size: float = 0.2, seed: int = 42, l
     rows are first collapsed with their count, the distinct rows are ranked,
     and each distinct row's copies are regenerated in chunks spread over
     tasks, so even a group of copies holding a large share of the table never
-    lands in one task.  ``n_rows`` (the frame's row count, counted when not
-    given) sets the number of buckets; it does not change the split.
+    lands in one task.
     """
-    if n_rows is None:
-        n_rows = frame.count()
     cols = frame.columns
-    shift = 64 - bucket_bits(n_rows)
-    hashed = frame.withColumn("_h", _row_hash(seed)).withColumn("_b", F.shiftright("_h", shift))
+    hashed = frame.withColumn("_h", _row_hash(seed)).withColumn("_b", F.shiftright("_h", 64 - _BUCKET_BITS))
     quotas = test_quotas(frame, test_size, label)
     per_bucket = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_bn"))
     w = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -73,7 +73,7 @@ def score_summary(scored: DataFrame, group_cols=(), prob: str = "_p", label: str
         F.sum(F.when(~flagged, F.col("_neg")).otherwise(0)).alias("tn"),
     )
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                 F.col("_num") / (F.col("positives") * F.col("negatives")))
+                 F.col("_num") / (F.col("positives").cast("double") * F.col("negatives").cast("double")))
     return out.select(*g, auc.alias("roc_auc"), "rows", "positives", "negatives", "probability_sum",
                       "tp", "fp", "fn", "tn")
 

@@ -13,14 +13,14 @@ n / (2 n_c) the total weight is n.
 
 from __future__ import annotations
 
-import math
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.levels import CATEGORICAL_FEATURES, FEATURE_COLUMNS, LABEL, MODEL_VERSION, NUMERIC_FEATURES
@@ -74,12 +74,6 @@ def build_pipeline(train: DataFrame, reg_param: float, max_iter: int = 2000, tol
     return Pipeline(stages=[standardiser(train), indexer, encoder, assembler, lr])
 
 
-# Rows per partition of the optimiser's input.  Each L-BFGS step is one Spark job over
-# every partition, so small inputs are merged into few partitions (no shuffle) and
-# large ones keep at most one partition per core slot.
-ROWS_PER_PARTITION = 200_000
-
-
 def fit_readmission_model(train: DataFrame, max_iter: int = 2000, tol: float = 1e-10) -> PipelineModel:
     """Fit the pipeline on training rows (13 features and the label).
 
@@ -89,9 +83,6 @@ def fit_readmission_model(train: DataFrame, max_iter: int = 2000, tol: float = 1
     weights, n = class_weights(train)
     if n == 0:
         raise ValueError("no training rows")
-    parts = max(1, min(train.sparkSession.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_PARTITION)))
-    if train.rdd.getNumPartitions() > parts:
-        train = train.coalesce(parts)
     weighted = with_weights(train.select(*FEATURE_COLUMNS, LABEL), weights)
     # Balanced weights sum to n, so the sum-of-losses objective maps to regParam = 1 / n.
     return build_pipeline(weighted, reg_param=1.0 / n, max_iter=max_iter, tol=tol).fit(weighted)
@@ -154,6 +145,17 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+def _exists(path: str) -> bool:
+    """Whether a saved pipeline's folder is there; a damaged one counts."""
+    try:
+        SparkSession.active().read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return False
+        raise
+    return True
+
+
 def load_model(path: str | None = None) -> PipelineModel:
     """Load a saved pipeline from ``path`` (or the MODEL_PATH environment variable).
 
@@ -162,7 +164,6 @@ def load_model(path: str | None = None) -> PipelineModel:
     path = path or os.environ.get("MODEL_PATH")
     if not path:
         raise FileNotFoundError("no model path given and MODEL_PATH is not set")
-    try:
-        return PipelineModel.load(path)
-    except Exception as exc:  # Spark raises several error types for a missing path
-        raise FileNotFoundError(f"Readmission model not found at {path}; run the training job first") from exc
+    if not _exists(path):
+        raise FileNotFoundError(f"Model not found at {path}; run the training job first")
+    return PipelineModel.load(path)

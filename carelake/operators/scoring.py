@@ -35,13 +35,21 @@ NUMBER_BOUNDS = {
 
 _RECORD = T.StructType([T.StructField(c, T.StringType()) for c in FEATURE_COLUMNS])
 _CORRUPT = "_corrupt_record"
-_SINGLE = T.StructType(_RECORD.fields + [T.StructField(_CORRUPT, T.StringType())])
-_BATCH = T.StructType([T.StructField("records", T.ArrayType(_RECORD)), T.StructField(_CORRUPT, T.StringType())])
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+
+
+def _alone(body: T.StructType) -> T.StructType:
+    """A list that must hold the body and nothing else: text after the body's end then fails to parse."""
+    return T.StructType([T.StructField("bodies", T.ArrayType(body)), T.StructField(_CORRUPT, T.StringType())])
+
+
+_SINGLE, _BATCH = _alone(_RECORD), _alone(T.StructType([T.StructField("records", T.ArrayType(_RECORD))]))
+_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+              "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _number(text: Column) -> Column:
-    d = text.try_cast("double")
+    d = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
     return F.when(~F.isnan(d), d)
 
 
@@ -78,15 +86,17 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     # JSON allows white space around the document; anything else around the object is an error.
     stripped = F.btrim(body, F.lit(" \t\r\n"))
     body_is_object = stripped.startswith("{") & stripped.endswith("}")
+    wrapped = F.concat(F.lit('{"bodies":['), body, F.lit("]}"))
     parsed = requests.withColumns({
-        "_single": F.when(route == "predict", F.from_json(body, _SINGLE, _JSON_OPTS)),
-        "_batch": F.when(route == "predict_batch", F.from_json(body, _BATCH, _JSON_OPTS)),
+        "_single": F.when(route == "predict", F.from_json(wrapped, _SINGLE, _JSON_OPTS)),
+        "_batch": F.when(route == "predict_batch", F.from_json(wrapped, _BATCH, _JSON_OPTS)),
         "_object": body_is_object,
     })
-    single, batch = F.col("_single"), F.col("_batch")
-    single_ok = F.col("_object") & single.isNotNull() & single[_CORRUPT].isNull()
+    single, batch = F.get("_single.bodies", F.lit(0)), F.get("_batch.bodies", F.lit(0))
+    sole = lambda parse: F.col("_object") & F.col(f"{parse}.{_CORRUPT}").isNull() & (F.size(f"{parse}.bodies") == 1)
+    single_ok = sole("_single") & single.isNotNull()
     # Every element of the records list must be an object; other values fail the parse, null is checked here.
-    batch_ok = (F.col("_object") & batch.isNotNull() & batch[_CORRUPT].isNull() & batch["records"].isNotNull()
+    batch_ok = (sole("_batch") & batch.isNotNull() & batch["records"].isNotNull()
                 & F.forall(batch["records"], lambda r: r.isNotNull()))
     single_record = F.array(F.struct(*[single[c].alias(c) for c in FEATURE_COLUMNS]))
     records = F.when(single_ok, single_record).when(batch_ok, batch["records"])

@@ -32,8 +32,8 @@ def train_readmission_model(claims: DataFrame, members: DataFrame, model_dir: st
     precision, recall, F1 and the feature names.
     """
     frame = features.readmission_training_frame(claims, members).persist(StorageLevel.MEMORY_AND_DISK)
-    n_rows = frame.count()
-    split = features.stratified_split(frame, test_size=test_size, seed=seed, n_rows=n_rows) \
+    frame.count()
+    split = features.stratified_split(frame, test_size=test_size, seed=seed) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = split.where(~F.col("is_test"))

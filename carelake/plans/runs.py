@@ -33,7 +33,7 @@ def build_dashboard_marts(claims: DataFrame, members: DataFrame, out_dir: str) -
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_table(df, f"{out}/{name}")
-            write_csv(df, f"{out}/csv/{name}")
+            write_csv(df, f"{out}/csv/{name}", single_file=name != "member_rollup")
         finally:
             df.unpersist()
         return read_table(spark, f"{out}/{name}")

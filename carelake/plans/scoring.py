@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import model as M
 from carelake.operators import scoring
-from carelake.plans.model import model_path, trained_model
+from carelake.plans.model import trained_model
 from carelake.plans.workspace import workspace
 from carelake.sources.files import read_table, write_table
 from carelake.sources.tables import load_score_requests
@@ -25,7 +26,7 @@ def score_validated(model, validated: DataFrame) -> DataFrame:
     return M.score(model, records, keep=["request_id", "record_index"]).select(*SCORED_COLUMNS)
 
 
-def batch_score_requests(requests: DataFrame, model_dir: str, predictions_path: str,
+def batch_score_requests(requests: DataFrame, model: PipelineModel | str, predictions_path: str,
                          quarantine_path: str, on_invalid: str = "quarantine") -> DataFrame:
     """Validate logged requests, quarantine rejected ones, score the rest, write predictions.
 
@@ -35,7 +36,7 @@ def batch_score_requests(requests: DataFrame, model_dir: str, predictions_path:
     """
     if on_invalid not in ("quarantine", "fail"):
         raise ValueError("on_invalid must be 'quarantine' or 'fail'")
-    model = M.load_model(model_dir)
+    model = M.load_model(model) if isinstance(model, str) else model
     validated = validated_requests(requests)
     write_table(scoring.rejection_reasons(validated), quarantine_path)
     if on_invalid == "fail":
@@ -55,10 +56,10 @@ def request_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    trained_model(spark, data_dir)  # trains once if this data folder has no saved model yet
+    model = trained_model(spark, data_dir)  # trains once if this data folder has no saved model yet
     return batch_score_requests(
         load_score_requests(spark, data_dir),
-        model_path(spark, data_dir),
+        model,
         workspace(spark, data_dir, "scoring", "batch_predictions"),
         workspace(spark, data_dir, "scoring", "batch_quarantine"),
     )

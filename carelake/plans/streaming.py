@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans.model import model_path, trained_model
+from carelake.plans.model import trained_model
 from carelake.plans.workspace import workspace
 from carelake.sources.tables import load_members
 from carelake.streaming import quality, rollup, scoring, utilization
@@ -27,7 +27,7 @@ def incremental_member_rollup_merge(spark: SparkSession, data_dir: str) -> DataF
 
 
 def streaming_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    trained_model(spark, data_dir)  # trains once if this data folder has no saved model yet
+    model = trained_model(spark, data_dir)  # trains once if this data folder has no saved model yet
     return scoring.streaming_risk_scoring(
-        spark, data_dir, "score_requests.parquet", model_path(spark, data_dir),
+        spark, data_dir, "score_requests.parquet", model,
         workspace(spark, data_dir, "streams", "risk_scoring"))

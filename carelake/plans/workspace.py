@@ -11,7 +11,7 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs.
 
     ``spark.checkpoint.dir`` when the cluster names one, else the context's
-    checkpoint directory, else a folder inside the session's SQL warehouse.
+    checkpoint directory; without either, an error that asks for one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -20,16 +20,13 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = f"{warehouse.rstrip('/')}/_carelake_work"
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return root.rstrip("/")
 
 
 # Version of the folder layout (stream state, deltas, models).  It is part of every path,
 # so a release that changes the layout never resumes from state in the old one.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 
 
 def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:

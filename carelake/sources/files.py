@@ -21,9 +21,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a header CSV export; small marts are written as a single file."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+    """Replace a header CSV export, as a single file for marts of bounded size."""
+    (df.coalesce(1) if single_file else df).write.mode("overwrite").option("header", True).csv(path)
 
 
 def write_json_document(df: DataFrame, path: str) -> None:

@@ -15,7 +15,7 @@ from carelake.sources.schemas import (
 )
 
 # Text that CSV exports use for a missing value.
-MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
+MISSING_TOKENS = ("", "NA", "N/A", "n/a", "<NA>", "#N/A", "#NA", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None")
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -32,7 +32,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         src = df.schema[f.name].dataType
         c = F.col(f.name)
         if src != f.dataType:
-            c = c.try_cast(f.dataType) if isinstance(src, T.StringType) else c.cast(f.dataType)
+            if isinstance(src, T.StringType) and isinstance(f.dataType, T.IntegralType):
+                # Columns with gaps are often exported with whole numbers as 45.0.
+                number = c.try_cast("decimal(38,10)")
+                c = F.when(number == F.floor(number), number)
+            c = c.try_cast(f.dataType)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carelake.operators import quality
 from carelake.sources.files import read_if_present, write_table
 from carelake.sources.schemas import CLAIMS_SCHEMA
-from carelake.streaming.common import all_batches, file_stream, run_until_caught_up, write_batch
+from carelake.streaming.common import all_batches, file_stream, run_until_caught_up, state_folder, write_batch
 
 _COUNTS = ("_rows", "_orphans", "_c6", "_c7", "_c8", "_c9", "_c10")
 
@@ -41,6 +42,7 @@ def _publish(spark: SparkSession, state_dir: str, output_path: str) -> None:
 def streaming_quality_counts(spark: SparkSession, source: str, pattern: str | None, members: DataFrame,
                              work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every claims file present in folder ``source`` (names matching ``pattern``); return the counts."""
+    work_dir = state_folder(spark, source, pattern, work_dir)
     state, output = f"{work_dir}/state", f"{work_dir}/quality_counts"
     keys = quality.member_keys(members)
     claims = file_stream(spark, source, CLAIMS_SCHEMA, max_files_per_trigger, pattern)
@@ -53,17 +55,18 @@ def streaming_quality_counts(spark: SparkSession, source: str, pattern: str | No
                          *[F.count_if(pred()).alias(f"_c{o}") for o, pred in quality.CLAIM_ROW_CHECKS.items()])
         # Two single-row aggregates of the batch joined on a constant.
         delta = rows.withColumn("_k", F.lit(1)).join(orphans.withColumn("_k", F.lit(1)), "_k").drop("_k")
+        write_batch(batch.where(F.col("claim_id").isNotNull()).select("claim_id"), f"{state}/keys", batch_id)
         write_batch(delta, f"{state}/counts", batch_id)
-        _publish(batch.sparkSession, state, output)
 
     def apply_first_seen(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.agg(F.count(F.lit(1)).alias("_new_ids")), f"{state}/ids", batch_id)
-        _publish(batch.sparkSession, state, output)
 
-    first_seen = claims.where(F.col("claim_id").isNotNull()).select("claim_id").dropDuplicates(["claim_id"])
     run_until_caught_up(claims.writeStream.foreachBatch(apply_counts), f"{work_dir}/checkpoint_counts")
-    run_until_caught_up(first_seen.writeStream.foreachBatch(apply_first_seen), f"{work_dir}/checkpoint_ids")
-    _publish(spark, state, output)  # also after a restart that found no new files
+    # The second query reads the ids that the first one wrote, so both cover the same files.
+    if read_if_present(spark, f"{state}/keys") is not None:
+        first_seen = file_stream(spark, f"{state}/keys/*", T.StructType([CLAIMS_SCHEMA["claim_id"]])).dropDuplicates(["claim_id"])
+        run_until_caught_up(first_seen.writeStream.foreachBatch(apply_first_seen), f"{work_dir}/checkpoint_ids")
+    _publish(spark, state, output)
     current = read_if_present(spark, output)
     if current is None:
         names = [quality.CHECK_NAMES[o] for o in quality.CLAIMS_CHECK_ORDERS]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from carelake.operators.marts import MEMBER_TOTALS_SQL, claims_per_member, rollup_measures
 from carelake.sources.files import read_if_present, write_table
 from carelake.sources.schemas import CLAIMS_SCHEMA
-from carelake.streaming.common import batch_path, file_stream, run_until_caught_up
+from carelake.streaming.common import batch_path, file_stream, run_until_caught_up, state_folder
 
 _PARTS = ("_claims", "_paid", "_los", "_los_n", "_readm", "_readm_n", "_ed", "_ed_n")
 
@@ -66,6 +66,7 @@ def _apply_batch(batch: DataFrame, batch_id: int, state_dir: str, output_path: s
 def incremental_member_rollup_merge(spark: SparkSession, source: str, pattern: str | None, work_dir: str,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge every claims file present in folder ``source`` (names matching ``pattern``) into the stored rollup; return the rollup table."""
+    work_dir = state_folder(spark, source, pattern, work_dir)
     state, output = f"{work_dir}/state", f"{work_dir}/member_rollup"
     stream = file_stream(spark, source, CLAIMS_SCHEMA, max_files_per_trigger, pattern)
     writer = stream.writeStream.foreachBatch(lambda df, bid: _apply_batch(df, bid, state, output))

@@ -1,15 +1,16 @@
 """The monthly utilization mart kept current while claims stream in.
 
-Two checkpointed queries read the same claim files:
+Two checkpointed queries run one after the other:
 
-- per-month sums and counts of every row, written per micro-batch;
-- first sightings of each (month, member) pair, found by Structured
+- per-month sums and counts of every row, written per micro-batch with the
+  batch's (month, member) pairs;
+- first sightings among the pairs that the first query wrote, found by Structured
   Streaming's keyed de-duplication state, counted per month per batch.
 
 The distinct-member count is the number of first sightings, so it stays
 exact across batches without re-reading earlier claims, and each batch
-costs work in proportion to its own size.  The current mart is rebuilt from
-the small per-month deltas after every batch.  Late claims simply update
+costs work in proportion to its own size.  The mart is rebuilt from
+the small per-month deltas once both have caught up.  Late claims simply update
 their month: there is no watermark and no row is dropped for lateness.
 """
 
@@ -17,12 +18,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carelake.operators.marts import UTILIZATION_MONTHLY_SQL, monthly_from_partials, service_month
 from carelake.sources.files import read_if_present, write_table
 from carelake.sources.schemas import CLAIMS_SCHEMA
-from carelake.streaming.common import all_batches, file_stream, run_until_caught_up, write_batch
+from carelake.streaming.common import all_batches, file_stream, run_until_caught_up, state_folder, write_batch
 
+_PAIR = T.StructType([T.StructField("service_month", T.StringType()), T.StructField("member_id", T.StringType())])
 _SUMS = ("_claims", "_los_sum", "_los_n", "_readm_sum", "_readm_n", "_paid_sum")
 
 
@@ -43,6 +46,7 @@ def _publish(spark: SparkSession, state_dir: str, output_path: str) -> None:
 def streaming_utilization_monthly(spark: SparkSession, source: str, pattern: str | None, work_dir: str,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every claims file present in folder ``source`` (names matching ``pattern``); return the mart."""
+    work_dir = state_folder(spark, source, pattern, work_dir)
     state, output = f"{work_dir}/state", f"{work_dir}/utilization_monthly"
     claims = file_stream(spark, source, CLAIMS_SCHEMA, max_files_per_trigger, pattern)
     rows = claims.select(service_month(claims).alias("service_month"), "claim_id", "member_id", "length_of_stay",
@@ -55,19 +59,19 @@ def streaming_utilization_monthly(spark: SparkSession, source: str, pattern: str
             F.sum("readmitted_30d").alias("_readm_sum"), F.count("readmitted_30d").alias("_readm_n"),
             F.sum("paid_amount").cast("decimal(32,2)").alias("_paid_sum"),
         )
+        pairs = batch.where(F.col("member_id").isNotNull()).select("service_month", "member_id").distinct()
+        write_batch(pairs, f"{state}/keys", batch_id)
         write_batch(sums, f"{state}/sums", batch_id)
-        _publish(batch.sparkSession, state, output)
 
     def apply_first_seen(batch: DataFrame, batch_id: int) -> None:
         new_pairs = batch.groupBy("service_month").agg(F.count(F.lit(1)).alias("_members"))
         write_batch(new_pairs, f"{state}/members", batch_id)
-        _publish(batch.sparkSession, state, output)
 
-    first_seen = (rows.where(F.col("member_id").isNotNull()).select("service_month", "member_id")
-                  .dropDuplicates(["service_month", "member_id"]))
     run_until_caught_up(rows.writeStream.foreachBatch(apply_sums), f"{work_dir}/checkpoint_sums")
-    run_until_caught_up(first_seen.writeStream.foreachBatch(apply_first_seen), f"{work_dir}/checkpoint_members")
-    _publish(spark, state, output)  # also after a restart that found no new files
+    if read_if_present(spark, f"{state}/keys") is not None:
+        first_seen = file_stream(spark, f"{state}/keys/*", _PAIR).dropDuplicates(["service_month", "member_id"])
+        run_until_caught_up(first_seen.writeStream.foreachBatch(apply_first_seen), f"{work_dir}/checkpoint_members")
+    _publish(spark, state, output)
     current = read_if_present(spark, output)
     if current is None:
         return spark.createDataFrame([], "service_month string, total_claims bigint, unique_members bigint, "

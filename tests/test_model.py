@@ -180,3 +180,27 @@ def test_split_boundary_inside_a_group_of_copies(spark, monkeypatch):
     split = features.stratified_split(frame, test_size=0.2, seed=1)
     counts = {(r[0], r[1]): r[2] for r in split.groupBy("readmitted_30d", "is_test").count().collect()}
     assert counts == {(0, True): 200, (0, False): 800, (1, True): 2, (1, False): 8}
+
+
+def test_quotas_of_very_large_labels(spark):
+    from carelake.operators import features
+
+    counts = spark.createDataFrame([(0, 10**12), (1, 3 * 10**11 + 1)], "readmitted_30d int, n_c bigint")
+    quotas = features.quotas_from_counts(counts)
+    # Shares are 200000000000.6 and 60000000000.4; the larger remainder gets the row left over.
+    assert {r["readmitted_30d"]: r["quota"] for r in quotas.collect()} == {0: 2 * 10**11 + 1, 1: 6 * 10**10}
+
+
+def test_a_damaged_model_is_an_error_and_a_missing_one_another(spark, scratch):
+    import os
+
+    import pytest
+
+    from carelake.operators import model as M
+
+    with pytest.raises(FileNotFoundError):
+        M.load_model(f"{scratch}/none")
+    os.makedirs(f"{scratch}/damaged/metadata")
+    with pytest.raises(Exception) as found:
+        M.load_model(f"{scratch}/damaged")
+    assert not isinstance(found.value, FileNotFoundError)

@@ -4,6 +4,7 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.functions.levels import CATEGORICAL_LEVELS, FEATURE_COLUMNS
 from carelake.operators import model as M
@@ -171,3 +172,17 @@ def test_fail_mode_stops_before_predictions(spark, small_dir, scratch):
     accepted_only = validated_requests(requests).where("accepted").select("request_id", "received_at", "route", "body")
     out = batch_score_requests(accepted_only, f"{scratch}/model", f"{scratch}/pred", f"{scratch}/q2", on_invalid="fail")
     assert out.count() == scoring.accepted_records(validated_requests(requests)).count()
+
+
+def test_bodies_must_hold_one_json_document_with_numbers(spark):
+    # A made-up record; each variant breaks one rule.
+    record = ('{"age": 70, "chronic_conditions_count": 1, "risk_score_baseline": 0.2, "length_of_stay": 3, "prior_ed_visits_6m": 0, '
+              '"medication_adherence": 0.9, "allowed_amount": 10, "paid_amount": 5, "followup_within_7d": 1, "admission_type": "Urgent", '
+              '"diagnosis_group": "Oncology", "provider_specialty": "Oncology", "plan_type": "Gold"}')
+    bodies = [record, record.replace('"', "'"), record + record, record + " junk}", record.replace("70", '"68d"'), record.replace("70", '"68"')]
+    requests = spark.createDataFrame([(i, "predict", b) for i, b in enumerate(bodies)], "request_id long, route string, body string")
+    parsed = scoring.parse_requests(requests)
+    assert {r["request_id"] for r in parsed.where("request_error = 'malformed_body'").collect()} == {1, 2, 3}
+    wrong = {r["request_id"]: r["e"] for r in parsed.where("request_error is null").select(
+        "request_id", scoring.record_errors(F.col("records")[0]).alias("e")).collect()}
+    assert "age" not in wrong[0] and "age" in wrong[4] and "age" not in wrong[5]

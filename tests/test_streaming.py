@@ -91,17 +91,22 @@ def test_rollup_merge_across_restart(spark, small_dir, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_scoring_stream_with_a_dedupe_horizon(spark, small_dir, scratch):
-    frame = readmission_training_frame(load_claims(spark, small_dir), load_members(spark, small_dir))
-    M.save_model(M.fit_readmission_model(frame), f"{scratch}/model")
-    requests = load_score_requests(spark, small_dir)
-    land = f"{scratch}/landing"
-    os.makedirs(land)
-    land_in_parts(requests.unionByName(requests.limit(10)), land, 2)  # ten requests delivered twice
-    got = streaming_risk_scoring(spark, land, None, f"{scratch}/model", f"{scratch}/work", max_files_per_trigger=1,
-                                 dedupe_horizon="7 days")
-    batch = batch_score_requests(requests, f"{scratch}/model", f"{scratch}/p", f"{scratch}/q")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+def test_table_stored_as_a_folder_and_then_replaced(spark, odd_dir, scratch):
+    claims, members = load_claims(spark, odd_dir), load_members(spark, odd_dir)
+
+    def counts():
+        found = streaming_quality_counts(spark, scratch, "claims.parquet", members, f"{scratch}/work")
+        return {r["name"]: r["violations"] for r in found.collect()}
+
+    def expected(table):
+        batch = {r["name"]: r["violations"] for r in quality.data_quality_checks(members, table).collect()}
+        return {quality.CHECK_NAMES[o]: batch[quality.CHECK_NAMES[o]] for o in quality.CLAIMS_CHECK_ORDERS}
+
+    claims.repartition(3).write.parquet(f"{scratch}/claims.parquet")
+    assert counts() == expected(claims)
+    some = spark.createDataFrame(claims.limit(500).collect(), claims.schema)
+    some.write.mode("overwrite").parquet(f"{scratch}/claims.parquet")
+    assert counts() == expected(some)
 
 
 def test_empty_landing_folder_gives_empty_results(spark, odd_dir, scratch):
