@@ -28,7 +28,7 @@ from carelake.llm.working import stored
 WORDS, PERCENT = 5, 80
 
 #: Fragments of the global order in which overlaps are counted, and 64-bit words of finer ones in which only odd counts are marked.
-FRAGMENTS, FINE = 8, 16
+FRAGMENTS, FINE = 8, 64
 #: Cells of the table that tells how common n-grams are, and of the one that tells candidate sets, as powers of two.
 _CELLS, _WANTED = 22, 24
 #: N-grams in fewer texts than this count as rare.
@@ -262,8 +262,9 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
         for batch in batches:
             for a, b, hashes, first in gram_sets(batch.column(1), words):
                 cell = np.repeat(np.arange(b - a), np.diff(first)) * (64 * FINE) + (hashes % np.uint64(64 * FINE)).astype(np.int64)
-                odd = np.packbits((np.bincount(cell, minlength=(b - a) * 64 * FINE) & 1).astype(bool)).view(np.int64)
-                odd = pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * FINE), pa.array(odd))
+                odd = np.zeros((b - a) * FINE, np.uint64)
+                np.bitwise_xor.at(odd, cell >> 6, np.uint64(1) << (cell & 63).astype(np.uint64))
+                odd = pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * FINE), pa.array(odd.view(np.int64)))
                 yield pa.record_batch(
                     [batch.column(0).slice(a, b - a), pa.array(np.diff(first)), pa.array(_set_keys(hashes, first)), odd], ["_key", "n_shingles", "_set", "odd"]
                 )
