@@ -26,3 +26,8 @@ def as_date(col: Column, data_type) -> Column:
 def month_label(date_col: Column) -> Column:
     """``yyyy-MM`` text of a date."""
     return F.date_format(date_col, "yyyy-MM")
+
+
+def utc(moment: Column) -> Column:
+    """A timestamp that shows UTC clock time when formatted, whatever the session's time zone."""
+    return F.to_utc_timestamp(moment, F.current_timezone())

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import sqltext as S
-from carelake.functions.dates import iso_date
+from carelake.functions.dates import iso_date, utc
 from carelake.functions.levels import ADMISSION_TYPES, DIAGNOSIS_GROUPS
 from carelake.sources.schemas import (
     CLAIMS_DATE_COLUMNS,
@@ -26,23 +26,18 @@ from carelake.sources.schemas import (
     MEMBERS_SCHEMA,
 )
 
-# The ten report checks, in report order, with the explanation each carries.
+# The ten report checks, in report order, with what each one's violations count.
 CHECKS = (
-    (1, "members_unique_member_id", "Member IDs must be unique and non-null."),
-    (2, "claims_unique_claim_id", "Claim IDs must be unique and non-null."),
-    (3, "no_missing_values", "Total missing values across both tables: {n}."),
-    (4, "claims_member_fk_integrity", "Claims with unknown member_id: {n}."),
-    (5, "member_age_in_range", "Member age must be between 18 and 100."),
-    (6, "financial_amount_logic", "paid_amount must be non-negative and <= allowed_amount."),
-    (7, "date_order_valid", "discharge_date must be on/after service_date."),
-    (8, "admission_type_valid", "admission_type must be one of ['Elective', 'Emergency', 'Urgent']."),
-    (
-        9,
-        "diagnosis_group_valid",
-        "diagnosis_group must be one of ['Cardiology', 'Endocrinology', 'Nephrology', 'Oncology', "
-        "'Orthopedics', 'Pulmonology'].",
-    ),
-    (10, "readmitted_30d_binary", "readmitted_30d must be binary (0/1)."),
+    (1, "members_unique_member_id", "roster rows lack an id or repeat one"),
+    (2, "claims_unique_claim_id", "claim rows lack an id or repeat one"),
+    (3, "no_missing_values", "cells are empty in the two tables"),
+    (4, "claims_member_fk_integrity", "claim rows name nobody on the roster"),
+    (5, "member_age_in_range", "roster rows have no age from 18 to 100"),
+    (6, "financial_amount_logic", "claim rows lack an amount, or pay less than nothing or more than allowed"),
+    (7, "date_order_valid", "claim rows lack a valid date or end before they start"),
+    (8, "admission_type_valid", f"claim rows have an admission type other than {', '.join(ADMISSION_TYPES)}"),
+    (9, "diagnosis_group_valid", f"claim rows have a diagnosis group other than {', '.join(DIAGNOSIS_GROUPS)}"),
+    (10, "readmitted_30d_binary", "claim rows have a label other than 0 or 1"),
 )
 CHECK_NAMES = {order: name for order, name, _ in CHECKS}
 CLAIMS_CHECK_ORDERS = (2, 4, 6, 7, 8, 9, 10)
@@ -160,10 +155,7 @@ def check_results(members: DataFrame, claims: DataFrame) -> DataFrame:
     rows = []
     for order, name, details in CHECKS:
         v = violations[order].cast("bigint")
-        text = F.lit(details)
-        if "{n}" in details:
-            head, tail = details.split("{n}")
-            text = F.concat(F.lit(head), v.cast("string"), F.lit(tail))
+        text = F.concat(v.cast("string"), F.lit(f" {details}"))
         rows.append(
             F.struct(
                 F.lit(order).alias("check_order"),
@@ -187,7 +179,7 @@ def quality_report(checks: DataFrame) -> DataFrame:
     """One nested row shaped like the JSON quality report, from ``check_results``."""
     entry = F.struct("check_order", "name", "passed", "details")
     agg = checks.agg(
-        F.current_timestamp().alias("_now"),
+        utc(F.current_timestamp()).alias("_now"),
         F.max("members_rows").alias("_mr"),
         F.max("claims_rows").alias("_cr"),
         F.sort_array(F.collect_list(entry)).alias("_checks"),
@@ -195,7 +187,7 @@ def quality_report(checks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_total"),
     )
     return agg.select(
-        F.date_format("_now", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("generated_at_utc"),
+        F.date_format("_now", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("generated_at_utc"),
         F.struct(F.col("_mr").alias("members"), F.col("_cr").alias("claims")).alias("row_counts"),
         F.transform("_checks", lambda c: F.struct(c["name"].alias("name"), c["passed"].alias("passed"),
                                                   c["details"].alias("details"))).alias("checks"),

@@ -89,7 +89,7 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     # Written once: each total below prunes the partials differently, which would
     # otherwise plan one grouping-sets aggregation (and claims scan) per total.
     partials_path = workspace(spark, data_dir, "reconciliation", "claim_partials")
-    write_table(marts.claim_mart_partials(claims), partials_path)
+    write_table(marts.claim_mart_partials(claims), partials_path, partition_by=("_set",))
     parts = read_table(spark, partials_path)
     built = marts.marts_from_partials(parts, members)
     all_rows = parts.where(F.col("_set") == "diagnosis")

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.dates import iso_date, month_label
+from carelake.functions.dates import iso_date, month_label, utc
 from carelake.functions.levels import FEATURE_COLUMNS, LABEL
 from carelake.operators import features, metrics
 from carelake.operators import model as M
@@ -65,7 +65,7 @@ def train_readmission_model(claims: DataFrame, members: DataFrame, model_dir: st
             "feature_columns array<string>",
         )
         stamped = result.select(
-            F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("generated_at_utc"), "*")
+            F.date_format(utc(F.current_timestamp()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("generated_at_utc"), "*")
         write_json_document(stamped, metrics_path)
         first_test = (split.where(F.col("is_test"))
                       .withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in split.columns]))

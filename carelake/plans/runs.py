@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import marts, synthetic
+from carelake.operators import insights, marts, synthetic
 from carelake.plans.model import train_readmission_model
 from carelake.operators.quality import DATA_QUALITY_REPORT_SQL
 from carelake.plans.quality import QualityGateError, run_quality_report
 from carelake.plans.workspace import workspace
-from carelake.sources.files import MART_NAMES, read_table, write_csv, write_table
+from carelake.sources.files import MART_NAMES, read_marts, read_table, write_csv, write_table
 from carelake.sources.tables import conform, load_claims, load_members
 from carelake.sources.schemas import CLAIMS_SCHEMA, MEMBERS_SCHEMA
 
+#: The provider mart with the unrounded values that order it, stored beside the marts.
+PROVIDER_RANKING = "_provider_ranking"
+
+
 def build_dashboard_marts(claims: DataFrame, members: DataFrame, out_dir: str) -> DataFrame:
     """Build and write the five marts (Parquet table and header CSV each); one row per mart with its row count.
 
@@ -25,7 +29,7 @@ def build_dashboard_marts(claims: DataFrame, members: DataFrame, out_dir: str) -
     claims = conform(claims, CLAIMS_SCHEMA)
     members = conform(members, MEMBERS_SCHEMA)
     out = out_dir.rstrip("/")
-    write_table(marts.claim_mart_partials(claims), f"{out}/_claim_partials")
+    write_table(marts.claim_mart_partials(claims), f"{out}/_claim_partials", partition_by=("_set",))
     built = marts.marts_from_partials(read_table(spark, f"{out}/_claim_partials"), members)
 
     def write(name: str, df: DataFrame) -> DataFrame:
@@ -38,6 +42,9 @@ def build_dashboard_marts(claims: DataFrame, members: DataFrame, out_dir: str) -
             df.unpersist()
         return read_table(spark, f"{out}/{name}")
 
+    ranking = marts.providers_from_partials(
+        read_table(spark, f"{out}/_claim_partials").where("_set = 'provider'"), keep_order_keys=True)
+    write_table(ranking, f"{out}/{PROVIDER_RANKING}")
     counts = []
     written = {}
     for name in MART_NAMES:
@@ -52,6 +59,29 @@ def dashboard_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
                                  workspace(spark, data_dir, "marts"))
 
 
+def refresh_dashboard(spark: SparkSession, mart_dir: str, out_dir: str) -> DataFrame:
+    """Write the seven dashboard views from stored marts; one row per view with its row count.
+
+    Claims and members aren't read.  A missing mart is an error that names it, raised before anything is written.
+    """
+    stored = read_marts(spark, mart_dir, extra=(PROVIDER_RANKING,))
+    views = {
+        "executive_kpis": insights.executive_kpis(stored["utilization_monthly"], stored["member_rollup"]),
+        "monthly_trends": insights.monthly_trends(stored["utilization_monthly"]),
+        "top_cost_drivers": insights.top_cost_drivers(stored["cost_drivers"]),
+        "provider_cost_vs_readmission": insights.provider_cost_vs_readmission(stored["provider_performance"]),
+        "best_providers": insights.best_providers(stored[PROVIDER_RANKING]),
+        "cohort_matrix": insights.cohort_matrix(stored["cohort_analysis"]),
+        "highest_risk_cohorts": insights.highest_risk_cohorts(stored["cohort_analysis"]),
+    }
+    counts = []
+    for name, view in views.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        write_table(view, path)
+        counts.append((name, read_table(spark, path).count()))
+    return spark.createDataFrame(counts, "view string, row_count bigint")
+
+
 def run_claims_analytics(members: DataFrame, claims: DataFrame, out_dir: str, seed: int = 42) -> DataFrame:
     """Validate, stop on a failed gate, else train the model and build the marts.
 

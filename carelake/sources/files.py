@@ -46,10 +46,13 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def read_marts(spark: SparkSession, mart_dir: str) -> dict[str, DataFrame]:
-    """The five dashboard marts written by the mart build; a missing mart is an error naming it."""
+def read_marts(spark: SparkSession, mart_dir: str, extra=()) -> dict[str, DataFrame]:
+    """The five dashboard marts written by the mart build; a missing one is an error naming it.
+
+    ``extra`` names further tables that the build stored beside them.
+    """
     out = {}
-    for name in MART_NAMES:
+    for name in (*MART_NAMES, *extra):
         df = read_if_present(spark, f"{mart_dir.rstrip('/')}/{name}")
         if df is None:
             raise FileNotFoundError(f"mart {name!r} not found under {mart_dir}; run the mart build first")

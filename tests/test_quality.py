@@ -12,14 +12,12 @@ from tests.helpers import assert_same_rows, claim_row, claims_df, duck, member_r
 
 
 def clean_tables(spark):
-    # Made-up pair of tables that pass every check.
-    members = members_df(spark, [member_row("M000001", 45, "F", "West", "Gold", 1, "0.2"),
-                                 member_row("M000002", 67, "M", "South", "Silver", 3, "0.6")])
+    # Two made-up tables that pass every check; the second member has two claims, one of them unpaid.
+    members = members_df(spark, [member_row("M000001", age=18), member_row("M000002", age=100, plan="Bronze", chronic=0)])
     claims = claims_df(spark, [
-        claim_row("C0000001", "M000001", "2024-01-10", "2024-01-13", "P0001", "Provider 001", "Cardiology",
-                  "Cardiology", "Imaging", "Emergency", 3, 1, "0.8", 1, "4200", "3300", 0),
-        claim_row("C0000002", "M000002", "2024-02-01", "2024-02-04", "P0002", "Provider 002", "Hospitalist",
-                  "Nephrology", "Surgery", "Urgent", 4, 2, "0.65", 0, "5100", "4000", 1),
+        claim_row("C0000001", "M000001", service="2023-06-30", discharge="2023-06-30", stay=0),
+        claim_row("C0000002", "M000002", diagnosis="Oncology", admission="Elective", allowed="75.10", paid="75.10"),
+        claim_row("C0000003", "M000002", admission="Urgent", paid="0", readmitted=1),
     ])
     return members, claims
 
