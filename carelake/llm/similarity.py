@@ -35,6 +35,8 @@ _CELLS, _WANTED = 22, 24
 _COMMON = 8
 #: Candidate lists up to this length are compared in full at once.
 _SHORT = 4
+#: Members of a longer list that one task compares with as many others.
+_BLOCK = 2048
 
 
 def gram_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -238,14 +240,41 @@ def _near_enough(size: str, odd: str, other_size: str, other_odd: str, percent:
     return (100 + percent) * apart <= (100 - percent) * (F.col(size) + F.col(other_size))
 
 
+def _compare_open(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Possible pairs (a, b) between the members of two blocks of a list, or within one."""
+
+    def compare(sent: pa.Table) -> pa.Table:
+        key, size, group, block = (sent[c].to_numpy() for c in ("key", "size", "group", "block"))
+        odd = sent["odd"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, FINE)
+        one, other = sent["one"][0].as_py(), sent["other"][0].as_py()
+        right = np.flatnonzero(block == other)
+        pairs = [np.empty((0, 2), np.int64)]
+        for i in np.flatnonzero(block == one):
+            j = right[group[right] != group[i]]
+            j = j[100 * np.minimum(size[j], size[i]) >= percent * np.maximum(size[j], size[i])]
+            apart = np.bitwise_count(odd[j] ^ odd[i]).sum(axis=1, dtype=np.int64)
+            j = j[(100 + percent) * apart <= (100 - percent) * (size[j] + size[i])]
+            pairs.append(np.column_stack([np.minimum(key[j], key[i]), np.maximum(key[j], key[i])]))
+        found = np.unique(np.concatenate(pairs), axis=0)
+        return pa.table({"a": pa.array(found[:, 0]), "b": pa.array(found[:, 1])})
+
+    return compare
+
+
 def _still_open(lists: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Possible pairs of different groups in lists whose members the first comparison left apart."""
+    """Possible pairs of different groups in lists whose members the first comparison left apart.
+
+    A list is cut into blocks of about `_BLOCK` members, and every two blocks
+    are compared by themselves, so that no task holds a long list.
+    """
     placed = lists.join(groups, F.col("key") == F.col("node"), "left").select("list", "key", "size", F.coalesce("component", "key").alias("group"))
-    apart = placed.groupBy("list").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("list")
-    open_lists = stored(placed.join(apart, "list").join(sets.select(F.col("_set").alias("key"), "odd"), "key"))
-    other = open_lists.select("list", *[F.col(c).alias(f"{c}_b") for c in ("key", "size", "group", "odd")])
-    close = _near_enough("size", "odd", "size_b", "odd_b", percent)
-    return open_lists.join(other, (open_lists["list"] == other["list"]) & (F.col("key") < F.col("key_b")) & (F.col("group") != F.col("group_b")) & close).select(F.col("key").alias("a"), F.col("key_b").alias("b")).distinct()
+    blocks = F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("blocks")
+    apart = placed.groupBy("list").agg(F.min("group").alias("low"), F.max("group").alias("high"), blocks).where("low < high")
+    members = placed.join(apart.select("list", "blocks"), "list").join(sets.select(F.col("_set").alias("key"), "odd"), "key")
+    members = members.withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+    members = members.withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = members.select("list", F.least("block", "_with").alias("one"), F.greatest("block", "_with").alias("other"), "key", "size", "group", "block", "odd")
+    return members.groupBy("list", "one", "other").applyInArrow(_compare_open(percent), "a long, b long").distinct()
 
 
 def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:
