@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.llm.working import shuffle_partitions
 
@@ -37,3 +38,14 @@ def joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]
 def distinct_runs(sorted_values: np.ndarray) -> np.ndarray:
     """Where each distinct value begins."""
     return np.flatnonzero(np.append(True, sorted_values[1:] != sorted_values[:-1])) if len(sorted_values) else np.empty(0, np.int64)
+
+
+def marked(rows: DataFrame, place: Column, size: int) -> np.ndarray:
+    """Which whole numbers under `size`, a multiple of 32768, `place` takes in any row; the driver gets one bit for each."""
+    bitmaps = rows.select(place.cast("long").alias("place")).groupBy(F.shiftright("place", 15).alias("part")).agg(
+        F.bitmap_construct_agg(F.col("place").bitwiseAND(32767)).alias("bits")
+    )
+    table = np.zeros((size >> 15, 4096), np.uint8)
+    for row in bitmaps.collect():
+        table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return np.unpackbits(table, bitorder="little").astype(bool)

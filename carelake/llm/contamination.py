@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.buckets import marked
 from carelake.llm.words import ALPHANUMERIC, Words, slices, split_words
 from carelake.llm.working import stored
 
@@ -61,22 +62,10 @@ def benchmark_windows(items: DataFrame, key: str = "item_id", text: str = "text"
     return source.mapInArrow(windows, f"item {kind}, length int, kept long, content long").distinct()
 
 
-def _kept_table(windows: DataFrame) -> np.ndarray:
-    """A bit for each value of the lower bits of the kept hashes."""
-    place = F.col("kept").bitwiseAND((1 << _BITS) - 1)
-    bits = windows.select(place.alias("place")).distinct().groupBy(F.shiftright("place", 5).alias("word")).agg(
-        F.sum(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits")
-    )
-    table = np.zeros(1 << (_BITS - 5), np.uint32)
-    for row in bits.toLocalIterator():
-        table[row["word"]] = row["bits"]
-    return table
-
-
 def shared_windows(documents: DataFrame, windows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: key, n_words and `found`, the windows that may be a benchmark's."""
     lengths = sorted(r["length"] for r in windows.select("length").distinct().collect())
-    table = documents.sparkSession.sparkContext.broadcast(_kept_table(windows))
+    table = documents.sparkSession.sparkContext.broadcast(marked(windows, F.col("kept").bitwiseAND((1 << _BITS) - 1), 1 << _BITS))
     source = documents.select(documents[key].alias("_key"), documents[text].alias("_text"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +77,7 @@ def shared_windows(documents: DataFrame, windows: DataFrame, key: str = "doc_id"
                 for length in lengths:
                     first, kept, content = winnowed(words, length)
                     place = kept & np.uint64((1 << _BITS) - 1)
-                    likely = bits[(place >> np.uint64(5)).astype(np.int64)] >> (place & np.uint64(31)).astype(np.uint32) & 1 == 1
+                    likely = bits[place.astype(np.int64)]
                     parts.append((first[likely], np.full(likely.sum(), length), kept[likely], content[likely]))
                 first, length, kept, content = [np.concatenate(x) for x in zip(*parts)] if parts else [np.empty(0, np.int64)] * 4
                 order = np.argsort(first, kind="stable")

@@ -17,9 +17,7 @@ def connected(links: DataFrame) -> DataFrame:
     longest path.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    seen = None
-    while (state := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != seen:
-        seen = state
+    while _unfinished(edges):
         both = edges.union(edges.select("b", "a"))
         larger = _smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         down = larger.where("a <> b").distinct()
@@ -30,6 +28,13 @@ def connected(links: DataFrame) -> DataFrame:
     return nodes.union(edges.select("b", "b").distinct())
 
 
+def _unfinished(edges: DataFrame) -> bool:
+    """Whether a node has two smaller neighbours, or one smaller and one larger: then the links aren't stars yet."""
+    roles = edges.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above"))
+    roles = roles.union(edges.select("b", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return bool(roles.agg(F.max((F.col("below") > 0) & (F.col("below") + F.col("above") > 1))).first()[0])
+
+
 def _smallest(edges: DataFrame) -> DataFrame:
     """Adds `least`, the smallest of a and all its b; a join, so that a node with very many links can be split."""
     least = edges.groupBy(F.col("a").alias("owner")).agg(F.min("b").alias("low"))

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.buckets import binary_parts, bucket_bits, cuts, distinct_runs, joined
+from carelake.llm.buckets import binary_parts, bucket_bits, cuts, distinct_runs, joined, marked
 from carelake.llm.groups import connected
 from carelake.llm.words import SPACED_FOLDED, mix, slices, split_words
 from carelake.llm.working import stored
@@ -115,7 +115,8 @@ def commonness(documents: DataFrame, words: int, text: str) -> np.ndarray:
 
     counted = _texts(documents, text).mapInArrow(send, "bucket int, hashes binary").groupBy("bucket").applyInArrow(count, "bucket int, cells binary")
     table = np.zeros((1 << bits, 1 << (_CELLS - bits)), np.uint8)
-    for row in counted.toLocalIterator():
+    # The cells take 4 MB in all, whatever the number of texts.
+    for row in counted.collect():
         table[row["bucket"]] = np.frombuffer(row["cells"], np.uint8)
     return table.ravel()
 
@@ -190,12 +191,8 @@ def _pair_up(percent: int) -> Callable[[pa.Table], pa.Table]:
 def _compared(documents: DataFrame, pairs: DataFrame, words: int, percent: int, text: str) -> DataFrame:
     """The pairs (a, b) of set keys that are similar enough: overlaps are counted by fragment and summed by pair."""
     spark = documents.sparkSession
-    place = F.explode(F.array("a", "b")).alias("key")
-    cells = pairs.select(place).select(F.col("key").bitwiseAND((1 << _WANTED) - 1).alias("cell")).distinct()
-    marks = cells.groupBy(F.shiftright("cell", 11).alias("part")).agg(F.collect_list(F.col("cell").bitwiseAND(2047).cast("short")).alias("cells"))
-    wanted = np.zeros(1 << _WANTED, bool)
-    for row in marks.toLocalIterator():
-        wanted[(row["part"] << 11) + np.array(row["cells"])] = True
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key"))
+    wanted = marked(keys, F.col("key").bitwiseAND((1 << _WANTED) - 1), 1 << _WANTED)
     packed = spark.sparkContext.broadcast(np.packbits(wanted))
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
