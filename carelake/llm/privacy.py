@@ -1,14 +1,16 @@
-"""Personal data in texts, and the words near it that give it away.
+"""Personal data in texts, and the words that give it away.
 
-Addresses and numbers are found by their form.  A word near them can reveal the
-same person: if it hardly occurs elsewhere, whoever reads it can infer the
-removed value.  How much a word discloses is its pointwise mutual information
-with the value over the whole corpus, as a share of the value's own
-information.
+Addresses and numbers are found by their form.  A word in the same texts can
+reveal the same person: if it hardly occurs elsewhere, whoever reads it can infer
+the removed value.  How much a word discloses is its pointwise mutual information
+with the value over all distinct texts, as a share of the value's own
+information.  Words that disclose a value are replaced wherever they stand.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +26,11 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 REMOVED, GENERALISED = "term", "topic"
 
-#: Characters looked at on either side of a value, and the share of its information that a word may disclose.
-REACH = 60
+#: Shares of a value's information from which a word that discloses them is removed or generalised.
 REMOVE_FROM = 0.8
 GENERALISE_FROM = 0.6
-#: Different surroundings in which value and word must meet before their counts say anything.
-SUPPORT = 3
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
 def _small_parts(value: Column) -> Column:
@@ -52,85 +51,109 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[spans.labelled(s, kind, i) for i, (s, kind) in enumerate(zip((email, ip, luhn, phone), KINDS))]))
 
 
-def _surroundings(text: Column, span: Column) -> Column:
-    """Whole words within `REACH` characters before and after a span, as located spans."""
-    begin = F.greatest(span["start"] - REACH, F.lit(0))
-    before = spans.located(F.substring(text, begin + 1, span["start"] - begin), _WORD)
-    after = spans.located(F.substring(text, span["end"] + 1, F.lit(REACH)), _WORD)
-    whole_before = F.filter(before, lambda w: (begin == 0) | (w["start"] > 0))
-    whole_after = F.filter(after, lambda w: w["end"] < REACH)
-    return F.concat(_moved(whole_before, begin), _moved(whole_after, span["end"]))
+def _words() -> Column:
+    """Distinct words of a text as they are written, without those inside its base spans."""
+    return F.array_distinct(F.regexp_extract_all(_masked(), F.lit(f"{_LETTER}+"), F.lit(0)))
 
 
-def _moved(words: Column, by: Column) -> Column:
-    return F.transform(
-        words, lambda w: F.struct((w["start"] + by).alias("start"), (w["end"] + by).alias("end"), F.lower(w["value"]).alias("value"))
-    )
+def _masked() -> Column:
+    """The text with blanks for its base spans, so that all places stay."""
+    return _replaced(F.col("_body"), F.col("_base"), lambda length, kind: F.repeat(F.lit(" "), length), lambda length: F.repeat(F.lit(" "), length))
+
+
+def values_found(texts: DataFrame) -> DataFrame:
+    """Rows (_text, value): the values of each distinct text."""
+    return texts.select("_text", F.explode(F.transform("_base", lambda s: F.lower(s["value"]))).alias("value")).distinct()
 
 
-def disclosing_words(near: DataFrame, documents: DataFrame, text: str = "text") -> DataFrame:
-    """Pairs (entity, term, share): the words that disclose `GENERALISE_FROM` or more of a value's information.
+def disclosing_words(texts: DataFrame) -> DataFrame:
+    """Rows (term, share): the words that disclose `GENERALISE_FROM` or more of some value's information.
 
-    `near` has one row per value found: entity and `words` around it.  Equal
-    surroundings count once, so copies of a document add no evidence.
+    All counts are of distinct texts.  Every value is judged.  Where r words meet
+    a value equally often, in n texts, chance may have brought them there: telling
+    one of them from the others takes log2(2r) bits, to which each text
+    contributes, so the estimate is lowered by log2(2r) / n.  A value that is in
+    all texts has no information to disclose.
     """
-    seen = near.select("entity", F.array_distinct(F.transform("words", lambda w: w["value"])).alias("terms")).distinct()
-    entities = seen.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= SUPPORT)
-    together = seen.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    suspects = stored(together.where(F.col("n_both") >= SUPPORT).join(entities, "entity"))
-    body = F.lower(F.coalesce(F.col(f"`{text}`"), F.lit("")))
-    words = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(body, F.lit(_WORD), F.lit(0)))).alias("term"))
-    spread = words.join(suspects.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    size = documents.agg(F.count("*").alias("n_all"))
-    joined = suspects.join(spread, "term").join(F.broadcast(size))
-    information = F.log2(F.col("n_all") / F.col("n_entity"))
-    mutual = F.log2(F.col("n_all") * F.col("n_both") / (F.col("n_entity") * F.greatest("n_term", "n_both")))
-    return joined.select("entity", "term", (mutual / information).alias("share")).where(F.col("share") >= GENERALISE_FROM)
+    copies = stored(texts.groupBy("_text").agg(F.count("*").alias("copies")))
+    n_all = float(copies.count())
+    repeated = stored(copies.where("copies > 1"))
+    terms = F.explode(F.array_distinct(F.transform(_words(), F.lower))).alias("term")
+    # Each copy of a text counts for its part of one.
+    weighted = texts.join(repeated, "_text", "left").select((1 / F.coalesce("copies", F.lit(1))).alias("weight"), terms)
+    spread = weighted.groupBy("term").agg(F.round(F.sum("weight")).alias("n_term"))
+    values = stored(values_found(texts))
+    # Values of the same texts have the same counts, and are judged as one.
+    place = [F.bit_xor(F.xxhash64("_text", F.lit(i))).alias(f"place{i}") for i in range(2)]
+    placed = values.groupBy("value").agg(F.count("*").alias("n_value"), *place)
+    one = ["n_value", "place0", "place1"]
+    owners = values.join(placed.where(F.col("n_value") < n_all), "value").select("_text", *one).distinct()
+    near = texts.where(F.size("_base") > 0).select("_text", terms).distinct()
+    information = F.log2(n_all / F.col("n_value"))
+    # No word that is in more texts than this allows can reach the share.
+    possible = F.log2(n_all / F.greatest("n_value", "n_term")) >= GENERALISE_FROM * information
+    met = near.join(spread, "term").join(owners, "_text").where(possible).groupBy(*one, "term", "n_term").agg(F.count("*").alias("n_both"))
+    mutual = F.log2(n_all * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
+    suspects = stored(met.withColumn("mutual", mutual).where(F.col("mutual") >= GENERALISE_FROM * information))
+    rivals = suspects.groupBy(*one, "n_both").agg(F.count("*").alias("rivals"))
+    share = (F.col("mutual") - F.log2(2 * F.col("rivals")) / F.col("n_both")) / information
+    judged = suspects.join(rivals, [*one, "n_both"]).groupBy("term").agg(F.max(share).alias("share"))
+    return stored(judged.where(F.col("share") >= GENERALISE_FROM))
+
+
+def _examined(documents: DataFrame, text: str) -> DataFrame:
+    """`documents` row by row with `_base` and `_spans`, the labelled spans without and with disclosing words."""
+    body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    texts = stored(documents.withColumns({"_text": F.xxhash64(body), "_base": base_spans(body)})).withColumn("_body", body)
+    telling = disclosing_words(texts)
+    written = texts.select("_text", F.explode(_words()).alias("word"))
+    told = written.join(telling, F.lower("word") == F.col("term"))
+    removed = F.col("share") >= REMOVE_FROM
+    # Texts that share a hash by chance are searched for each other's words, which are to be replaced anywhere.
+    listed = stored(told.groupBy("_text").agg(F.collect_set(F.when(removed, F.col("word"))).alias("_removed"), F.collect_set(F.when(~removed, F.col("word"))).alias("_general")))
+    added = [_places(F.col("_removed"), REMOVED), _places(F.col("_general"), GENERALISED)]
+    return texts.join(listed, "_text", "left").withColumn("_spans", F.array_sort(F.concat("_base", *added)))
+
+
+def _places(words: Column, kind: str) -> Column:
+    """Labelled spans of all places where one of `words` stands as a whole word."""
+    pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), F.array_join(words, "|"), F.lit(f")(?!{_LETTER})"))
+    found = spans.located_if(F.size(words) > 0, _masked(), pattern)
+    lowered = F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lower(s["value"]).alias("value")))
+    return spans.labelled(lowered, kind, len(KINDS))
 
 
 def scan(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of `documents`: its key and the labelled spans `base` and `spans`.
 
-    `spans` adds to the base spans the disclosing words near them: `term` where
-    a word is to be removed, `topic` where a general word can stand for it.  A
-    null text counts as empty.  Rows that share a key share the added spans.
+    `spans` adds to the base spans the words that disclose a value of any text:
+    `term` where a word is to be removed, `topic` where a general word can stand
+    for it.  A null text counts as empty.
     """
-    body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    based = documents.select(F.col(f"`{key}`").alias("_key"), body.alias("_body"), base_spans(body).alias("base"))
-    around = F.transform("base", lambda s: F.struct(F.lower(s["value"]).alias("entity"), _surroundings(F.col("_body"), s).alias("words")))
-    found = stored(based.select("_key", "base", around.alias("_near")))
-    near = found.select("_key", F.explode("_near").alias("_one")).select("_key", "_one.*")
-    telling = disclosing_words(near, documents, text)
-    placed = near.select("_key", "entity", F.explode("words").alias("_word")).withColumn("term", F.col("_word.value"))
-    added = placed.join(telling, ["entity", "term"]).groupBy("_key", "_word").agg(F.max("share").alias("share"))
-    kind = F.when(F.col("share") >= REMOVE_FROM, REMOVED).otherwise(GENERALISED)
-    span = F.struct(F.col("_word.start").alias("start"), F.lit(len(KINDS)).alias("rank"), F.col("_word.end").alias("end"), kind.alias("kind"), F.col("_word.value").alias("value"))
-    extra = added.groupBy(F.col("_key").alias("_owner")).agg(F.collect_list(span).alias("_extra"))
-    joined = found.join(extra, F.col("_key").eqNullSafe(F.col("_owner")), "left").select(F.col("_key").alias(key), "base", "_extra")
-    return joined.select(key, "base", F.array_sort(F.concat("base", F.coalesce("_extra", F.array().cast(joined.schema["base"].dataType)))).alias("spans"))
+    found = _examined(documents.select(F.col(f"`{key}`").alias("_key"), F.col(f"`{text}`").alias("_given")), "_given")
+    return found.select(F.col("_key").alias(key), F.col("_base").alias("base"), F.col("_spans").alias("spans"))
 
 
-def redacted(text: Column, found: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans the first decides."""
+def _replaced(text: Column, found: Column, mark: Callable[[Column, Column], Column], more: Callable[[Column], Column]) -> Column:
+    """The text with `mark` of length and kind for each span, and `more` of the length by which an overlapping one goes on."""
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def add(done: Column, span: Column) -> Column:
         gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.when(span["start"] < done["at"], F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["parts"].alias("parts"))).otherwise(
-            F.struct(span["end"].alias("at"), F.concat(done["parts"], F.array(gap, F.concat(F.lit("["), span["kind"], F.lit("]")))).alias("parts"))
+        return F.when(span["start"] < done["at"], F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["parts"], F.array(more(F.greatest(span["end"] - done["at"], F.lit(0))))).alias("parts"))).otherwise(
+            F.struct(span["end"].alias("at"), F.concat(done["parts"], F.array(gap, mark(span["end"] - span["start"], span["kind"]))).alias("parts"))
         )
 
     rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
     return F.when(F.size(found) > 0, F.aggregate(found, start, add, rest)).otherwise(text)
 
 
-def sanitised(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`documents` with personal data and disclosing words replaced in `text`; all rows and columns stay, null texts too.
+def redacted(text: Column, found: Column) -> Column:
+    """The text with each span replaced by its kind in brackets; of overlapping spans the first decides."""
+    return _replaced(text, found, lambda length, kind: F.concat(F.lit("["), kind, F.lit("]")), lambda length: F.lit(""))
 
-    `key` must identify rows: it joins the spans back to their text.
-    """
-    found = scan(documents, key, text).where(F.size("spans") > 0).select(F.col(key).alias("_key"), F.col("spans").alias("_spans"))
-    joined = documents.join(found, documents[key] == found["_key"], "left")
-    body = documents[text]
-    clean = F.when(F.col("_spans").isNull(), body).otherwise(redacted(body, F.col("_spans")))
-    return joined.select(*[clean.alias(c) if c == text else documents[c] for c in documents.columns])
+
+def sanitised(documents: DataFrame, text: str = "text") -> DataFrame:
+    """`documents` with personal data and disclosing words replaced in `text`; all rows and columns stay, null texts too."""
+    clean = F.when(F.col(f"`{text}`").isNotNull(), redacted(F.col("_body"), F.col("_spans")))
+    return _examined(documents, text).select(*[clean.alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns])
