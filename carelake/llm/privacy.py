@@ -30,6 +30,9 @@ REMOVED, GENERALISED = "term", "topic"
 REMOVE_FROM = 0.8
 GENERALISE_FROM = 0.6
 
+#: Up to so many disclosing words are sent to every executor, some 50 MB; more are joined by a shuffle of all words.
+SENT = 500_000
+
 _LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
@@ -107,7 +110,7 @@ def _examined(documents: DataFrame, text: str) -> DataFrame:
     texts = stored(documents.withColumns({"_text": F.xxhash64(body), "_base": base_spans(body)})).withColumn("_body", body)
     telling = disclosing_words(texts)
     written = texts.select("_text", F.explode(_words()).alias("word"))
-    told = written.join(telling, F.lower("word") == F.col("term"))
+    told = written.join(F.broadcast(telling) if telling.count() <= SENT else telling, F.lower("word") == F.col("term"))
     removed = F.col("share") >= REMOVE_FROM
     # Texts that share a hash by chance are searched for each other's words, which are to be replaced anywhere.
     listed = stored(told.groupBy("_text").agg(F.collect_set(F.when(removed, F.col("word"))).alias("_removed"), F.collect_set(F.when(~removed, F.col("word"))).alias("_general")))
