@@ -26,8 +26,8 @@ PIVOTS = 32
 BLOCK = 2048
 
 
-def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors scaled to length 1, one row each, and whether each is usable (not null, not zero, all finite, as long as the first usable)."""
+def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Vectors scaled to length 1, one row each, filled up with zeros; their sizes; and whether each is usable (not null, not zero, all finite)."""
     lists = column.cast(pa.list_(pa.float64()))
     sizes = np.array([len(v) if v is not None else 0 for v in lists.to_pylist()]) if lists.null_count else np.diff(lists.offsets.to_numpy())
     width = int(sizes.max()) if len(sizes) else 0
@@ -41,7 +41,7 @@ def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     with np.errstate(all="ignore"):
         rows = rows / np.abs(rows).max(axis=1, initial=0.0)[:, None]
         rows = rows / np.sqrt((rows * rows).sum(axis=1))[:, None]
-    return rows, np.isfinite(rows).all(axis=1) & (sizes > 0)
+    return rows, sizes, np.isfinite(rows).all(axis=1) & (sizes > 0)
 
 
 def _distinct_vectors(vectors: DataFrame, vector: str) -> DataFrame:
@@ -50,9 +50,9 @@ def _distinct_vectors(vectors: DataFrame, vector: str) -> DataFrame:
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, usable = _units(batch.column(1))
+            rows, sizes, usable = _units(batch.column(1))
             at = np.flatnonzero(usable)
-            raw = pa.array([r.tobytes() for r in np.ascontiguousarray(rows[at], "<f8")], pa.binary())
+            raw = pa.array([rows[i, : sizes[i]].astype("<f8").tobytes() for i in at], pa.binary())
             yield pa.record_batch([batch.column(0).take(pa.array(at)), raw], ["node", "unit"])
 
     return vectors.select(F.col("_node").alias("node"), column.alias("v")).mapInArrow(scale, "node long, unit binary")

@@ -33,3 +33,11 @@ def test_linked_vectors(spark):
         label = np.array([label[near[i]].min() for i in range(85)])
     assert found == {i: (int(near[i].sum()) - 1, int(label[i])) for i in range(85)} | {i: (0, i) for i in range(85, 89)}
     assert vectors.linked_vectors(frame.limit(0)).count() == 0
+
+
+def test_vectors_of_other_sizes_change_nothing(spark):
+    same, short = [3.0, -1.0, 2.0, 5.0], [1.0, 2.0]
+    rows = [same] * 16 + [[1.0] * 9, short, [*short, 0.0, 0.0]]
+    frame = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>").repartition(4, "vec_id")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.linked_vectors(frame).collect()}
+    assert found == {i: (15, 0) for i in range(16)} | {i: (0, i) for i in range(16, 19)}
