@@ -25,17 +25,25 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality.scored(docs, model, name="_score").where(F.col("_score") >= LEAST_QUALITY).drop("_score")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with a number for each row, as ids can be missing or repeated; stored, so that the numbers stay."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates (five-word sequences, similarity 0.8)."""
-    groups = similarity.near_duplicates(docs.select("doc_id", "text"))
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row, the first with the smallest id, of each group of near-duplicates (five-word sequences, similarity 0.8)."""
+    rows = _numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    groups = similarity.near_duplicates(rows.select(order.alias("_order"), "text"), key="_order")
+    copies = groups.where("_order.row <> component_id.row").select(F.col("_order.row").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
-    found = contamination.scan(docs.select("doc_id", "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where(contamination.contaminated()).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    found = contamination.scan(rows.select("_row", "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="_row")
+    return rows.join(found.where(contamination.contaminated()).select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def private_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
