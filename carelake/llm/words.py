@@ -13,7 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+#: Text that is worked on at once; the arrays made for it take about 60 times as much.
+SLICE_BYTES = 256 << 10
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -131,7 +132,17 @@ def run_hashes(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(values * weights[place], offsets) + sizes.astype(np.uint64))
 
 
-def split_words(texts: pa.Array, kind: WordClass) -> Words:
+@dataclass(frozen=True)
+class PlacedWords(Words):
+    """Words with their bytes: word `w` is `data[starts[w]:ends[w]]`, and text `t` is `data[edges[t]:edges[t + 1]]`."""
+
+    data: np.ndarray
+    edges: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def split_words(texts: pa.Array, kind: WordClass) -> PlacedWords:
     """Words of each text; a null text has none."""
     data, edges = text_bytes(texts)
     member = kind.member[data]
@@ -140,4 +151,4 @@ def split_words(texts: pa.Array, kind: WordClass) -> Words:
     before = np.concatenate([[False], member])[:-1] & ~breaks[:-1]
     after = np.concatenate([member, [False]])[1:] & ~breaks[1:]
     starts, ends = np.flatnonzero(member & ~before), np.flatnonzero(member & ~after) + 1
-    return Words(run_hashes(kind.value[data[member]], ends - starts), np.searchsorted(starts, edges))
+    return PlacedWords(run_hashes(kind.value[data[member]], ends - starts), np.searchsorted(starts, edges), data, edges, starts, ends)
