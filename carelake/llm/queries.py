@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import contamination, licenses, packing, privacy, quality, runs, search, secrets, similarity, spans, substrings, urls, vectors
+from carelake.llm import contamination, language, licenses, packing, privacy, quality, runs, search, secrets, similarity, spans, substrings, urls, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -116,3 +116,11 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
         F.expr("1000 * _longest.length div -_longest.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("kept", 256).alias("collapsed_sha256"),
     )
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document by a language model and by word frequencies; a seventh is never learned from."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    found = language.scored(documents, ~held_out)
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
