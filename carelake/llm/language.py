@@ -34,9 +34,9 @@ _END = np.uint64(0)
 #: Stands before the first token.
 _START = SYMBOLS
 #: Kinds of features, and rows of weights for each as a power of two.
-KINDS, BITS = 6, 13
+KINDS, BITS = 4, 13
 #: Rounds of training, tasks in each at most, tokens in a step, and the length of steps.
-ROUNDS, TRAINERS, STEP, RATE = 4, 256, 2048, 0.15
+ROUNDS, TRAINERS, STEP, RATE = 4, 256, 2048, 0.1
 #: Words that are at least 1 in 2**SHARE tokens are known to all tasks; there are at most 2**SHARE of them.
 SHARE = 20
 #: Distinct words that a task counts before it sends the counts on.
@@ -148,7 +148,7 @@ def _encoded(texts: DataFrame, known: Lexicon) -> DataFrame:
                 symbol = np.append(known.symbols, -1)[place]
                 apart = (symbol < 0) & (hashes != _END)
                 symbol = np.where(symbol >= 0, symbol, np.where(apart, _WORDS + endings, 0))
-                total = lambda values, chosen: pa.array(np.bincount(owner[chosen], values[chosen], b - a))
+                total = lambda values, chosen: pa.array(np.bincount(owner[chosen], values[chosen], b - a).astype(float))
                 every = np.ones(len(hashes), bool)
                 rare = np.flatnonzero(~common)
                 rare = rare[np.lexsort((hashes[rare], owner[rare]))]
@@ -183,11 +183,11 @@ class Model:
 
     def steps(self, symbols: np.ndarray, before: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Rows of weights, plain logits and outcome for the class of each symbol, then for its place in the class."""
-        one, two, three = before
+        one, two = before
         kind = symbols // WIDTH
-        pair = lambda a, b: (a + 1) * (SYMBOLS + 1) + b
-        yield _rows(0, one, two, three, pair(one, two)), self.classes, kind
-        yield _rows(4, pair(kind, one), pair(kind, two)), self.places[kind], symbols % WIDTH
+        pair = lambda a, b: a * (SYMBOLS + 1) + b
+        yield _rows(0, one, two, pair(one, two)), self.classes, kind
+        yield _rows(3, pair(kind, one)), self.places[kind], symbols % WIDTH
 
     def logarithms(self, symbols: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Natural logarithm of each symbol's probability."""
@@ -205,18 +205,17 @@ class Model:
 
     def learn(self, symbols: np.ndarray, before: np.ndarray, met: np.ndarray) -> None:
         """One step along the gradient; `met` counts how often each row was used."""
+        weights, places = self.weights.reshape(-1), np.arange(WIDTH)
         for rows, plain, outcome in self.steps(symbols, before):
             gradient = np.exp(self._logits(rows, plain))
             gradient /= gradient.sum(axis=1, keepdims=True)
             gradient[np.arange(len(symbols)), outcome] -= 1
-            for one in rows:
-                order = np.argsort(one, kind="stable")
-                starts = distinct_runs(one[order])
-                row = one[order[starts]]
-                change = np.add.reduceat(gradient[order], starts)
-                self.squares[row] += np.square(change).mean(axis=1)
-                self.weights[row] -= RATE * change / np.sqrt(self.squares[row] + 1e-2)[:, None]
-                met[row] += np.diff(np.append(starts, len(one)))
+            square = np.square(gradient).mean(axis=1)
+            for row in rows:
+                np.add.at(self.squares, row, square)
+                change = gradient * (RATE / np.sqrt(self.squares[row] + 1e-2))[:, None]
+                np.subtract.at(weights, (row[:, None] * WIDTH + places).ravel(), change.ravel())
+                np.add.at(met, row, 1)
 
 
 def _rows(first: int, *values: np.ndarray) -> np.ndarray:
@@ -226,11 +225,11 @@ def _rows(first: int, *values: np.ndarray) -> np.ndarray:
 
 
 def _histories(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Symbols with the three before each and the row of their text, some at a time."""
+    """Symbols with the two before each and the row of their text, some at a time."""
     symbols, owner = joined(batch.column("_symbols"), np.uint16)
     symbols = symbols.astype(np.int64)
-    before = np.full((3, len(symbols)), _START)
-    for gap in (1, 2, 3):
+    before = np.full((2, len(symbols)), _START)
+    for gap in (1, 2):
         before[gap - 1, gap:] = np.where(owner[gap:] == owner[:-gap], symbols[:-gap], _START)
     for at in range(0, len(symbols), STEP):
         yield symbols[at : at + STEP], before[:, at : at + STEP], owner[at : at + STEP]

@@ -139,16 +139,27 @@ def scan(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
 
 def _replaced(text: Column, found: Column, mark: Callable[[Column, Column], Column], more: Callable[[Column], Column]) -> Column:
     """The text with `mark` of length and kind for each span, and `more` of the length by which an overlapping one goes on."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    def replaced(part: Column, spans: Column, begin: Column) -> Column:
+        """The part of the text from `begin` to the end of `spans`."""
 
-    def add(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.when(span["start"] < done["at"], F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["parts"], F.array(more(F.greatest(span["end"] - done["at"], F.lit(0))))).alias("parts"))).otherwise(
-            F.struct(span["end"].alias("at"), F.concat(done["parts"], F.array(gap, mark(span["end"] - span["start"], span["kind"]))).alias("parts"))
-        )
+        def add(done: Column, span: Column) -> Column:
+            gap = F.substring(part, done["at"] - begin + 1, span["start"] - done["at"])
+            return F.when(span["start"] < done["at"], F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["parts"], F.array(more(F.greatest(span["end"] - done["at"], F.lit(0))))).alias("parts"))).otherwise(
+                F.struct(span["end"].alias("at"), F.concat(done["parts"], F.array(gap, mark(span["end"] - span["start"], span["kind"]))).alias("parts"))
+            )
 
-    rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(found) > 0, F.aggregate(found, start, add, rest)).otherwise(text)
+        start = F.struct(begin.alias("at"), F.array().cast("array<string>").alias("parts"))
+        return F.aggregate(spans, start, add, lambda done: F.array_join(done["parts"], ""))
+
+    def whole(blocks: Column) -> Column:
+        ends = F.transform(blocks, lambda block: F.array_max(F.transform(block, lambda s: s["end"])))
+        begins = spans.before_each(ends, F.greatest)
+        parts = F.zip_with(blocks, begins, lambda block, begin: F.struct(block.alias("spans"), begin.alias("begin"), F.array_max(F.transform(block, lambda s: s["end"])).alias("end")))
+        cut = lambda p: F.substring(text, p["begin"] + 1, F.greatest(p["end"] - p["begin"], F.lit(0)))
+        done = F.transform(parts, lambda p: spans.bound(cut(p), lambda part: replaced(part, p["spans"], p["begin"])))
+        return F.concat(F.array_join(done, ""), F.substring(text, F.array_max(ends) + 1, F.length(text)))
+
+    return F.when(F.size(found) > 0, spans.bound(spans.in_blocks(found), whole)).otherwise(text)
 
 
 def redacted(text: Column, found: Column) -> Column:
@@ -158,5 +169,9 @@ def redacted(text: Column, found: Column) -> Column:
 
 def sanitised(documents: DataFrame, text: str = "text") -> DataFrame:
     """`documents` with personal data and disclosing words replaced in `text`; all rows and columns stay, null texts too."""
-    clean = F.when(F.col(f"`{text}`").isNotNull(), redacted(F.col("_body"), F.col("_spans")))
-    return _examined(documents, text).select(*[clean.alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns])
+    others = [c for c in documents.columns if c != text]
+    # The other columns travel in one, so that none of their names meets a name used here.
+    rest = F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])
+    found = _examined(documents.select(rest.alias("_rest"), F.col(f"`{text}`").alias("_given")), "_given")
+    clean = F.when(F.col("_given").isNotNull(), redacted(F.col("_body"), F.col("_spans")))
+    return found.select(*[clean.alias(c) if c == text else F.col(f"_rest.c{others.index(c)}").alias(c) for c in documents.columns])

@@ -13,9 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from carelake.llm.words import slices, text_bytes
 
@@ -133,19 +132,22 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     known = labels.where(F.col(label).isin(0, 1) & ~held_out(F.col(key))).groupBy(F.col(key).alias("_key")).agg(F.min(label).alias("_good"))
     chosen = known.orderBy(F.xxhash64("_key"), "_key").limit(sample)
     joined = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key")
+    # An id that repeats gives its smallest text alone, so no more than the sample reaches Spark's driver.
+    joined = joined.groupBy("_key", "_good").agg(F.min("_text").alias("_text"))
     table = joined.select("_key", "_text", "_good").toArrow().sort_by([("_key", "ascending"), ("_text", "ascending")])
     return fit(pa.concat_arrays(table["_text"].chunks) if table.num_rows else pa.array([], pa.string()), table["_good"].to_numpy())
 
 
-def scored(documents: DataFrame, model: Model, text: str = "text", name: str = "score") -> DataFrame:
-    """Adds the probability that a text is good; empty and null texts get that of no evidence."""
-    columns = documents.columns
-    schema = StructType([*documents.schema.fields, StructField(name, DoubleType())])
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def probability(model: Model, text: Column) -> Column:
+    """Probability that a text is good; empty and null texts get that of no evidence.  Only the texts go to Python."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(texts))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = columns.index(text)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.score(batch.column(at)))], [*columns, name])
+    return F.arrow_udf(score, "double", F.ArrowUDFType.SCALAR)(text)
 
-    return documents.mapInArrow(score, schema)
+
+def scored(documents: DataFrame, model: Model, text: str = "text", name: str = "score") -> DataFrame:
+    """Adds the probability that a text is good."""
+    return documents.withColumn(name, probability(model, F.col(f"`{text}`")))

@@ -34,5 +34,12 @@ def stored(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def unused(frame: DataFrame, name: str) -> str:
+    """`name`, or one like it that no column of `frame` has."""
+    while name.lower() in {c.lower() for c in frame.columns}:
+        name = f"_{name}"
+    return name
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
