@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import contamination, packing, privacy, quality, similarity
-from carelake.llm.working import stored
+from carelake.llm.working import stored, unused
 
 #: Documents scoring below this are rejected.
 LEAST_QUALITY = 0.3
@@ -22,28 +22,29 @@ LEAST_QUALITY = 0.3
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject; it learns from the labelled ones."""
     model = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.scored(docs, model, name="_score").where(F.col("_score") >= LEAST_QUALITY).drop("_score")
+    return docs.where(quality.probability(model, docs["text"]) >= LEAST_QUALITY)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """`docs` with a number for each row, as ids can be missing or repeated; stored, so that the numbers stay."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a number for each row, as ids can be missing or repeated, and its column; stored, so that the numbers stay."""
+    row = unused(docs, "row")
+    return stored(docs.withColumn(row, F.monotonically_increasing_id())), row
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row, the first with the smallest id, of each group of near-duplicates (five-word sequences, similarity 0.8)."""
-    rows = _numbered(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    rows, row = _numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
     groups = similarity.near_duplicates(rows.select(order.alias("_order"), "text"), key="_order")
-    copies = groups.where("_order.row <> component_id.row").select(F.col("_order.row").alias("_row"))
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    copies = groups.where("_order.row <> component_id.row").select(F.col("_order.row").alias(row))
+    return rows.join(copies, row, "left_anti").select(docs.columns)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
-    rows = _numbered(docs)
-    found = contamination.scan(rows.select("_row", "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="_row")
-    return rows.join(found.where(contamination.contaminated()).select("_row"), "_row", "left_anti").select(docs.columns)
+    rows, row = _numbered(docs)
+    found = contamination.scan(rows.select(row, "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key=row)
+    return rows.join(found.where(contamination.contaminated()).select(row), row, "left_anti").select(docs.columns)
 
 
 def private_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
