@@ -25,26 +25,31 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.where(quality.probability(model, docs["text"]) >= LEAST_QUALITY)
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """`docs` with a number for each row, as ids can be missing or repeated, and its column; stored, so that the numbers stay."""
-    row = unused(docs, "row")
-    return stored(docs.withColumn(row, F.monotonically_increasing_id())), row
+def _with_digest(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a hash of their text and its column: ids can be missing or repeated, and equal texts get equal decisions."""
+    digest = unused(docs, "digest")
+    return docs.withColumn(digest, F.xxhash64("text", F.length("text"))), digest
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row, the first with the smallest id, of each group of near-duplicates (five-word sequences, similarity 0.8)."""
-    rows, row = _numbered(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
+    """One row, with the smallest id, of each group of near-duplicates (five-word sequences, similarity 0.8); rows alike in id and text are one."""
+    rows, digest = _with_digest(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(digest).alias("digest"))
     groups = similarity.near_duplicates(rows.select(order.alias("_order"), "text"), key="_order")
-    copies = groups.where("_order.row <> component_id.row").select(F.col("_order.row").alias(row))
-    return rows.join(copies, row, "left_anti").select(docs.columns)
+    copies = stored(groups.where("_order <> component_id").select("_order.id", F.col("_order.digest").alias("_copy")).distinct())
+    same = lambda found: rows["doc_id"].eqNullSafe(found["id"]) & (rows[digest] == found["_copy"])
+    # Rows alike in id and text are one key above; one of them stays.
+    repeated = stored(rows.groupBy(F.col("doc_id").alias("id"), F.col(digest).alias("_copy")).count().where("count > 1").drop("count"))
+    several = rows.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", digest])
+    left = rows.join(repeated, same(repeated), "left_anti").unionAll(several)
+    return left.join(copies, left["doc_id"].eqNullSafe(copies["id"]) & (left[digest] == copies["_copy"]), "left_anti").select(docs.columns)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
-    rows, row = _numbered(docs)
-    found = contamination.scan(rows.select(row, "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key=row)
-    return rows.join(found.where(contamination.contaminated()).select(row), row, "left_anti").select(docs.columns)
+    rows, digest = _with_digest(docs)
+    found = contamination.scan(rows.select(digest, "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key=digest)
+    return rows.join(found.where(contamination.contaminated()).select(digest).distinct(), digest, "left_anti").select(docs.columns)
 
 
 def private_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
