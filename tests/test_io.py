@@ -62,6 +62,26 @@ def test_jdbc_export_round_trip(spark, odd_dir, scratch):
     assert back.exceptAll(claims).count() == 0 and claims.exceptAll(back).count() == 0
 
 
+def test_export_leaves_no_row_twice(spark, small_dir, scratch, monkeypatch):
+    import pytest
+    from carelake.sources import jdbc
+    url, table = f"jdbc:derby:memory:twice{os.path.basename(scratch)};create=true", '"public".members'
+    members, load, loads = load_members(spark, small_dir), jdbc._load, []
+
+    def failing(df, *rest):
+        # What a task does that fails after its insert and runs again: its rows arrive twice.
+        loads.append(1)
+        load(df.unionAll(df.limit(5)) if len(loads) in again else df, *rest)
+
+    monkeypatch.setattr(jdbc, "_load", failing)
+    again = {1}
+    assert jdbc.export_table(members, url, table, jdbc.MEMBERS_DDL) == members.count() and len(loads) == 2
+    again = set(range(9))
+    with pytest.raises(RuntimeError, match="unchanged"):
+        jdbc.export_table(members.limit(3), url, table, jdbc.MEMBERS_DDL)
+    assert_same_rows(read_back(spark, url, table).collect(), members.collect())
+
+
 def test_export_job_takes_the_address_from_the_environment(spark, odd_dir, scratch, monkeypatch):
     import pytest
     monkeypatch.delenv("DATABASE_URL", raising=False)
