@@ -185,8 +185,8 @@ def claims_per_member(claims: DataFrame) -> DataFrame:
     )
 
 
-def rollup_measures(parts: DataFrame) -> DataFrame:
-    """Finish per-member measures from their sums and counts."""
+def rollup_measures(parts: DataFrame, keep=()) -> DataFrame:
+    """Finish per-member measures from their sums and counts; ``keep`` names columns of ``parts`` to carry along."""
     return parts.select(
         "member_id",
         F.col("_claims").cast("bigint").alias("total_claims"),
@@ -194,6 +194,7 @@ def rollup_measures(parts: DataFrame) -> DataFrame:
         ratio_half_even(F.col("_los"), F.col("_los_n"), num_scale=0).alias("avg_length_of_stay"),
         ratio_half_even(F.col("_readm") * 100, F.col("_readm_n"), num_scale=0).alias("readmission_rate"),
         ratio_half_even(F.col("_ed"), F.col("_ed_n"), num_scale=0).alias("avg_prior_ed_visits"),
+        *keep,
     )
 
 

@@ -13,6 +13,7 @@ from carelake.streaming.quality import streaming_quality_counts
 from carelake.streaming.rollup import incremental_member_rollup_merge
 from carelake.streaming.scoring import streaming_risk_scoring
 from carelake.streaming.utilization import streaming_utilization_monthly
+from tests.helpers import claim_row, claims_df
 
 
 def land_in_parts(df, folder, parts, start=0):
@@ -117,3 +118,18 @@ def test_empty_landing_folder_gives_empty_results(spark, odd_dir, scratch):
     assert incremental_member_rollup_merge(spark, land, None, f"{scratch}/r").count() == 0
     counts = streaming_quality_counts(spark, land, None, members, f"{scratch}/q").collect()
     assert len(counts) == 7 and all(r["violations"] == 0 for r in counts)
+
+
+def test_a_batch_rewrites_only_its_members_buckets(spark, scratch):
+    import os
+
+    land, work = f"{scratch}/land", f"{scratch}/work"
+    many = claims_df(spark, [claim_row(f"C{i}", f"M{i}") for i in range(300)])
+    many.coalesce(1).write.mode("append").parquet(land)
+    incremental_member_rollup_merge(spark, land, None, work)
+    files = lambda: {f"{d}/{x}" for d, _, names in os.walk(f"{work}/generation-0/state/data") for x in names if x.endswith(".parquet")}
+    before = files()
+    claims_df(spark, [claim_row("C7", "M7"), claim_row("C8", "M7", stay=9)]).coalesce(1).write.mode("append").parquet(land)
+    rows = {r["member_id"]: r for r in incremental_member_rollup_merge(spark, land, None, work).collect()}
+    assert len(files() - before) == 1 and before <= files()
+    assert len(rows) == 300 and (rows["M7"]["total_claims"], rows["M7"]["avg_length_of_stay"], rows["M8"]["total_claims"]) == (3, 5.0, 1)
