@@ -6,11 +6,18 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`; a temporary one where none is set, as in a local session."""
-    return spark.conf.get("spark.checkpoint.dir", None) or _local_folder()
+    """The folder named by `spark.checkpoint.dir`; a temporary one where none is set in a local session.
+
+    On a cluster a folder of one machine would lose rows, so a missing setting is an error there.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and not spark.sparkContext.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return folder or _local_folder()
 
 
 def _local_folder() -> str:
@@ -34,6 +41,16 @@ def stored(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+#: Rows of a few numbers that are sent to every executor at most, some 50 MB.
+SENT = 500_000
+
+
+def listed(keys: DataFrame) -> DataFrame:
+    """A table of short keys, stored; sent to every executor where it has `SENT` rows at most, else joined by a shuffle."""
+    table = stored(keys)
+    return F.broadcast(table) if table.count() <= SENT else table
+
+
 def unused(frame: DataFrame, name: str) -> str:
     """`name`, or one like it that no column of `frame` has."""
     while name.lower() in {c.lower() for c in frame.columns}:

@@ -28,3 +28,17 @@ def test_personal_data_goes_from_every_row(spark):
     rows = [(None, "to a.b@mail.example"), (3, "to a.b@mail.example"), (3, "to a.b@mail.example"), (3, "to nobody")]
     clean = corpus_pipeline.private_documents(spark, _documents(spark, rows), "").collect()
     assert sorted(r["text"] for r in clean) == ["to [email]"] * 3 + ["to nobody"]
+
+
+def test_any_column_names_pass(spark, scratch):
+    # Made-up documents whose other columns have names that the stages might use themselves.
+    schema = "doc_id long, text string, n_chars long, digest long, _base string, _text string, _row int, score double"
+    docs = spark.createDataFrame([(i, f"{PASSAGE} {i} {'a.b@mail.example' * (i == 1)}", 9, i, "b", "t", i, 0.5) for i in range(3)] + [(None, None, None, None, None, None, None, None)], schema)
+    spark.createDataFrame([(1, "nothing of the kind")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, scratch)
+        assert kept.columns == docs.columns, name
+        rest = [c for c in docs.columns if c not in ("text", "n_chars")]
+        assert {tuple(r) for r in kept.select(rest).collect()} <= {tuple(r) for r in docs.select(rest).collect()}, name
+        assert kept.count() >= (2 if name == "near_duplicates" else 4), name
