@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import contamination, packing, privacy, quality, similarity
-from carelake.llm.working import stored, unused
+from carelake.llm.working import listed, stored, unused
 
 #: Documents scoring below this are rejected.
 LEAST_QUALITY = 0.3
@@ -36,10 +36,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     rows, digest = _with_digest(docs)
     order = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(digest).alias("digest"))
     groups = similarity.near_duplicates(rows.select(order.alias("_order"), "text"), key="_order")
-    copies = stored(groups.where("_order <> component_id").select("_order.id", F.col("_order.digest").alias("_copy")).distinct())
+    copies = listed(groups.where("_order <> component_id").select("_order.id", F.col("_order.digest").alias("_copy")).distinct())
     same = lambda found: rows["doc_id"].eqNullSafe(found["id"]) & (rows[digest] == found["_copy"])
     # Rows alike in id and text are one key above; one of them stays.
-    repeated = stored(rows.groupBy(F.col("doc_id").alias("id"), F.col(digest).alias("_copy")).count().where("count > 1").drop("count"))
+    repeated = listed(rows.groupBy(F.col("doc_id").alias("id"), F.col(digest).alias("_copy")).count().where("count > 1").drop("count"))
     several = rows.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", digest])
     left = rows.join(repeated, same(repeated), "left_anti").unionAll(several)
     return left.join(copies, left["doc_id"].eqNullSafe(copies["id"]) & (left[digest] == copies["_copy"]), "left_anti").select(docs.columns)
@@ -49,7 +49,7 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Documents of which less than a twentieth is benchmark text."""
     rows, digest = _with_digest(docs)
     found = contamination.scan(rows.select(digest, "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key=digest)
-    return rows.join(found.where(contamination.contaminated()).select(digest).distinct(), digest, "left_anti").select(docs.columns)
+    return rows.join(listed(found.where(contamination.contaminated()).select(digest).distinct()), digest, "left_anti").select(docs.columns)
 
 
 def private_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
