@@ -1,101 +1,115 @@
 """Licence notices in texts, found through a positional index of rare words.
 
-Each template is a phrase that a notice must hold.  Its rarest word in the
-corpus (highest inverse document frequency) is the one looked up; where that
-word stands in a text, its place in the template says where the phrase would
-begin, and the whole phrase is then compared there.
+The words of all templates are counted in the corpus, and each template is
+looked up by its rarest ones (highest inverse document frequency).  Where such
+a word stands in a text, its place in the template says where the template
+would begin.  Where enough words agree on a beginning, the key phrases of the
+template are compared there, so a notice with changed words is still found.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Phrases whose places are counted, with their labels.
-BASE_PHRASES = {
-    "mit license": "mit",
-    "apache license": "apache",
-    "general public license": "gpl",
-}
-
-#: Further phrases that identify a notice.
-NOTICE_PHRASES = {
-    "apache license version 2 0": "apache-2.0",
-    "permission is hereby granted free of charge": "mit",
-    "redistribution and use in source and binary forms": "bsd",
-    "bsd license": "bsd",
-    "general public license version 2": "gpl-2.0",
-    "general public license version 3": "gpl-3.0",
-    "lesser general public license": "lgpl",
-    "affero general public license": "agpl",
-    "mozilla public license": "mpl",
-    "creative commons attribution": "cc-by",
-    "licensed under cc by": "cc-by",
-    "licensed under cc by nc": "cc-by-nc",
-    "licensed under cc by sa": "cc-by-sa",
-    "all rights reserved": "reserved",
-}
+from carelake.llm.notices import TEMPLATES, Template
+from carelake.llm.spans import bound
+
+#: Rare words by which a wording is looked up, and how many of them must agree on where it begins.
+LOOKED_UP, AGREEING = 8, 5
+
+#: Words by which a notice may be longer or shorter than its template between two places that are compared.
+SHIFT = 2
 
 #: Everything between words, which are runs of ASCII letters, digits and non-ASCII characters.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_PLACES = "array<struct<start: int, phrase: string, label: string>>"
+
+
+def _strings(values: Iterable[str]) -> Column:
+    return F.array(*[F.lit(v) for v in values])
 
 
-def _vocabulary(phrases: Mapping[str, str]) -> list[str]:
-    return sorted({w for p in phrases for w in p.split()})
+def document_frequency(texts: DataFrame, vocabulary: list[str], text: str = "text") -> dict[str, int]:
+    """In how many texts each vocabulary word stands; words that no text holds are left out."""
+    words = F.split(F.translate(f"`{text}`", _UPPER, _LOWER), BETWEEN)
+    held = texts.select(F.explode(F.array_intersect(words, _strings(vocabulary))).alias("word"))
+    return {r["word"]: r["count"] for r in held.groupBy("word").count().collect()}
 
 
-def word_rarity(texts: DataFrame, vocabulary: list[str], text: str = "text") -> dict[str, float]:
-    """Inverse document frequency of each vocabulary word over all texts; the result has one entry per word."""
-    body = F.lower(F.coalesce(F.col(f"`{text}`"), F.lit("")))
-    inside = BETWEEN[:-1]
-    holds = lambda w: body.contains(w) & body.rlike(f"(?:^|{inside}){w}(?:{inside}|$)")
-    rare = [w for w in vocabulary if len(w) > 3]
-    seen = texts.agg(*[F.count_if(holds(w)).alias(w) for w in rare]).first()
-    return {w: 1 / (1 + math.log1p(seen[w])) if w in rare else 0.0 for w in vocabulary}
+def _begins(template: list[str], phrase: str) -> int:
+    """Where the words of a key phrase first stand in a template."""
+    words = phrase.split()
+    return next(i for i in range(len(template)) if template[i : i + len(words)] == words)
 
 
-def scan(documents: DataFrame, phrases: Mapping[str, str] | None = None, text: str = "text") -> DataFrame:
-    """Adds n_words and `places`, an array of (start, phrase, label), to `documents`.
+def scan(documents: DataFrame, templates: Iterable[Template] = TEMPLATES, text: str = "text") -> DataFrame:
+    """Adds n_words and `places`, an array of (start, phrase, label), to `documents`; columns of these names are replaced.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z equal to
-    a-z, counted from 0.  Places are all starts of all phrases, in order of
-    start; overlapping ones are all kept.  A null or empty text has no words.
+    a-z, counted from 0.  Templates without key phrases are reported at all
+    their places, overlapping ones too.  Others are reported once for each
+    notice, at the word where most of it would begin, which is negative where a
+    text starts in the middle of a notice.  A null or empty text has no words.
     """
-    phrases = phrases or BASE_PHRASES | NOTICE_PHRASES
-    rarity = word_rarity(documents, _vocabulary(phrases), text)
-    anchors: dict[str, list[tuple[int, list[str], str]]] = {}
-    for phrase, label in phrases.items():
-        words = phrase.split()
-        at = max(range(len(words)), key=lambda i: (rarity[words[i]], len(words[i]), -i))
-        anchors.setdefault(words[at], []).append((at, words, label))
+    templates = list(templates)
+    seen = document_frequency(documents, sorted({w for t in templates for w in t.words.split()}), text)
+    postings: dict[str, list[Column]] = {}
+    facts, needed = [], set()
+    for template in templates:
+        words = template.words.split()
+        keys = template.keys or (template.words,)
+        required = {w for k in keys for w in k.split()}
+        rarest = sorted((i for i, w in enumerate(words) if w in seen), key=lambda i: (seen[words[i]], -len(words[i]), i))
+        rarest = rarest[: LOOKED_UP if template.keys else 2]
+        agreeing = min(AGREEING, len(words)) if template.keys else min(2, len(words))
+        if len(rarest) < agreeing or not required <= seen.keys():
+            continue
+        needed.add(min(required, key=lambda w: (len(w) < 4, seen[w], w)))
+        for i in rarest:
+            postings.setdefault(words[i], []).append(F.struct(F.lit(len(facts)).alias("template"), F.lit(i).alias("at")))
+        facts.append(F.struct(
+            F.lit(template.words).alias("phrase"), F.lit(template.label).alias("label"), F.lit(agreeing).alias("agreeing"),
+            F.lit(SHIFT if template.keys else 0).alias("shift"),
+            F.array(*[F.struct(F.lit(_begins(words, k)).alias("at"), _strings(k.split()).alias("words")) for k in keys]).alias("keys"),
+        ))
 
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    folded = F.lower(body)
-    likely = reduce(lambda x, y: x | y, [folded.contains(word) for word in sorted(anchors)])
-    split = documents.withColumn("_pieces", F.split(body, BETWEEN, -1))
-    edges = (F.get("_pieces", F.lit(0)) == "").cast("long") + ((F.size("_pieces") > 1) & (F.element_at("_pieces", -1) == "")).cast("long")
-    words = F.transform(F.filter("_pieces", lambda w: w != ""), lambda w: F.translate(w, _UPPER, _LOWER))
-    split = split.withColumn("n_words", F.size("_pieces") - edges).withColumn(
-        "_words", F.when(likely, words).otherwise(F.array().cast("array<string>"))
-    )
-    hits = F.filter(
-        F.transform("_words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda h: h["word"].isin(sorted(anchors))
-    )
-    split = split.withColumn("_hits", F.when(F.size("_words") > 0, hits))
-    found = [_places(word, at, words, label) for word, uses in anchors.items() for at, words, label in uses]
-    places = F.array_sort(F.concat(*found))
-    empty = F.array().cast("array<struct<start: int, phrase: string, label: string>>")
-    return split.withColumn("places", F.when(F.size("_hits") > 0, places).otherwise(empty)).drop("_pieces", "_words", "_hits")
-
-
-def _places(anchor: str, at: int, words: list[str], label: str) -> Column:
-    """Where a phrase stands, judged from each place of its anchor word."""
-    begins = F.transform(F.filter("_hits", lambda h: h["word"] == anchor), lambda h: h["at"] - at)
-    stands = lambda b: reduce(lambda x, y: x & y, [F.get("_words", b + i) == w for i, w in enumerate(words)], b >= 0)
-    return F.transform(F.filter(begins, stands), lambda b: F.struct(b.alias("start"), F.lit(" ".join(words)).alias("phrase"), F.lit(label).alias("label")))
+    likely = reduce(lambda x, y: x | y, [F.lower(body).contains(w) for w in sorted(needed)], F.lit(False))
+    split = documents.select(F.struct("*").alias("row"), F.split(body, BETWEEN, -1).alias("pieces"), likely.alias("likely"))
+    edges = (F.get("pieces", F.lit(0)) == "").cast("long") + ((F.size("pieces") > 1) & (F.element_at("pieces", -1) == "")).cast("long")
+    words = F.transform(F.filter("pieces", lambda w: w != ""), lambda w: F.translate(w, _UPPER, _LOWER))
+    none = F.array().cast(_PLACES)
+    places = F.when(F.col("likely"), bound(words, lambda w: _places(w, postings, F.array(*facts)))).otherwise(none) if facts else none
+    kept = [F.col("row")[c].alias(c) for c in documents.columns if c.lower() not in ("n_words", "places")]
+    return split.select(*kept, (F.size("pieces") - edges).alias("n_words"), places.alias("places"))
+
+
+def _places(words: Column, postings: dict[str, list[Column]], facts: Column) -> Column:
+    """Templates that stand in `words`: the postings of its rare words, intersected by where they let a template begin."""
+    index = F.create_map(*[x for word, uses in sorted(postings.items()) for x in (F.lit(word), F.array(*uses))])
+    fact = lambda found: F.get(facts, found["template"])
+    hits = F.filter(F.transform(words, lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda h: h["word"].isin(sorted(postings)))
+    implied = F.flatten(F.transform(hits, lambda h: F.transform(
+        index[h["word"]], lambda p: F.struct(p["template"].alias("template"), (h["at"] - p["at"]).alias("start"))
+    )))
+
+    def near(one: Column, other: Column) -> Column:
+        return F.coalesce((one["template"] == other["template"]) & (other["start"] - one["start"] <= fact(one)["shift"]), F.lit(False))
+
+    def stands(begin: Column, key: Column) -> Column:
+        return F.when(begin >= 0, F.slice(words, begin + 1, F.size(key["words"])) == key["words"]).otherwise(False)
+
+    def verified(found: Column) -> Column:
+        moved = lambda key: F.exists(F.sequence(-fact(found)["shift"], fact(found)["shift"]), lambda d: stands(found["start"] + key["at"] + d, key))
+        return F.forall(fact(found)["keys"], moved)
+
+    # In order of template and beginning, as many words agree as lie within the shift.
+    agreed = bound(F.sort_array(implied), lambda s: F.filter(s, lambda x, i: near(x, F.get(s, i + fact(x)["agreeing"] - 1))))
+    once = bound(F.filter(agreed, verified), lambda s: F.filter(s, lambda x, i: (i == 0) | ~near(F.get(s, i - 1), x)))
+    return F.sort_array(F.transform(once, lambda x: F.struct(x["start"].alias("start"), fact(x)["phrase"].alias("phrase"), fact(x)["label"].alias("label"))))

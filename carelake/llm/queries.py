@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import contamination, language, licenses, packing, privacy, quality, runs, search, secrets, similarity, spans, substrings, urls, vectors
+from carelake.llm import contamination, language, licenses, notices, packing, privacy, quality, runs, search, secrets, similarity, spans, substrings, urls, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,7 +21,7 @@ def _count(found: Column, kind: str) -> Column:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence labels of every document, with the places of the three base phrases."""
     found = licenses.scan(_table(spark, data_dir, "documents").select("doc_id", "text"))
-    base = F.filter("places", lambda p: p["phrase"].isin(list(licenses.BASE_PHRASES)))
+    base = F.filter("places", lambda p: p["phrase"].isin(list(notices.BASE_PHRASES)))
     starts = F.transform(base, lambda p: p["start"].cast("long"))
     named = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
     longest = F.coalesce(F.array_max(F.transform("places", lambda p: F.size(F.split(p["phrase"], " ")))), F.lit(0))
