@@ -90,34 +90,28 @@ def _flag_sum(pred: Column, alias: str) -> Column:
 
 # -- aggregated summaries ----------------------------------------------------
 
+def _summary(df: DataFrame, key: str, rows: str, ids: str, nulls: str, checks: dict[str, Column]) -> DataFrame:
+    """One row: rows, distinct non-null ids, null cells, and the rows that fail each check.
+
+    Row checks are summed in place; only the ids are shuffled, to count the distinct ones.
+    """
+    total = lambda x: F.coalesce(F.sum(x), F.lit(0)).cast("bigint")
+    counted = df.agg(
+        F.count(F.lit(1)).alias(rows), total(_null_cells(df.columns)).alias(nulls),
+        *[total(bad.cast("int")).alias(name) for name, bad in checks.items()],
+    )
+    return _one_row_join(counted, df.agg(F.count_distinct(key).alias(ids)))
+
+
 def members_summary(members: DataFrame) -> DataFrame:
     """One row: rows, distinct non-null ids, null cells, ages out of range."""
-    per_id = members.groupBy("member_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(_null_cells(MEMBERS_SCHEMA.fieldNames())).alias("_nulls"),
-        _flag_sum(age_out_of_range(), "_age_bad"),
-    )
-    return per_id.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("m_rows"),
-        F.count("member_id").alias("m_ids"),
-        F.coalesce(F.sum("_nulls"), F.lit(0)).cast("bigint").alias("m_nulls"),
-        F.coalesce(F.sum("_age_bad"), F.lit(0)).cast("bigint").alias("m_age_bad"),
-    )
+    return _summary(members.select(MEMBERS_SCHEMA.fieldNames()), "member_id", "m_rows", "m_ids", "m_nulls", {"m_age_bad": age_out_of_range()})
 
 
 def claims_summary(claims: DataFrame) -> DataFrame:
     """One row: rows, distinct non-null ids, null cells, and each row-level check's failures."""
-    per_id = claims.groupBy("claim_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(_null_cells(CLAIMS_SCHEMA.fieldNames())).alias("_nulls"),
-        *[_flag_sum(pred(), f"_c{order}") for order, pred in CLAIM_ROW_CHECKS.items()],
-    )
-    return per_id.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("c_rows"),
-        F.count("claim_id").alias("c_ids"),
-        F.coalesce(F.sum("_nulls"), F.lit(0)).cast("bigint").alias("c_nulls"),
-        *[F.coalesce(F.sum(f"_c{o}"), F.lit(0)).cast("bigint").alias(f"c_bad{o}") for o in CLAIM_ROW_CHECKS],
-    )
+    checks = {f"c_bad{order}": pred() for order, pred in CLAIM_ROW_CHECKS.items()}
+    return _summary(claims.select(CLAIMS_SCHEMA.fieldNames()), "claim_id", "c_rows", "c_ids", "c_nulls", checks)
 
 
 def member_keys(members: DataFrame) -> DataFrame:
@@ -246,20 +240,25 @@ def duplicated_ids(df: DataFrame, key: str) -> DataFrame:
             .where(F.col("_copies") > 1).select(key, F.lit(True).alias("_repeated")))
 
 
-def flag_claims(claims: DataFrame, members: DataFrame) -> DataFrame:
+def unknown_members(claims: DataFrame, members: DataFrame) -> DataFrame:
+    """Distinct member ids of claims that the roster lacks (null matches only null)."""
+    used = claims.select(F.col("member_id").alias("_unknown")).distinct()
+    keys = member_keys(members)
+    return used.join(keys, used["_unknown"].eqNullSafe(keys["_mk"]), "left_anti").withColumn("_orphan", F.lit(True))
+
+
+def flag_claims(claims: DataFrame, repeated: DataFrame, unknown: DataFrame) -> DataFrame:
     """Claims rows with ``failed_checks``: names of the row-level checks each row fails.
 
-    Repeated ids are found by an aggregation joined back on claim_id; orphan
-    rows by a null-safe left join to the roster's distinct ids.  Both joins
-    are left joins of the claims, so AQE can split a skewed id.
+    ``repeated`` has the claim ids of several rows (`duplicated_ids`) and
+    ``unknown`` the ids of `unknown_members`.  Both are found from ids alone and
+    are few on sound data, so the full rows are joined to short tables.
     """
-    dup = duplicated_ids(claims, "claim_id")
-    keys = member_keys(members).withColumn("_known", F.lit(True))
-    flagged = (claims.join(dup, "claim_id", "left")
-               .join(keys, F.col("member_id").eqNullSafe(F.col("_mk")), "left"))
+    flagged = (claims.join(repeated, "claim_id", "left")
+               .join(unknown, F.col("member_id").eqNullSafe(F.col("_unknown")), "left"))
     preds = {
         2: F.col("claim_id").isNull() | F.coalesce(F.col("_repeated"), F.lit(False)),
-        4: F.col("_known").isNull(),
+        4: F.coalesce(F.col("_orphan"), F.lit(False)),
         **{o: p() for o, p in CLAIM_ROW_CHECKS.items()},
     }
     names = F.array_compact(F.array(*[F.when(preds[o], F.lit(CHECK_NAMES[o])) for o in CLAIMS_CHECK_ORDERS]))

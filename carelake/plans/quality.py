@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import quality
 from carelake.plans.workspace import workspace
-from carelake.sources.files import read_table, write_json_document, write_table
+from carelake.sources.files import read_table, stored_keys, write_json_document, write_table
 from carelake.sources.tables import load_claims, load_members
 
 
@@ -55,20 +54,22 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_null_profile(load_members(spark, data_dir), load_claims(spark, data_dir))
 
 
-def quarantine_claims(claims: DataFrame, members: DataFrame, quarantine_path: str, clean_path: str) -> None:
-    """Write failing rows (all columns plus check_name) to quarantine and passing rows to clean."""
-    flagged = quality.flag_claims(claims, members).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(quality.claims_violation_rows(flagged), quarantine_path)
-        write_table(flagged.where(F.size("failed_checks") == 0).drop("failed_checks"), clean_path)
-    finally:
-        flagged.unpersist()
+def quarantine_claims(claims: DataFrame, members: DataFrame, folder: str) -> str:
+    """Write failing rows (all columns plus check_name) and passing rows to ``folder``; returns the path of the failing ones.
+
+    Repeated claim ids and unknown member ids are stored first, so that neither write shuffles full rows for them.
+    """
+    repeated = stored_keys(quality.duplicated_ids(claims, "claim_id"), f"{folder}/repeated_claim_ids")
+    unknown = stored_keys(quality.unknown_members(claims, members), f"{folder}/unknown_member_ids")
+    flagged = quality.flag_claims(claims, repeated, unknown)
+    write_table(quality.claims_violation_rows(flagged), f"{folder}/claims_quarantine")
+    write_table(flagged.where(F.size("failed_checks") == 0).drop("failed_checks"), f"{folder}/claims_clean")
+    return f"{folder}/claims_quarantine"
 
 
 def claims_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    quarantine = workspace(spark, data_dir, "quality", "claims_quarantine")
-    clean = workspace(spark, data_dir, "quality", "claims_clean")
-    quarantine_claims(load_claims(spark, data_dir), load_members(spark, data_dir), quarantine, clean)
+    folder = workspace(spark, data_dir, "quality")
+    quarantine = quarantine_claims(load_claims(spark, data_dir), load_members(spark, data_dir), folder)
     return read_table(spark, quarantine).select("claim_id", "member_id", "check_name")
 
 

@@ -21,6 +21,17 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+#: Rows of a few short columns that are sent to every executor at most, some 50 MB.
+SHORT_TABLE_ROWS = 500_000
+
+
+def stored_keys(df: DataFrame, path: str) -> DataFrame:
+    """Keys written to ``path`` for joins: sent to every executor when counted to be few, else joined by a shuffle."""
+    write_table(df, path)
+    keys = df.sparkSession.read.schema(df.schema).parquet(path)
+    return F.broadcast(keys) if keys.count() <= SHORT_TABLE_ROWS else keys
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Replace a header CSV export, as a single file for marts of bounded size."""
     (df.coalesce(1) if single_file else df).write.mode("overwrite").option("header", True).csv(path)

@@ -6,7 +6,9 @@ import os
 import pytest
 
 from carelake.operators import quality
+from carelake.plans import quality as quality_jobs
 from carelake.plans.quality import QualityGateError, run_quality_report
+from carelake.sources import files
 from carelake.sources.tables import load_claims, load_members
 from tests.helpers import assert_same_rows, claim_row, claims_df, duck, member_row, members_df
 
@@ -113,7 +115,7 @@ def test_checks_match_duckdb(spark, data_root, folder):
                      ordered=True)
     assert_same_rows(quality.column_null_profile(m, c).collect(), con.sql(quality.COLUMN_NULL_PROFILE_SQL).fetchall())
     assert_same_rows(quality.schema_constraints(m, c).collect(), con.sql(quality.SCHEMA_CONSTRAINTS_SQL).fetchall())
-    rows = quality.claims_violation_rows(quality.flag_claims(c, m)).select("claim_id", "member_id", "check_name")
+    rows = quality.claims_violation_rows(quality.flag_claims(c, quality.duplicated_ids(c, "claim_id"), quality.unknown_members(c, m))).select("claim_id", "member_id", "check_name")
     assert_same_rows(rows.collect(), con.sql(quality.CLAIMS_VIOLATION_ROWS_SQL).fetchall())
     assert_same_rows(quality.members_violation_rows(m).collect(), con.sql(quality.MEMBERS_VIOLATION_ROWS_SQL).fetchall())
     assert_same_rows(quality.duplicate_claim_ids(c).collect(), con.sql(quality.DUPLICATE_CLAIM_IDS_SQL).fetchall())
@@ -121,6 +123,23 @@ def test_checks_match_duckdb(spark, data_root, folder):
                      con.sql(quality.PROVIDER_IDENTITY_CONFLICTS_SQL).fetchall())
 
 
+@pytest.mark.parametrize("most", [500_000, 0])
+def test_quarantine_and_clean_claims_make_up_the_table(spark, odd_dir, scratch, monkeypatch, most):
+    monkeypatch.setattr(files, "SHORT_TABLE_ROWS", most)
+    m, c = load_members(spark, odd_dir), load_claims(spark, odd_dir)
+    bad = spark.read.parquet(quality_jobs.quarantine_claims(c, m, scratch))
+    assert_same_rows(bad.select("claim_id", "member_id", "check_name").collect(), duck(odd_dir).sql(quality.CLAIMS_VIOLATION_ROWS_SQL).fetchall())
+    clean = spark.read.parquet(f"{scratch}/claims_clean")
+    assert clean.count() > 0 and clean.exceptAll(c).isEmpty()
+    assert c.exceptAll(clean).join(bad, "claim_id", "left_anti").where("claim_id is not null").isEmpty()
+
+
+def test_only_claim_ids_are_shuffled_for_the_report(spark, small_dir):
+    plan = quality.claims_summary(load_claims(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    by_id = [line for line in plan.splitlines() if "HashAggregate(keys=[claim_id" in line]
+    assert by_id and not any("sum(" in line for line in by_id)
+
+
 def test_null_profile_sums_to_missing_values(spark, odd_dir):
     m, c = load_members(spark, odd_dir), load_claims(spark, odd_dir)
     total = sum(r["null_count"] for r in quality.column_null_profile(m, c).collect())
