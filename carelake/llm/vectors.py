@@ -22,8 +22,10 @@ from carelake.llm.working import stored
 COSINE = 0.9
 #: Pivots are drawn from so many vectors at most; more pivots make smaller cells.
 PIVOTS = 32
-#: Vectors in a block.
-BLOCK = 2048
+#: Vectors in a block; small cells that lie close together share one.
+BLOCK = 8192
+#: Vectors of a block that are compared at once with another block.
+TILE = 512
 
 
 def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,6 +69,17 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.vstack(rows) if rows else np.empty((0, 0))
 
 
+def _shared_cells(pivots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Group of each cell: the cells nearest to each other, until they hold a block of vectors."""
+    group, open_cells, n = np.zeros(len(pivots), np.int64), np.arange(len(pivots)), 0
+    while len(open_cells):
+        near = open_cells[np.argsort(_distances(pivots[open_cells], pivots[open_cells[:1]])[:, 0], kind="stable")]
+        fits = max(1, int(np.searchsorted(np.cumsum(counts[near]), BLOCK, side="right")))
+        group[near[:fits]] = n
+        open_cells, n = np.sort(near[fits:]), n + 1
+    return group
+
+
 def _forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect what `linked` (left by right) connects, no more than there are rows and columns."""
     links, rows, columns = [], linked.any(axis=1), np.ones(len(right), bool)
@@ -117,7 +130,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, key: str = "vec_i
 
 def _compared(nodes: DataFrame, cosine: float, reach: float) -> DataFrame:
     """Links between distinct vectors of one size: rows (node, n) with link counts, and (node, other) that connect what is linked."""
-    spark = nodes.sparkSession
+    tile = TILE
     pivots = _matrix(nodes.orderBy(F.xxhash64("unit"), "node").limit(PIVOTS).select("unit").toArrow()["unit"])
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +143,10 @@ def _compared(nodes: DataFrame, cosine: float, reach: float) -> DataFrame:
 
     assigned = stored(nodes.select("node", "unit", "copies").mapInArrow(assign, "node long, unit binary, copies long, cell int, distance double"))
     cells = {r["cell"]: r for r in assigned.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius")).collect()}
-    blocks = {c: -(-r["n"] // BLOCK) for c, r in cells.items()}
-    before = np.cumsum([0, *[blocks.get(c, 0) for c in range(len(pivots))]])
+    group = _shared_cells(pivots, np.array([cells[c]["n"] if c in cells else 0 for c in range(len(pivots))]))
+    held = np.bincount(group, [cells[c]["n"] if c in cells else 0 for c in range(len(pivots))]).astype(np.int64)
+    blocks = -(-held // BLOCK)
+    before = np.append(0, np.cumsum(blocks))
     radius = np.array([cells[c]["radius"] if c in cells else -np.inf for c in range(len(pivots))])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,9 +155,10 @@ def _compared(nodes: DataFrame, cosine: float, reach: float) -> DataFrame:
             if not len(batch):
                 continue
             cell, node = batch.column(3).to_numpy(), batch.column(0).to_numpy()
-            own = before[cell] + (node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % np.array([blocks[c] for c in cell.tolist()])
-            near = _distances(_matrix(batch.column(1)), pivots) <= radius + reach + 1e-6
-            other = np.repeat(np.arange(len(pivots)), np.diff(before))
+            own = before[group[cell]] + (node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % blocks[group[cell]]
+            cells_near = _distances(_matrix(batch.column(1)), pivots) <= radius + reach + 1e-6
+            near = np.column_stack([cells_near[:, group == g].any(axis=1) for g in range(len(blocks))])
+            other = np.repeat(np.arange(len(blocks)), blocks)
             for block in range(before[-1]):
                 there = np.flatnonzero(near[:, other[block]] & (own >= block))
                 here = np.flatnonzero(own == block)
@@ -159,16 +175,23 @@ def _compared(nodes: DataFrame, cosine: float, reach: float) -> DataFrame:
         a, b = np.flatnonzero(first), np.flatnonzero(~first)
         if not len(a) or not len(b):
             return pa.table({"node": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "other": pa.array([], pa.int64())})
-        rough = unit[a].astype(np.float32) @ unit[b].astype(np.float32).T
-        linked = rough >= cosine
-        i, j = np.nonzero(np.abs(rough - np.float32(cosine)) < 1e-5)
-        linked[i, j] = np.einsum("ij,ij->i", unit[a[i]], unit[b[j]]) >= cosine
         same = pair["left"][0].as_py() == pair["right"][0].as_py()
-        if same:
-            linked &= node[a][:, None] != node[b][None]
-        n = linked @ copies[b]
-        counts = [(node[a], n)] if same else [(node[a], n), (node[b], copies[a] @ linked)]
-        links = np.array(_forest(linked, node[a], node[b]), np.int64).reshape(-1, 2)
+        counts, links, others = [], [np.empty((0, 2), np.int64)], np.zeros(len(b), np.int64)
+        left, right = unit[a].astype(np.float32), unit[b].astype(np.float32).T
+        for start in range(0, len(a), tile):
+            part = a[start : start + tile]
+            rough = left[start : start + tile] @ right
+            linked = rough >= cosine
+            i, j = np.nonzero(np.abs(rough - np.float32(cosine)) < 1e-5)
+            linked[i, j] = np.einsum("ij,ij->i", unit[part[i]], unit[b[j]]) >= cosine
+            if same:
+                linked &= node[part][:, None] != node[b][None]
+            counts.append((node[part], linked @ copies[b]))
+            others += copies[part] @ linked
+            links.append(np.array(_forest(linked, node[part], node[b]), np.int64).reshape(-1, 2))
+        if not same:
+            counts.append((node[b], others))
+        links = np.concatenate(links)
         who, n = (np.concatenate(x) for x in zip(*counts))
         who, n = who[n > 0], n[n > 0]
         nothing = pa.nulls(len(who), pa.int64())
