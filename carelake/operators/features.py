@@ -28,18 +28,18 @@ FRAME_TYPES = {
 _BUCKET_BITS = 14
 
 
-def readmission_training_frame(claims: DataFrame, members: DataFrame, keep=()) -> DataFrame:
+def readmission_training_frame(claims: DataFrame, members: DataFrame, keep=(), keep_members=()) -> DataFrame:
     """Each claim with its member's features; complete rows with a 0/1 label only.
 
     A member_id present k times in the roster gives k rows; orphans drop out
     because their member features are missing.  ``keep`` adds claims columns
-    (for example ``service_date``) after the label.
+    (for example ``service_date``) after the label, ``keep_members`` members columns.
     """
     attrs = members.where(F.col("member_id").isNotNull()).select(
-        "member_id", "age", "plan_type", "chronic_conditions_count", "risk_score_baseline")
+        "member_id", "age", "plan_type", "chronic_conditions_count", "risk_score_baseline", *keep_members)
     joined = claims.join(attrs, "member_id", "inner")
     cols = [F.col("claim_id")] + [F.col(c).cast(t).alias(c) for c, t in FRAME_TYPES.items()]
-    cols += [F.col(LABEL).cast("int").alias(LABEL)] + [F.col(c) for c in keep]
+    cols += [F.col(LABEL).cast("int").alias(LABEL)] + [F.col(c) for c in (*keep, *keep_members)]
     complete = F.col(LABEL).isin(0, 1)
     for c in FEATURE_COLUMNS:
         complete = complete & F.col(c).isNotNull()

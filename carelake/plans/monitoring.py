@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import utc
-from carelake.operators import arrivals, casemix, drift, episodes, explanations, features, followup, monitoring, scoring
+from carelake.functions.levels import LABEL
+from carelake.operators import arrivals, calibration, casemix, drift, episodes, explanations, fairness, features, followup, monitoring, scoring
 from carelake.operators import model as M
 from carelake.plans.model import model_path, readmission_training_frame, trained_model
 from carelake.plans.scoring import validated_requests
 from carelake.plans.workspace import workspace
+from carelake.sources.files import read_table, write_table
 from carelake.sources.tables import load_claims, load_members, load_score_requests, table_path
 
 
@@ -63,3 +65,25 @@ def risk_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     model = M.load_model(model_path(spark, data_dir))
     training = features.stratified_split(readmission_training_frame(spark, data_dir), test_size=0.2, seed=42).where("not is_test")
     return explanations.risk_score_explanations(model, scoring.accepted_records(validated_requests(load_score_requests(spark, data_dir))), training)
+
+
+def avoidable_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return casemix.avoidable_readmissions(readmission_training_frame(spark, data_dir))
+
+
+def model_fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audits the saved model on all complete claims; a missing model is an error."""
+    model = M.load_model(model_path(spark, data_dir))
+    frame = features.readmission_training_frame(load_claims(spark, data_dir), load_members(spark, data_dir), keep_members=("gender", "region"))
+    return fairness.model_fairness_audit(M.score(model, frame, keep=["gender", "region", "plan_type", "age", LABEL]))
+
+
+def risk_score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learns the steps from the saved model's scores and stores them for scoring jobs; a missing model is an error."""
+    model = M.load_model(model_path(spark, data_dir))
+    records = scoring.accepted_records(validated_requests(load_score_requests(spark, data_dir)))
+    steps = calibration.risk_score_recalibration(M.score(model, records, keep=["request_id", "record_index"]),
+                                                 spark.read.parquet(table_path(data_dir, "score_outcomes")))
+    path = workspace(spark, data_dir, "models", "calibration")
+    write_table(steps.coalesce(1), path)
+    return read_table(spark, path)
