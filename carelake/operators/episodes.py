@@ -1,4 +1,4 @@
-"""Inpatient episodes: overlapping stays merged, and readmission derived from the dates."""
+"""Inpatient episodes: overlapping stays merged, readmission derived from the dates, and each stay's history."""
 
 from __future__ import annotations
 
@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from carelake.functions.dates import iso_date
 
 
+def dated_stays(claims: DataFrame) -> DataFrame:
+    """Claims rows with a member and two valid dates in order, ``_from`` and ``_to``."""
+    dated = claims.withColumns({"_from": iso_date(F.col("service_date")), "_to": iso_date(F.col("discharge_date"))})
+    return dated.where(F.col("member_id").isNotNull() & (F.col("_to") >= F.col("_from")))
+
+
 def inpatient_episodes(claims: DataFrame) -> DataFrame:
     """One row per episode: a member's stays that share days, directly or through further stays.
 
@@ -16,11 +22,8 @@ def inpatient_episodes(claims: DataFrame) -> DataFrame:
     holds a large share of the claims adds at most one row a day to them.
     ``labelled_30d`` is the label that the episode's last stays carry.
     """
-    stays = claims.select(
-        "member_id", "claim_id", iso_date(F.col("service_date")).alias("_from"),
-        iso_date(F.col("discharge_date")).alias("_to"),
-        F.when(F.col("readmitted_30d").isin(0, 1), F.col("readmitted_30d")).alias("_label"),
-    ).where(F.col("member_id").isNotNull() & (F.col("_to") >= F.col("_from")))
+    stays = dated_stays(claims).select(
+        "member_id", "claim_id", "_from", "_to", F.when(F.col("readmitted_30d").isin(0, 1), F.col("readmitted_30d")).alias("_label"))
     by_day = Window.partitionBy("member_id").orderBy("_from")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, -1)
     days = (stays.groupBy("member_id", "_from").agg(F.max("_to").alias("_last"))
@@ -39,3 +42,31 @@ def inpatient_episodes(claims: DataFrame) -> DataFrame:
     return episodes.withColumn("days_to_next", gap).select(
         *episode, "claims", "days_to_next",
         F.when(F.col("days_to_next") <= 30, 1).otherwise(0).alias("readmitted_30d"), "labelled_30d")
+
+
+#: Columns of `stay_history_features` beside its key.
+HISTORY = ("prior_episodes", "prior_episodes_6m", "prior_readmissions", "prior_hospital_days", "days_since_discharge")
+#: Days that count as the last six months.
+HALF_YEAR = 180
+
+
+def stay_history_features(claims: DataFrame) -> DataFrame:
+    """What a member's earlier episodes say at each admission day: one row per member_id and service_date.
+
+    Only episodes that ended before the day count, so later claims never change
+    a row.  The windows hold a member's distinct admission days and episodes,
+    however many claims there are.
+    """
+    in_turn = Window.partitionBy("member_id").orderBy("admitted_on")
+    episodes = inpatient_episodes(claims).select(
+        "member_id", F.unix_date("discharged_on").alias("_day"), F.lit(1).alias("_n"), F.lag("readmitted_30d", 1, 0).over(in_turn).alias("_again"),
+        F.date_diff("discharged_on", "admitted_on").alias("_length"), F.lit(None).cast("date").alias("service_date"))
+    nothing = F.lit(0)
+    days = dated_stays(claims).select("member_id", F.col("_from").alias("service_date")).distinct().select(
+        "member_id", F.unix_date("service_date").alias("_day"), nothing.alias("_n"), nothing.alias("_again"), nothing.alias("_length"), "service_date")
+    by_day = Window.partitionBy("member_id").orderBy("_day")
+    earlier, recent = by_day.rangeBetween(Window.unboundedPreceding, -1), by_day.rangeBetween(-HALF_YEAR, -1)
+    total = lambda name, window: F.coalesce(F.sum(name).over(window), nothing).cast("bigint")
+    discharged = F.max(F.when(F.col("_n") == 1, F.col("_day"))).over(earlier)
+    found = dict(zip(HISTORY, (total("_n", earlier), total("_n", recent), total("_again", earlier), total("_length", earlier), F.col("_day") - discharged)))
+    return episodes.unionByName(days).withColumns(found).where(F.col("service_date").isNotNull()).select("member_id", "service_date", *HISTORY)

@@ -43,15 +43,15 @@ def with_weights(train: DataFrame, weights: dict[int, float], label: str = LABEL
     return train.withColumn(WEIGHT, expr.otherwise(F.lit(0.0)))
 
 
-def standardiser(train: DataFrame) -> SQLTransformer:
+def standardiser(train: DataFrame, names=NUMERIC_FEATURES) -> SQLTransformer:
     """Centre each numeric feature and divide by its population deviation (0 counts as 1)."""
     aggs = []
-    for c in NUMERIC_FEATURES:
+    for c in names:
         x = F.col(c).cast("double")
         aggs += [F.avg(x).alias(f"m_{c}"), F.stddev_pop(x).alias(f"s_{c}")]
-    stats = train.agg(*aggs).first()  # 18 numbers
+    stats = train.agg(*aggs).first()  # two numbers for each feature
     terms = []
-    for c in NUMERIC_FEATURES:
+    for c in names:
         mean = stats[f"m_{c}"] or 0.0
         sd = stats[f"s_{c}"] or 0.0
         sd = sd if sd > 0 else 1.0
@@ -59,23 +59,23 @@ def standardiser(train: DataFrame) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(terms)} FROM __THIS__")
 
 
-def build_pipeline(train: DataFrame, reg_param: float, max_iter: int = 2000, tol: float = 1e-10) -> Pipeline:
-    cats = list(CATEGORICAL_FEATURES)
+def build_pipeline(train: DataFrame, reg_param: float, max_iter: int = 2000, tol: float = 1e-10, extra=()) -> Pipeline:
+    cats, numbers = list(CATEGORICAL_FEATURES), (*NUMERIC_FEATURES, *extra)
     indexer = StringIndexer(inputCols=cats, outputCols=[f"{c}__idx" for c in cats],
                             stringOrderType="alphabetAsc", handleInvalid="keep")
     # handleInvalid="keep" gives unseen levels the last index, which dropLast removes: all zeros.
     encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in cats], outputCols=[f"{c}__vec" for c in cats],
                             dropLast=True)
-    assembler = VectorAssembler(inputCols=[f"{c}__z" for c in NUMERIC_FEATURES] + [f"{c}__vec" for c in cats],
+    assembler = VectorAssembler(inputCols=[f"{c}__z" for c in numbers] + [f"{c}__vec" for c in cats],
                                 outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol=WEIGHT, family="binomial",
                             regParam=reg_param, elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=max_iter, tol=tol)
-    return Pipeline(stages=[standardiser(train), indexer, encoder, assembler, lr])
+    return Pipeline(stages=[standardiser(train, numbers), indexer, encoder, assembler, lr])
 
 
-def fit_readmission_model(train: DataFrame, max_iter: int = 2000, tol: float = 1e-10) -> PipelineModel:
-    """Fit the pipeline on training rows (13 features and the label).
+def fit_readmission_model(train: DataFrame, max_iter: int = 2000, tol: float = 1e-10, extra=()) -> PipelineModel:
+    """Fit the pipeline on training rows (13 features and the label; ``extra`` names further numeric features).
 
     ``tol`` is the optimiser's convergence tolerance; 1e-10 brings every
     coefficient within about 1e-5 of the exact minimiser.
@@ -83,9 +83,9 @@ def fit_readmission_model(train: DataFrame, max_iter: int = 2000, tol: float = 1
     weights, n = class_weights(train)
     if n == 0:
         raise ValueError("no training rows")
-    weighted = with_weights(train.select(*FEATURE_COLUMNS, LABEL), weights)
+    weighted = with_weights(train.select(*FEATURE_COLUMNS, *extra, LABEL), weights)
     # Balanced weights sum to n, so the sum-of-losses objective maps to regParam = 1 / n.
-    return build_pipeline(weighted, reg_param=1.0 / n, max_iter=max_iter, tol=tol).fit(weighted)
+    return build_pipeline(weighted, reg_param=1.0 / n, max_iter=max_iter, tol=tol, extra=extra).fit(weighted)
 
 
 def coefficient_terms(model: PipelineModel) -> list[tuple[str, float]]:

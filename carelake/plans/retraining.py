@@ -10,9 +10,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.dates import utc
+from carelake.functions.dates import iso_date, utc
 from carelake.functions.levels import FEATURE_COLUMNS, LABEL
-from carelake.operators import features, metrics, monitoring
+from carelake.operators import episodes, features, metrics, monitoring
 from carelake.operators import model as M
 from carelake.operators.folds import member_folds
 from carelake.plans.model import SCORING_MODEL_TOL, model_path, readmission_training_frame
@@ -112,3 +112,35 @@ def cross_validate(frame: DataFrame, folds: int, scratch: str) -> DataFrame:
 def readmission_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = features.readmission_training_frame(load_claims(spark, data_dir), load_members(spark, data_dir), keep=("member_id",))
     return cross_validate(frame, FOLDS, workspace(spark, data_dir, "models", "cross_validation"))
+
+
+def compare_with_history(frame: DataFrame, history: DataFrame) -> DataFrame:
+    """ROC-AUC of the readmission model with and without a stay's history: rows (features, roc_auc), on the same test rows.
+
+    ``frame`` carries member_id and service_date.  The time since the last
+    discharge enters as its inverse, so that none before counts as long ago.
+    """
+    known = [F.coalesce(c, F.lit(0)).alias(c) for c in episodes.HISTORY[:-1]] + [F.coalesce(F.try_divide(F.lit(1), episodes.HISTORY[-1]), F.lit(0)).alias("recency")]
+    extra = (*episodes.HISTORY[:-1], "recency")
+    split = features.stratified_split(frame, test_size=0.2, seed=42).withColumn("service_date", iso_date(F.col("service_date")))
+    rows = split.join(history, ["member_id", "service_date"], "left").select(*FEATURE_COLUMNS, LABEL, "is_test", *known).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = []
+        for name, more in (("base", ()), ("with_history", extra)):
+            model = M.fit_readmission_model(rows.where("not is_test"), tol=SCORING_MODEL_TOL, extra=more)
+            score = metrics.grouped_roc_auc(M.score(model, rows.where("is_test"), keep=[LABEL])).first()["roc_auc"]
+            found.append((name, score))
+    finally:
+        rows.unpersist()
+    return frame.sparkSession.createDataFrame(found, "features string, roc_auc double")
+
+
+def stay_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores every stay's history, and beside it what the history adds to the readmission model."""
+    claims = load_claims(spark, data_dir)
+    path = workspace(spark, data_dir, "features", "stay_history")
+    write_table(episodes.stay_history_features(claims), path)
+    history = read_table(spark, path)
+    frame = features.readmission_training_frame(claims, load_members(spark, data_dir), keep=("member_id", "service_date"))
+    write_table(compare_with_history(frame, history).coalesce(1), workspace(spark, data_dir, "features", "stay_history_auc"))
+    return history

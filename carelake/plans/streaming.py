@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.plans.model import trained_model
 from carelake.plans.workspace import workspace
 from carelake.sources.tables import load_members
-from carelake.streaming import quality, rollup, scoring, utilization
+from carelake.streaming import alerts, quality, rollup, scoring, utilization
 
 
 def streaming_utilization_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +31,8 @@ def streaming_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.streaming_risk_scoring(
         spark, data_dir, "score_requests.parquet", model,
         workspace(spark, data_dir, "streams", "risk_scoring"))
+
+
+def streaming_readmission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.streaming_readmission_alerts(
+        spark, data_dir, "claims.parquet", workspace(spark, data_dir, "streams", "readmission_alerts"))
