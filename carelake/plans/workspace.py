@@ -26,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
 
 # Version of the folder layout (stream state, deltas, models).  It is part of every path,
 # so a release that changes the layout never resumes from state in the old one.
-LAYOUT_VERSION = "v5"
+LAYOUT_VERSION = "v6"
 
 
 def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:

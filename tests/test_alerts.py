@@ -1,6 +1,7 @@
 """Readmission alerts from a stream of claims equal those from the whole table, whatever the order of arrival."""
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -33,3 +34,6 @@ def test_late_rows_raise_and_move_alerts(spark, scratch):
     assert arrive(("2024-02-20", "2024-02-25"), ("2024-02-01", "2024-02-02"), ("2024-01-01", "2024-01-01")) == expected
     assert dt.date(2024, 2, 1) - dt.date(2024, 1, 1) == dt.timedelta(31)  # one day too many for an alert
     assert arrive() == expected
+    stored = spark.read.parquet(f"{scratch}/work/generation-0/alerts").drop("batch_id")
+    assert stored.count() == stored.distinct().count() == 4  # each alert once, and again only when it moves
+    assert not os.path.exists(f"{scratch}/work/generation-0/checkpoint/state")  # stays are in a table, not in the stream's memory
