@@ -41,37 +41,35 @@ def score_summary(scored: DataFrame, group_cols=(), prob: str = "_p", label: str
     """Per group: rows, positives, probability sum, confusion counts at ``threshold`` and exact ROC-AUC.
 
     Everything comes from one aggregation of the scored rows into distinct
-    (group, score) counts, so the scored rows are read once.  AUC = sum over
+    (group, score) counts, so the rows are scored once.  AUC = sum over
     positives of (negatives scored lower + half the negatives scored equal)
     / (positives * negatives), null when a group has one label only.  The
-    running count of negatives comes from prefix sums in two levels, over
-    score buckets and then within each bucket, so no window spans a whole
-    group.
+    negatives scored lower are counted within each score bucket first; a
+    bucket's totals then meet those of the buckets below it, so no window
+    spans a whole group's scores.  Rows with a null group are left out.
     """
     g = list(group_cols)
     per_score = scored.groupBy(*g, F.col(prob).alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"))
+    for c in g:
+        per_score = per_score.where(F.col(c).isNotNull())
     per_score = per_score.withColumn(
         "_bk", F.least(F.greatest(F.floor(F.col("_s") * _AUC_BUCKETS), F.lit(0)), F.lit(_AUC_BUCKETS - 1)))
-    buckets = per_score.groupBy(*g, "_bk").agg(F.sum("_neg").alias("_bneg"))
-    running = Window.partitionBy(*g).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_below_bucket", F.coalesce(F.sum("_bneg").over(running), F.lit(0)))
-    joined = per_score.join(buckets.select(*g, "_bk", "_below_bucket"), [*g, "_bk"])
     inside = Window.partitionBy(*g, "_bk").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    joined = joined.withColumn("_below", F.col("_below_bucket") + F.coalesce(F.sum("_neg").over(inside), F.lit(0)))
+    ranked = per_score.withColumn("_below", F.coalesce(F.sum("_neg").over(inside), F.lit(0)))
     rows = F.col("_pos") + F.col("_neg")
     flagged = F.col("_s") >= threshold
-    out = joined.groupBy(*g).agg(
-        F.sum(F.col("_pos") * (F.col("_below") + 0.5 * F.col("_neg"))).alias("_num"),
-        F.sum(rows).alias("rows"),
-        F.sum("_pos").alias("positives"),
-        F.sum("_neg").alias("negatives"),
-        F.sum(F.col("_s") * rows).alias("probability_sum"),
-        F.sum(F.when(flagged, F.col("_pos")).otherwise(0)).alias("tp"),
-        F.sum(F.when(flagged, F.col("_neg")).otherwise(0)).alias("fp"),
-        F.sum(F.when(~flagged, F.col("_pos")).otherwise(0)).alias("fn"),
-        F.sum(F.when(~flagged, F.col("_neg")).otherwise(0)).alias("tn"),
-    )
+    totals = {
+        "rows": rows, "positives": F.col("_pos"), "negatives": F.col("_neg"), "probability_sum": F.col("_s") * rows,
+        "tp": F.when(flagged, F.col("_pos")).otherwise(0), "fp": F.when(flagged, F.col("_neg")).otherwise(0),
+        "fn": F.when(~flagged, F.col("_pos")).otherwise(0), "tn": F.when(~flagged, F.col("_neg")).otherwise(0),
+    }
+    buckets = ranked.groupBy(*g, "_bk").agg(
+        F.sum(F.col("_pos") * (F.col("_below") + 0.5 * F.col("_neg"))).alias("_within"), *[F.sum(c).alias(name) for name, c in totals.items()])
+    running = Window.partitionBy(*g).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("_lower", F.coalesce(F.sum("negatives").over(running), F.lit(0)).cast("double"))
+    out = buckets.groupBy(*g).agg(
+        F.sum(F.col("_within") + F.col("positives") * F.col("_lower")).alias("_num"), *[F.sum(name).alias(name) for name in totals])
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_num") / (F.col("positives").cast("double") * F.col("negatives").cast("double")))
     return out.select(*g, auc.alias("roc_auc"), "rows", "positives", "negatives", "probability_sum",

@@ -204,3 +204,10 @@ def test_a_damaged_model_is_an_error_and_a_missing_one_another(spark, scratch):
     with pytest.raises(Exception) as found:
         M.load_model(f"{scratch}/damaged")
     assert not isinstance(found.value, FileNotFoundError)
+
+
+def test_scored_rows_are_read_once(spark, scratch):
+    spark.createDataFrame([("a", 0.2, 0), ("a", 0.7, 1), ("b", 0.4, 1)], "g string, _p double, readmitted_30d int").write.parquet(f"{scratch}/scored")
+    summary = metrics.score_summary(spark.read.parquet(f"{scratch}/scored"), ["g"])
+    assert summary._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert {r["g"]: r["roc_auc"] for r in summary.collect()} == {"a": 1.0, "b": None}
