@@ -84,11 +84,13 @@ def stratified_split(frame: DataFrame, test_size: float = 0.2, seed: int = 42, l
     and each distinct row's copies are regenerated in chunks spread over
     tasks, so even a group of copies holding a large share of the table never
     lands in one task.
+
+    ``frame`` is read several times; store it first if it is costly to build.
     """
     cols = frame.columns
     hashed = frame.withColumn("_h", _row_hash(seed)).withColumn("_b", F.shiftright("_h", 64 - _BUCKET_BITS))
-    quotas = test_quotas(frame, test_size, label)
     per_bucket = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_bn"))
+    quotas = quotas_from_counts(per_bucket.groupBy(label).agg(F.sum("_bn").alias("n_c")), test_size, label)
     w = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = per_bucket.withColumn("_after", F.sum("_bn").over(w)).withColumn("_before", F.col("_after") - F.col("_bn"))
     bounds = (cum.join(quotas, label)

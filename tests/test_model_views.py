@@ -85,3 +85,8 @@ def test_training_metrics_row(spark, small_model_dir):
     assert m["rows_used_for_training"] + m["rows_used_for_testing"] == n
     assert 0.5 < m["roc_auc"] <= 1.0
     assert list(m["feature_columns"])[0] == "age" and len(m["feature_columns"]) == 13
+
+
+def test_split_joins_claims_with_members_once(spark, small_dir):
+    split = PM.stratified_split(spark, small_dir)
+    assert not [f for f in split.inputFiles() if "claims.parquet" in f]  # the joined frame is stored, and read in its place
