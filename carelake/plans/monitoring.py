@@ -9,7 +9,7 @@ from carelake.functions.dates import utc
 from carelake.functions.levels import LABEL
 from carelake.operators import arrivals, calibration, casemix, drift, episodes, explanations, fairness, features, followup, monitoring, scoring
 from carelake.operators import model as M
-from carelake.plans.model import model_path, readmission_training_frame, trained_model
+from carelake.plans.model import model_path, readmission_training_frame, split_path, trained_model
 from carelake.plans.scoring import validated_requests
 from carelake.plans.workspace import workspace
 from carelake.sources.files import read_table, write_table
@@ -63,7 +63,7 @@ def member_followup_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explains the saved model's scores against the rows it was fitted on; a missing model is an error."""
     model = M.load_model(model_path(spark, data_dir))
-    training = features.stratified_split(readmission_training_frame(spark, data_dir), test_size=0.2, seed=42).where("not is_test")
+    training = read_table(spark, split_path(model_path(spark, data_dir))).where("not is_test")
     return explanations.risk_score_explanations(model, scoring.accepted_records(validated_requests(load_score_requests(spark, data_dir))), training)
 
 

@@ -16,6 +16,7 @@ from carelake.operators.curation import LEVELS
 from carelake.operators.folds import member_folds
 from carelake.operators.ordered import in_ranges, with_earlier, with_rank
 from carelake.plans import curation, monitoring, retraining, runs
+from carelake.plans.model import trained_model
 from carelake.plans.workspace import workspace
 from carelake.sources.tables import load_claims, load_members
 from tests.helpers import assert_same_rows, claim_row, claims_df, duck, member_row, members_df
@@ -226,3 +227,9 @@ def test_an_analytics_run_takes_the_curated_tables(spark, data_root, scratch):
     curation.build_curated_tables(load_members(spark, f"{data_root}/sf0.001"), load_claims(spark, f"{data_root}/sf0.001"), f"{scratch}/curated")
     stages = runs.run_claims_analytics(load_members(spark, f"{scratch}/curated"), load_claims(spark, f"{scratch}/curated"), f"{scratch}/run")
     assert [tuple(r) for r in stages.collect()] == [(1, "validate", "PASS"), (2, "train", "done"), (3, "marts", "done")]
+
+
+def test_explanations_use_the_rows_that_training_left(spark, small_dir, monkeypatch):
+    trained_model(spark, small_dir)
+    monkeypatch.delattr(features, "stratified_split")
+    assert monitoring.risk_score_explanations(spark, small_dir).count() % 13 == 0
