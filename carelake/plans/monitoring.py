@@ -34,7 +34,9 @@ def live_model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores the accepted requests with the saved model and compares them with the outcomes reported since."""
     scored = M.score(trained_model(spark, data_dir), scored_records(load_score_requests(spark, data_dir)),
                      keep=["request_id", "record_index", "month"])
-    return monitoring.live_model_monitoring(scored, spark.read.parquet(table_path(data_dir, "score_outcomes")))
+    path = workspace(spark, data_dir, "monitoring", "scored_records")
+    write_table(scored, path)  # several figures come from these rows; bodies are parsed and scored once
+    return monitoring.live_model_monitoring(read_table(spark, path), spark.read.parquet(table_path(data_dir, "score_outcomes")))
 
 
 def score_request_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

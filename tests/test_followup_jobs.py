@@ -233,3 +233,8 @@ def test_explanations_use_the_rows_that_training_left(spark, small_dir, monkeypa
     trained_model(spark, small_dir)
     monkeypatch.delattr(features, "stratified_split")
     assert monitoring.risk_score_explanations(spark, small_dir).count() % 13 == 0
+
+
+def test_monitoring_parses_requests_once(spark, small_dir):
+    report = monitoring.live_model_monitoring(spark, small_dir)
+    assert not [f for f in report.inputFiles() if "score_requests.parquet" in f]  # scored records are stored, and read in their place
