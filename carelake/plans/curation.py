@@ -28,8 +28,8 @@ def build_curated_tables(members: DataFrame, claims: DataFrame, out_dir: str) ->
         write_table(stored.where(F.size(REASONS) == 0).drop(REASONS), table_path(out, name))
         return read_table(spark, table_path(out, name))
 
-    curated_members = store(flagged_members(members), "members")
-    curated_claims = store(flagged_claims(claims, curated_members), "claims")
+    curated_members = store(flagged_members(members, f"{out}/_ids"), "members")
+    curated_claims = store(flagged_claims(claims, curated_members, f"{out}/_ids"), "claims")
     run_quality_report(curated_members, curated_claims, f"{out}/validation/validation_report.json", fail_on_error=True)
     return curated_claims
 

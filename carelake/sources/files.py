@@ -25,11 +25,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 SHORT_TABLE_ROWS = 500_000
 
 
-def stored_keys(df: DataFrame, path: str) -> DataFrame:
-    """Keys written to ``path`` for joins: sent to every executor when counted to be few, else joined by a shuffle."""
+def stored_keys(df: DataFrame, path: str, most: int = SHORT_TABLE_ROWS) -> DataFrame:
+    """Keys written to ``path`` for joins: sent to every executor when counted to be ``most`` or fewer, else joined by a shuffle."""
     write_table(df, path)
     keys = df.sparkSession.read.schema(df.schema).parquet(path)
-    return F.broadcast(keys) if keys.count() <= SHORT_TABLE_ROWS else keys
+    return F.broadcast(keys) if keys.count() <= most else keys
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:

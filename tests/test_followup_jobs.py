@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carelake.functions.levels import CATEGORICAL_FEATURES, FEATURE_COLUMNS, LABEL, NUMERIC_FEATURES
 from carelake.operators import arrivals, casemix, drift, explanations, features, followup
 from carelake.operators import model as M
-from carelake.operators.curation import LEVELS
+from carelake.operators.curation import LEVELS, flagged_claims
 from carelake.operators.folds import member_folds
 from carelake.operators.ordered import in_ranges, with_earlier, with_rank
 from carelake.plans import curation, monitoring, retraining, runs
@@ -238,3 +238,15 @@ def test_explanations_use_the_rows_that_training_left(spark, small_dir, monkeypa
 def test_monitoring_parses_requests_once(spark, small_dir):
     report = monitoring.live_model_monitoring(spark, small_dir)
     assert not [f for f in report.inputFiles() if "score_requests.parquet" in f]  # scored records are stored, and read in their place
+
+
+def test_curation_does_not_shuffle_full_claims(spark, data_root, scratch):
+    folder, setting = f"{data_root}/sf0.001", "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    try:
+        flagged = flagged_claims(load_claims(spark, folder), load_members(spark, folder), scratch)
+        plan = flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert plan.count("SortMergeJoin") == 1  # only rows that share an id are compared with each other
