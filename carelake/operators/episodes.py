@@ -14,6 +14,22 @@ def dated_stays(claims: DataFrame) -> DataFrame:
     return dated.where(F.col("member_id").isNotNull() & (F.col("_to") >= F.col("_from")))
 
 
+def merged_days(stays: DataFrame) -> DataFrame:
+    """A member's distinct admission days, each with its episode's ``admitted_on`` and ``discharged_on``.
+
+    ``_before`` is the last day of all earlier stays; on the first day of an
+    episode that is when the preceding one ended.
+    """
+    by_day = Window.partitionBy("member_id").orderBy("_from")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    return (stays.groupBy("member_id", "_from").agg(F.max("_to").alias("_last"))
+            .withColumn("_before", F.max("_last").over(so_far))
+            .withColumn("_opens", F.when(F.col("_before").isNull() | (F.col("_from") > F.col("_before")), F.col("_from")))
+            .withColumn("admitted_on", F.max("_opens").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("discharged_on", F.max("_last").over(Window.partitionBy("member_id", "admitted_on")))
+            .select("member_id", "_from", "_before", "admitted_on", "discharged_on"))
+
+
 def inpatient_episodes(claims: DataFrame) -> DataFrame:
     """One row per episode: a member's stays that share days, directly or through further stays.
 
@@ -24,14 +40,7 @@ def inpatient_episodes(claims: DataFrame) -> DataFrame:
     """
     stays = dated_stays(claims).select(
         "member_id", "claim_id", "_from", "_to", F.when(F.col("readmitted_30d").isin(0, 1), F.col("readmitted_30d")).alias("_label"))
-    by_day = Window.partitionBy("member_id").orderBy("_from")
-    so_far = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    days = (stays.groupBy("member_id", "_from").agg(F.max("_to").alias("_last"))
-            .withColumn("_before", F.max("_last").over(so_far))
-            .withColumn("_opens", F.when(F.col("_before").isNull() | (F.col("_from") > F.col("_before")), F.col("_from")))
-            .withColumn("admitted_on", F.max("_opens").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("discharged_on", F.max("_last").over(Window.partitionBy("member_id", "admitted_on")))
-            .select("member_id", "_from", "admitted_on", "discharged_on"))
+    days = merged_days(stays).drop("_before")
     episode = ["member_id", "admitted_on", "discharged_on"]
     last_label = F.when(F.col("_to") == F.col("discharged_on"), F.col("_label"))
     episodes = (stays.join(days, ["member_id", "_from"])
@@ -55,18 +64,20 @@ def stay_history_features(claims: DataFrame) -> DataFrame:
 
     Only episodes that ended before the day count, so later claims never change
     a row.  The windows hold a member's distinct admission days and episodes,
-    however many claims there are.
+    however many claims there are, and share one shuffle.
     """
-    in_turn = Window.partitionBy("member_id").orderBy("admitted_on")
-    episodes = inpatient_episodes(claims).select(
-        "member_id", F.unix_date("discharged_on").alias("_day"), F.lit(1).alias("_n"), F.lag("readmitted_30d", 1, 0).over(in_turn).alias("_again"),
-        F.date_diff("discharged_on", "admitted_on").alias("_length"), F.lit(None).cast("date").alias("service_date"))
     nothing = F.lit(0)
-    days = dated_stays(claims).select("member_id", F.col("_from").alias("service_date")).distinct().select(
-        "member_id", F.unix_date("service_date").alias("_day"), nothing.alias("_n"), nothing.alias("_again"), nothing.alias("_length"), "service_date")
+    again = F.when(F.date_diff("_from", "_before") <= 30, 1).otherwise(0)
+    entry = lambda day, n, again, length, service_date: F.struct(
+        F.unix_date(day).alias("_day"), n.alias("_n"), again.alias("_again"), length.alias("_length"), service_date.alias("service_date"))
+    admission = entry(F.col("_from"), nothing, nothing, nothing, F.col("_from"))
+    episode = entry(F.col("discharged_on"), F.lit(1), again, F.date_diff("discharged_on", "admitted_on"), F.lit(None).cast("date"))
+    # An episode is entered with its first day.
+    entries = F.when(F.col("_from") == F.col("admitted_on"), F.array(admission, episode)).otherwise(F.array(admission))
+    history = merged_days(dated_stays(claims)).select("member_id", F.explode(entries).alias("_e")).select("member_id", "_e.*")
     by_day = Window.partitionBy("member_id").orderBy("_day")
     earlier, recent = by_day.rangeBetween(Window.unboundedPreceding, -1), by_day.rangeBetween(-HALF_YEAR, -1)
     total = lambda name, window: F.coalesce(F.sum(name).over(window), nothing).cast("bigint")
     discharged = F.max(F.when(F.col("_n") == 1, F.col("_day"))).over(earlier)
     found = dict(zip(HISTORY, (total("_n", earlier), total("_n", recent), total("_again", earlier), total("_length", earlier), F.col("_day") - discharged)))
-    return episodes.unionByName(days).withColumns(found).where(F.col("service_date").isNotNull()).select("member_id", "service_date", *HISTORY)
+    return history.withColumns(found).where(F.col("service_date").isNotNull()).select("member_id", "service_date", *HISTORY)

@@ -15,7 +15,7 @@ from carelake.functions.levels import FEATURE_COLUMNS, LABEL
 from carelake.operators import episodes, features, metrics, monitoring
 from carelake.operators import model as M
 from carelake.operators.folds import member_folds
-from carelake.plans.model import SCORING_MODEL_TOL, model_path, readmission_training_frame
+from carelake.plans.model import SCORING_MODEL_TOL, model_path, readmission_training_frame, stored_frame
 from carelake.plans.monitoring import scored_records
 from carelake.plans.workspace import workspace
 from carelake.sources.files import read_if_present, read_table, write_table
@@ -141,6 +141,6 @@ def stay_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     path = workspace(spark, data_dir, "features", "stay_history")
     write_table(episodes.stay_history_features(claims), path)
     history = read_table(spark, path)
-    frame = features.readmission_training_frame(claims, load_members(spark, data_dir), keep=("member_id", "service_date"))
+    frame = stored_frame(claims, load_members(spark, data_dir), workspace(spark, data_dir, "frames", "history"), keep=("member_id", "service_date"))
     write_table(compare_with_history(frame, history).coalesce(1), workspace(spark, data_dir, "features", "stay_history_auc"))
     return history

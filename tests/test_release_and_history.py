@@ -90,3 +90,7 @@ def test_history_that_tells_the_label_improves_the_model(spark, small_dir):
     history = episodes.stay_history_features(claims).join(told, ["member_id", "service_date"]).withColumn("prior_readmissions", told["told"]).drop("told")
     found = {r["features"]: r["roc_auc"] for r in retraining.compare_with_history(frame, history).collect()}
     assert found["with_history"] > 0.95 > found["base"] > 0.6
+
+
+def test_history_goes_through_claims_once(spark, small_dir):
+    assert episodes.stay_history_features(load_claims(spark, small_dir))._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
